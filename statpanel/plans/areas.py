@@ -77,15 +77,15 @@ FROM t LEFT JOIN o ON o.lga = t.local_government_area
 """
 
 
-def prepare_area_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Area totals cleaned, with region subtotal flag, geography type and class."""
-    at = table(spark, root, "area_totals")
-    t = at.select(trim_ws("product").alias("product"), "published_on", "year",
-                  trim_ws("police_region").alias("police_region"),
-                  trim_ws("local_government_area").alias("local_government_area"),
-                  "measure_count", RATE)
+def prepared_area_totals(area_totals: DataFrame, area_lookup: DataFrame) -> DataFrame:
+    """Area totals with labels trimmed, the region subtotal flag, geography type
+    and metropolitan class (null on subtotal rows); every row and release kept."""
+    t = area_totals.select(trim_ws("product").alias("product"), "published_on", "year",
+                           trim_ws("police_region").alias("police_region"),
+                           trim_ws("local_government_area").alias("local_government_area"),
+                           "measure_count", RATE)
     total = F.coalesce(is_label("local_government_area", "total"), F.lit(False))
-    out = with_area_class(t, table(spark, root, "area_lookup"))
+    out = with_area_class(t, area_lookup)
     return out.select(
         "product", "published_on", "year", "police_region", "local_government_area", "measure_count", RATE,
         total.cast("int").alias("is_region_total"),
@@ -94,6 +94,11 @@ def prepare_area_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def prepare_area_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Area totals cleaned, with region subtotal flag, geography type and class."""
+    return prepared_area_totals(table(spark, root, "area_totals"), table(spark, root, "area_lookup"))
+
+
 CLASSIFY_METRO_REGIONAL_SQL = """
 SELECT local_government_area, police_region,
        CASE WHEN coalesce(contains(police_region, 'Metro'), false) OR coalesce(metro_override, false)

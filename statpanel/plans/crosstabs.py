@@ -260,3 +260,50 @@ def unpivot_area_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Each offence row of a jurisdiction crosstab as one record per jurisdiction."""
     return unpivot_area_cells(_cells(spark, root)).select(
         "workbook", "sheet", "row", "principal_offence", "offence_level", "jurisdiction", "offender_count", "rate")
+
+
+# The nation's name in national tables, used for sheets that are not split by jurisdiction.
+NATION = "Commonwealth"
+ALL_AGES = "All ages 10+"
+YOUTH_AGES = "10-17 years"
+
+
+def tidy_cells(cells: DataFrame, nation: str = NATION) -> DataFrame:
+    """Tidy national offender records from crosstab cells.
+
+    Period sheets give one record per offence row and financial year for the
+    nation; jurisdiction sheets give one per offence row and jurisdiction for
+    the workbook's latest financial year. Sex comes from the section a row sits
+    in (Persons when the sheet has none); a sheet titled as youth counts ages
+    10-17. Each section is read up to its first total, so a table printed
+    twice is read once.
+    """
+    titles = (cells.filter((F.col("row") == 0) & (F.col("col") == 0))
+                   .select("workbook", "sheet", F.col("value").alias("_title")))
+    sections = rs.section_of(cells, SEX_SECTIONS, HEADER_ROW).select("workbook", "sheet", "row", "section")
+    periods = unpivot_period_cells(cells).select(
+        "workbook", "sheet", "row", strip_footnotes("label").alias("principal_offence"),
+        "financial_year", F.lit(nation).alias("jurisdiction"), "offender_count", "rate")
+    periods = periods.withColumn("offence_level", code_level("principal_offence"))
+    latest_fy = (financial_year_headers(cells).filter(F.col("year_end").isNotNull())
+                 .groupBy("workbook").agg(F.max_by("financial_year", "year_end").alias("financial_year")))
+    by_area = unpivot_area_cells(cells).join(latest_fy, "workbook", "inner").select(
+        "workbook", "sheet", "row", "principal_offence", "financial_year", "jurisdiction", "offender_count", "rate",
+        "offence_level")
+    rows = periods.unionByName(by_area).filter(F.col("offence_level").isNotNull())
+    rows = rows.filter(F.col("offender_count").isNotNull() | F.col("rate").isNotNull())
+    rows = rows.join(sections, ["workbook", "sheet", "row"], "left").join(titles, ["workbook", "sheet"], "left")
+    rows = rows.withColumn("sex", F.coalesce(F.col("section"), F.lit("Persons")))
+    rows = rs.cut_at_first_total(rows, F.col("principal_offence"), ["workbook", "sheet", "sex", "jurisdiction",
+                                                                    "financial_year"])
+    age = F.when(F.lower(F.coalesce(F.col("_title"), F.lit(""))).contains("youth"), YOUTH_AGES).otherwise(ALL_AGES)
+    year_end = fiscal_year_end("financial_year")
+    return rows.select(
+        F.col("workbook").alias("source_workbook"), F.col("sheet").alias("source_table"), "financial_year",
+        year_end.alias("year_end"), "jurisdiction", "sex", age.alias("age_group"), "principal_offence",
+        "offence_level", "offender_count", F.col("rate").alias("rate_per_100000_age_10_plus"))
+
+
+def tidy_national_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """National crosstab cells as tidy offender records by year, jurisdiction, sex, age and offence."""
+    return tidy_cells(_cells(spark, root))
