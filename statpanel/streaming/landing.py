@@ -29,7 +29,7 @@ def _store_batch(spark: SparkSession, store: str):
         cells = landed.join(chosen, ["workbook", "_file"], "left_semi").select(*CELL_KEY, "value")
         cells = cells.dropDuplicates(CELL_KEY)
         if path_exists(spark, store):
-            stored = spark.read.parquet(store).select("workbook").distinct()
+            stored = spark.read.schema(RAW_CELL_SCHEMA).parquet(store).select("workbook").distinct()
             cells = cells.join(stored, "workbook", "left_anti")
         cells.write.mode("append").partitionBy("workbook").parquet(store)
     return handle
