@@ -29,8 +29,15 @@ def col_of(c: str | Column) -> Column:
 
 
 def trim_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner text and case stay."""
-    return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
+    """Remove leading and trailing Unicode white space; inner text and case stay.
+
+    Most labels have no white space at either end, so the full trim only runs
+    when the first or last character is white space.
+    """
+    v = col_of(c)
+    chars = list(UNICODE_WHITESPACE)
+    padded = F.substring(v, 1, 1).isin(chars) | F.substring(v, -1, 1).isin(chars)
+    return F.when(padded, F.btrim(v, F.lit(UNICODE_WHITESPACE))).otherwise(v)
 
 
 def trim_lower(c: str | Column) -> Column:

@@ -245,13 +245,12 @@ FROM s GROUP BY year
 def category_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Distinct areas, suburbs and offence categories present per year.
 
-    Rows first collapse to distinct label combinations (map-side), so the
-    distinct counts run over a small set rather than every delivered row.
+    The distinct counts share one scan: Spark expands each row once per
+    counted column and de-duplicates (year, column, value) map-side, so only
+    distinct members per task reach the shuffle.
     """
     so = suburb_rows(spark, root).filter(F.col("year").isNotNull())
-    combos = so.select("year", "local_government_area", "suburb_town_name", "offence_division",
-                       "offence_subdivision", "offence_subgroup").distinct()
-    return combos.groupBy("year").agg(
+    return so.groupBy("year").agg(
         F.count_distinct("local_government_area").alias("areas"),
         F.count_distinct("local_government_area", "suburb_town_name").alias("suburbs"),
         F.count_distinct("offence_division").alias("divisions"),
