@@ -411,3 +411,23 @@ def dimension_members(spark: SparkSession, root: str) -> DataFrame:
     return members_of([("local_government_area", areas, "local_government_area"),
                        ("offence_division", divisions, "offence_division"),
                        ("year", at, "year")])
+
+
+LATEST_INCIDENT_SNAPSHOT_SQL = LATEST_YEAR_SNAPSHOT_SQL.replace("'Recorded offences'", "'Criminal incidents'")
+LATEST_OFFENDER_SNAPSHOT_SQL = LATEST_YEAR_SNAPSHOT_SQL.replace("'Recorded offences'", "'Alleged offender incidents'")
+
+
+def latest_product_snapshot(area_totals: DataFrame, product: str, at: int | None = None) -> DataFrame:
+    cur = current_area_totals(area_totals)
+    snap = not_region_total(period_snapshot(cur, "year", at=at).filter(F.col("product") == product))
+    return snap.select("police_region", "local_government_area", "year", "measure_count", RATE)
+
+
+def latest_incident_snapshot(spark: SparkSession, root: str, at: int | None = None) -> DataFrame:
+    """Criminal incidents count and rate of every area in the latest year of the area totals."""
+    return latest_product_snapshot(table(spark, root, "area_totals"), CRIMINAL_INCIDENTS, at)
+
+
+def latest_offender_snapshot(spark: SparkSession, root: str, at: int | None = None) -> DataFrame:
+    """Alleged offender incidents count and rate of every area in the latest year of the area totals."""
+    return latest_product_snapshot(table(spark, root, "area_totals"), ALLEGED_OFFENDER_INCIDENTS, at)

@@ -14,7 +14,7 @@ from statpanel.functions.numbers import pct, round_half_up
 from statpanel.functions.text import strip_code_prefix, trim_ws
 from statpanel.operators.aggregate import breakdown, period_totals
 from statpanel.operators.filters import latest_value
-from statpanel.operators.joins import change_between
+from statpanel.operators.joins import change_between, restrict_to_top
 from statpanel.operators.ranking import top_k
 from statpanel.operators.window import dominant_category, period_change, rolling_mean
 from statpanel.plans import sqltext as q
@@ -126,9 +126,9 @@ def top_area_divisions(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     area_div = (_latest_year_rows(spark, root)
                 .groupBy("local_government_area", "offence_division")
                 .agg(F.sum("offence_count").alias("measure_count")))
-    top = _top_areas_latest(area_div, n).select("local_government_area")
-    # At most n rows: a proven bound, so broadcasting it is safe at any scale.
-    return area_div.join(F.broadcast(top), "local_government_area", "left_semi")
+    totals = area_div.groupBy("local_government_area").agg(F.sum("measure_count").alias("area_total"))
+    return restrict_to_top(area_div, totals, "local_government_area",
+                           [F.col("area_total").desc_nulls_last(), F.col("local_government_area").asc()], n)
 
 
 PIVOT_DIVISION_BY_YEAR_SQL = f"""
@@ -169,10 +169,11 @@ def area_division_share_matrix(spark: SparkSession, root: str, n: int = 12) -> D
                 .groupBy("local_government_area", "offence_division")
                 .agg(F.sum("offence_count").alias("measure_count")))
     top = _top_areas_latest(area_div, n).select("local_government_area", "area_total")
+    # The chosen areas are at most n rows (a proven bound), gathered into one
+    # array and laid against every division of the year without a join.
+    chosen = top.agg(F.collect_list(F.struct("local_government_area", "area_total"))).scalar()
     divisions = area_div.select("offence_division").distinct()
-    # The grid pairs at most n chosen areas with the year's divisions: the
-    # broadcast side is bounded by n rows.
-    grid = divisions.crossJoin(F.broadcast(top))
+    grid = divisions.select("offence_division", F.inline(chosen))
     cells = grid.join(area_div, ["local_government_area", "offence_division"], "left")
     return cells.select("local_government_area", "offence_division",
                         pct(F.coalesce(F.col("measure_count"), F.lit(0)), F.col("area_total")).alias("share_pct"))
@@ -290,3 +291,27 @@ SELECT year, count(DISTINCT ({q.trim('local_government_area')}, {q.trim('suburb_
   AS suburbs_estimate
 FROM suburb_offences WHERE year IS NOT NULL AND offence_count IS NOT NULL GROUP BY year
 """
+
+
+AREA_OFFENCE_COMPOSITION_SQL = f"""
+WITH s AS (SELECT year, {q.trim('local_government_area')} AS a, {q.trim('offence_division')} AS d,
+                  offence_count FROM suburb_offences),
+l AS (SELECT * FROM s WHERE year = (SELECT max(year) FROM s)),
+ad AS (SELECT year, a, d, sum(offence_count) AS c FROM l GROUP BY ALL)
+SELECT year, a AS local_government_area, d AS offence_division, CAST(c AS BIGINT) AS offence_count,
+       {q.round_half_up(q.pct('c', 'sum(c) OVER (PARTITION BY a)'), 1)} AS share_pct
+FROM ad
+"""
+
+
+def area_offence_composition(spark: SparkSession, root: str, at: int | None = None) -> DataFrame:
+    """Every area's recorded offences by division in the latest year (or ``at``),
+    with each division's share of the area's offences."""
+    so = suburb_rows(spark, root)
+    year = F.lit(at) if at is not None else latest_value(so, "year")
+    g = (so.filter(F.col("year") == year)
+           .groupBy("year", "local_government_area", "offence_division")
+           .agg(F.sum("offence_count").alias("offence_count")))
+    from statpanel.operators.window import share_of_total
+
+    return share_of_total(g, ["local_government_area"], "offence_count", digits=1)

@@ -16,7 +16,7 @@ from statpanel.functions.numbers import whole_number
 from statpanel.functions.text import any_total, youth_flag
 from statpanel.plans import areas, marts, offences, offenders, national, quality, statewide, warehouse
 from statpanel.plans.base import AREA_KEY, current_area_totals, table
-from statpanel.session import run_dir
+from statpanel.session import ensure_checkpoint_dir, run_dir
 from statpanel.sources.sinks import (
     export_csv,
     export_json,
@@ -74,6 +74,22 @@ def rebuild_statistical_tables(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_tables(spark, root, run_dir(spark, "tables"))
 
 
+# The publisher of each statistical table: the state agency or the national bureau.
+TABLE_PUBLISHERS = {
+    "suburb_offences": "state", "area_totals": "state", "area_breakdowns": "state",
+    "offender_profiles": "state", "statewide_series": "state", "area_lookup": "state",
+    "national_offenders": "national",
+}
+
+
+def refresh_source(spark: SparkSession, source_root: str, target_root: str, publisher: str) -> DataFrame:
+    """Replace only the stored tables of one publisher; the others stay as they are."""
+    frames = {k: v for k, v in cleaned_tables(spark, source_root).items() if TABLE_PUBLISHERS.get(k) == publisher}
+    if not frames:
+        raise ValueError(f"no tables for publisher {publisher!r}")
+    return write_tables(spark, frames, target_root, TABLE_PARTITIONS)
+
+
 AREA_PARTITIONS = ("product", "year")
 STORED_AREA_COLUMNS = [*AREA_KEY, "measure_count", "rate_per_100_000_population", "published_on"]
 
@@ -94,6 +110,7 @@ def upsert_area_release(spark: SparkSession, release: DataFrame, path: str) -> D
         merged = current_area_totals(stored.unionByName(incoming))
     else:
         merged = current_area_totals(incoming)
+    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     write_parquet(merged.select(*STORED_AREA_COLUMNS), path, AREA_PARTITIONS, dynamic=True)
     return spark.read.parquet(path).select(*STORED_AREA_COLUMNS)
@@ -105,8 +122,17 @@ def refresh_area_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_schema_manifest(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Write the star schema under ``target``: dimensions first, then facts and
+    views built against the written dimensions, so no dimension is computed twice."""
+    target = target.rstrip("/")
     frames = warehouse.star_schema(spark, root)
-    manifest = write_tables(spark, frames, target, {"fact_offences": ("year",)})
+    dims = {k: v for k, v in frames.items() if k.startswith("dim_")}
+    write_tables(spark, dims, target)
+    stored = {k: spark.read.parquet(f"{target}/{k}") for k in dims}
+    rest = warehouse.star_schema(spark, root, dimensions=stored)
+    rest = {k: v for k, v in rest.items() if not k.startswith("dim_")}
+    write_tables(spark, rest, target, {"fact_offences": ("year",)})
+    manifest = parquet_manifest(spark, {k: f"{target}/{k}" for k in frames})
     kind = (F.when(F.col("table_name").startswith("dim_"), "dimension")
              .when(F.col("table_name").startswith("fact_"), "fact").otherwise("view"))
     return manifest.select("table_name", kind.alias("kind"), "row_count")

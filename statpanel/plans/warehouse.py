@@ -105,7 +105,7 @@ WHERE s.year IS NOT NULL GROUP BY ALL
 """
 
 
-def offence_fact(offences: DataFrame, area_dim: DataFrame) -> DataFrame:
+def offence_fact(offences: DataFrame, area_dim: DataFrame, offence_dim: DataFrame | None = None) -> DataFrame:
     """Offences summed at (year, area, offence) grain, then keyed.
 
     Aggregating first shrinks the fact to its grain inside each task, so the
@@ -115,7 +115,8 @@ def offence_fact(offences: DataFrame, area_dim: DataFrame) -> DataFrame:
                      .groupBy("year", "local_government_area", *OFFENCE_LEVELS)
                      .agg(F.sum("offence_count").alias("offence_count")))
     fact = swap_keys(grain, [(area_dim, ["local_government_area"], "lga_key"),
-                             (offence_dimension(offences), OFFENCE_LEVELS, "offence_key")])
+                             (offence_dim if offence_dim is not None else offence_dimension(offences),
+                              OFFENCE_LEVELS, "offence_key")])
     return fact.select("year", F.col("lga_key").cast("int"), F.col("offence_key").cast("int"), "offence_count")
 
 
@@ -126,18 +127,24 @@ def build_offence_fact(spark: SparkSession, root: str) -> DataFrame:
     return offence_fact(so, dim)
 
 
-def star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Three dimensions, four facts without subtotals, and four summary views."""
+def star_schema(spark: SparkSession, root: str,
+                dimensions: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Three dimensions, four facts without subtotals, and four summary views.
+
+    ``dimensions`` may hold already stored dimension tables to build the facts
+    against, instead of deriving them again.
+    """
     so = suburb_rows(spark, root)
     at = table(spark, root, "area_totals")
     lookup = table(spark, root, "area_lookup")
     profiles = table(spark, root, "offender_profiles")
     series = table(spark, root, "statewide_series")
     national = table(spark, root, "national_offenders")
-    dim_area = area_dimension(at, so, lookup)
-    dim_period = period_dimension([so, at, profiles, series])
-    dim_offence = offence_dimension(so)
-    fact_offences = offence_fact(so, dim_area)
+    dims = dimensions or {}
+    dim_area = dims["dim_area"] if "dim_area" in dims else area_dimension(at, so, lookup)
+    dim_period = dims["dim_period"] if "dim_period" in dims else period_dimension([so, at, profiles, series])
+    dim_offence = dims["dim_offence"] if "dim_offence" in dims else offence_dimension(so)
+    fact_offences = offence_fact(so, dim_area, dim_offence)
     fact_area_totals = swap_keys(current_area_rows(at).drop("published_on"),
                                  [(dim_area, ["local_government_area"], "lga_key")]).drop("police_region")
     detail = offender_detail(profiles)

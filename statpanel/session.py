@@ -60,6 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the shared one."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/statpanel/{purpose}/{uuid.uuid4().hex}"

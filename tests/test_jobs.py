@@ -115,3 +115,14 @@ def test_named_statements_are_numbered(spark, data_dir, scratch):
                                                  ("Years", "SELECT DISTINCT year FROM suburb_offences")], scratch)
     got = sorted((r.number, r.name) for r in out.collect())
     assert got == [(1, "01_rows"), (2, "02_years")]
+
+
+def test_refresh_source_replaces_one_publisher_only(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    storage.rebuild_tables(spark, root, scratch)
+    before = rows_of(spark.read.parquet(f"{scratch}/suburb_offences").select("year").distinct())
+    written = {r.table_name for r in storage.refresh_source(spark, f"{data_dir}/odd", scratch, "national").collect()}
+    assert written == {"national_offenders"}
+    assert rows_of(spark.read.parquet(f"{scratch}/suburb_offences").select("year").distinct()) == before
+    assert spark.read.parquet(f"{scratch}/national_offenders").count() == table(
+        spark, f"{data_dir}/odd", "national_offenders").dropna(how="all").count()
