@@ -89,7 +89,9 @@ OFFENCE_LEVELS = ["offence_division", "offence_subdivision", "offence_subgroup"]
 
 
 def offence_dimension(offences: DataFrame) -> DataFrame:
-    triples = offences.select(*OFFENCE_LEVELS).distinct()
+    """Offence categories numbered 1..n by division, subdivision and subgroup,
+    over the rows with a year (the rows facts are built from)."""
+    triples = offences.filter(F.col("year").isNotNull()).select(*OFFENCE_LEVELS).distinct()
     return number_members(triples, OFFENCE_LEVELS, "offence_key")
 
 
@@ -97,7 +99,8 @@ BUILD_OFFENCE_FACT_SQL = f"""
 WITH s AS (SELECT year, {q.trim('local_government_area')} AS a, {q.trim('offence_division')} AS d,
                   {q.trim('offence_subdivision')} AS sd, {q.trim('offence_subgroup')} AS g, offence_count
            FROM suburb_offences),
-o AS (SELECT d, sd, g, row_number() OVER (ORDER BY d, sd, g) AS offence_key FROM (SELECT DISTINCT d, sd, g FROM s)),
+o AS (SELECT d, sd, g, row_number() OVER (ORDER BY d, sd, g) AS offence_key
+      FROM (SELECT DISTINCT d, sd, g FROM s WHERE year IS NOT NULL)),
 ad AS ({BUILD_AREA_DIMENSION_SQL})
 SELECT s.year, ad.lga_key, CAST(o.offence_key AS INT) AS offence_key, CAST(sum(offence_count) AS BIGINT) AS offence_count
 FROM s LEFT JOIN ad ON ad.local_government_area = s.a LEFT JOIN o USING (d, sd, g)
