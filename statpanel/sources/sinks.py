@@ -8,7 +8,8 @@ driver. Paths come from the caller; writers only create what they write.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ def slug(title: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", title.lower()).strip("_")
 
 
+def run_concurrently(actions: Sequence[Callable[[], None]], max_workers: int = 8) -> None:
+    """Run independent write actions as concurrent Spark jobs.
+
+    Small results leave most executors idle when written one after another;
+    submitting them together lets the scheduler fill the cluster.
+    """
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                   dynamic: bool = False) -> None:
     """Write ``df`` as Parquet. ``dynamic`` replaces only the partitions the data
@@ -50,21 +66,23 @@ def parquet_manifest(spark: SparkSession, paths: Mapping[str, str], name_col: st
 def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], root: str,
                  partitions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Replace each named table under ``root``; returns (table_name, row_count)."""
-    paths = {}
-    for name, df in frames.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_parquet(df, path, (partitions or {}).get(name, ()))
-        paths[name] = path
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in frames}
+    run_concurrently([
+        (lambda df=df, path=paths[name], parts=(partitions or {}).get(name, ()): write_parquet(df, path, parts))
+        for name, df in frames.items()])
     return parquet_manifest(spark, paths)
 
 
 def export_csv(spark: SparkSession, frames: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Each named result as a CSV folder with a header row; returns
     (name, path, row_count) read back from the files."""
+    paths = {name: f"{root.rstrip('/')}/{slug(name)}" for name in frames}
+    run_concurrently([
+        (lambda df=df, path=paths[name]: df.write.mode("overwrite").option("header", True).csv(path))
+        for name, df in frames.items()])
     out = None
-    for name, df in frames.items():
-        path = f"{root.rstrip('/')}/{slug(name)}"
-        df.write.mode("overwrite").option("header", True).csv(path)
+    for name in frames:
+        path = paths[name]
         back = spark.read.option("header", True).csv(path)
         part = back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("name"), F.lit(path).alias("path"), "row_count")
