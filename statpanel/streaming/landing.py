@@ -31,7 +31,8 @@ def _store_batch(spark: SparkSession, store: str):
         if path_exists(spark, store):
             stored = spark.read.schema(RAW_CELL_SCHEMA).parquet(store).select("workbook").distinct()
             cells = cells.join(stored, "workbook", "left_anti")
-        cells.write.mode("append").partitionBy("workbook").parquet(store)
+        # One task per workbook writes its cells, so each workbook lands as one file.
+        cells.repartition("workbook").write.mode("append").partitionBy("workbook").parquet(store)
     return handle
 
 
