@@ -117,8 +117,16 @@ def upsert_area_release(spark: SparkSession, release: DataFrame, path: str) -> D
 
 
 def refresh_area_store(spark: SparkSession, root: str) -> DataFrame:
-    """Every release of the area totals upserted into a fresh stored table, read back."""
-    return upsert_area_release(spark, table(spark, root, "area_totals"), run_dir(spark, "area_totals"))
+    """The released area totals upserted into a fresh stored table, read back.
+
+    Earlier releases are loaded first, then the newest release is upserted
+    over them, replacing only the (product, year) partitions it touches.
+    """
+    at = table(spark, root, "area_totals")
+    newest = at.agg(F.max("published_on")).scalar()
+    path = run_dir(spark, "area_totals")
+    upsert_area_release(spark, at.filter(F.col("published_on") < newest), path)
+    return upsert_area_release(spark, at.filter(F.col("published_on") == newest), path)
 
 
 def star_schema_manifest(spark: SparkSession, root: str, target: str) -> DataFrame:
