@@ -59,6 +59,30 @@ def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+# Columns of the seven statistical tables as they arrive, for the row-count statement below.
+SOURCE_COLUMNS = {
+    "suburb_offences": ["year", "year_ending", "local_government_area", "postcode", "suburb_town_name",
+                        "offence_division", "offence_subdivision", "offence_subgroup", "offence_count"],
+    "area_totals": ["product", "published_on", "year", "police_region", "local_government_area", "measure_count",
+                    "rate_per_100_000_population"],
+    "area_breakdowns": ["year", "local_government_area", "product", "breakdown", "member", "count_text"],
+    "offender_profiles": ["year", "local_government_area", "sex", "age_group", "alleged_offender_incidents",
+                          "rate_per_100_000_population_10_years_and_older"],
+    "statewide_series": ["product", "year", "year_ending", "offence_division", "offence_subdivision",
+                         "offence_subgroup", "measure_count", "rate_per_100_000_population"],
+    "national_offenders": ["source_workbook", "source_table", "financial_year", "year_end", "jurisdiction", "sex",
+                           "age_group", "principal_offence", "offence_level", "offender_count",
+                           "rate_per_100000_age_10_plus", "statistical_product", "caveat"],
+    "area_lookup": ["local_government_area", "police_region", "state", "country", "latitude", "longitude",
+                    "metro_override"],
+}
+
+# Rows each rebuilt table holds: its source rows less those with every column null.
+REBUILD_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) FILTER (WHERE NOT ({' AND '.join(f'{c} IS NULL' for c in cols)})) "
+    f"AS row_count FROM {name}" for name, cols in SOURCE_COLUMNS.items())
+
+
 def rebuild_tables(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Replace every stored statistical table under ``target_root`` in one run.
 
