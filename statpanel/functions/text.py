@@ -32,12 +32,13 @@ def trim_ws(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; inner text and case stay.
 
     Most labels have no white space at either end, so the full trim only runs
-    when the first or last character is white space.
+    when the first or last character is a control or space character (below
+    '!') or outside ASCII, where every other white-space character lies.
     """
     v = col_of(c)
-    chars = list(UNICODE_WHITESPACE)
-    padded = F.substring(v, 1, 1).isin(chars) | F.substring(v, -1, 1).isin(chars)
-    return F.when(padded, F.btrim(v, F.lit(UNICODE_WHITESPACE))).otherwise(v)
+    ends = [F.substring(v, 1, 1), F.substring(v, -1, 1)]
+    maybe = (ends[0] < "!") | (ends[0] >= "\u0080") | (ends[1] < "!") | (ends[1] >= "\u0080")
+    return F.when(maybe, F.btrim(v, F.lit(UNICODE_WHITESPACE))).otherwise(v)
 
 
 def trim_lower(c: str | Column) -> Column:

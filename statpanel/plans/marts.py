@@ -8,7 +8,7 @@ scalar subqueries, which the optimizer merges when they share a plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from statpanel.operators.ranking import top_k
 from statpanel.operators.warehouse import long_mart
 from statpanel.operators.window import period_change
 from statpanel.plans import areas, breakdowns, national, offences, offenders, quality, statewide
+from statpanel.plans import sqltext as q
 from statpanel.plans.base import (
     ALLEGED_OFFENDER_INCIDENTS,
     CRIMINAL_INCIDENTS,
@@ -202,37 +203,78 @@ def headline_kpis(spark: SparkSession, root: str, member: str = MEMBER, parent:
     statewide alleged offender incidents by age (known ages), the member
     jurisdiction's share and rate index against the nation, and the overall
     quality score.
+
+    The product figures come from one pass over the yearly product series
+    (windows over a few rows per product, then one conditional aggregate);
+    the other figures are one-row results attached as scalar subqueries.
     """
     c = F.col
-    trends = statewide.product_trends(spark, root)
-    stacked = statewide.stack_products(spark, root)
-    latest = latest_value(stacked, "year")
-    at_latest = trends.filter(c("year") == latest)
-    bounds = stacked.groupBy("product").agg(
-        F.min_by("measure_count", "year").alias("first"), F.max_by("measure_count", "year").alias("last"))
-    cols = [latest.cast("int").alias("latest_year")]
+    stacked = statewide.stacked_products(table(spark, root, "statewide_series"))
+    series = Window.partitionBy("product").orderBy("year")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per = (stacked.withColumn("_prev", F.lag("measure_count").over(series))
+                  .withColumn("_first", F.first("measure_count").over(whole))
+                  .withColumn("_last", F.last("measure_count").over(whole))
+                  .withColumn("_latest", F.max("year").over(Window.partitionBy())))
+    at_latest = per.filter(c("year") == c("_latest"))
+    cols = [F.max("_latest").cast("int").alias("latest_year")]
     for product, prefix in zip(PRODUCTS, ("offences", "incidents", "offenders")):
-        mine = at_latest.filter(c("product") == product)
-        span = bounds.filter(c("product") == product)
-        rate = stacked.filter((c("product") == product) & (c("year") == latest))
+        mine = c("product") == product
         cols += [
-            mine.agg(F.max("measure_count")).scalar().alias(f"{prefix}_count"),
-            rate.agg(F.max(round_half_up("rate_sum", 1))).scalar().alias(f"{prefix}_rate"),
-            mine.agg(F.max(round_half_up("measure_count_yoy_pct", 1))).scalar().alias(f"{prefix}_yoy_pct"),
-            span.agg(F.max(round_half_up(pct(c("last") - c("first"), c("first")), 1))).scalar().alias(
+            F.max(F.when(mine, c("measure_count"))).alias(f"{prefix}_count"),
+            F.max(F.when(mine, round_half_up("rate_sum", 1))).alias(f"{prefix}_rate"),
+            F.max(F.when(mine, round_half_up(pct(c("measure_count") - c("_prev"), c("_prev")), 1))).alias(
+                f"{prefix}_yoy_pct"),
+            F.max(F.when(mine, round_half_up(pct(c("_last") - c("_first"), c("_first")), 1))).alias(
                 f"{prefix}_long_term_pct"),
         ]
+    products = at_latest.agg(*cols)
     detail = with_youth_band(offender_detail(table(spark, root, "offender_profiles")))
     recent = detail.filter(c("year") == latest_value(detail, "year"))
     youth = recent.agg(round_half_up(pct(F.sum(F.when(c("age_band") == "Youth", c("alleged_offender_incidents"))),
                                          F.sum("alleged_offender_incidents")), 1))
-    cols.append(youth.scalar().alias("youth_share_pct"))
     jvn = national.jurisdiction_vs_nation(spark, root, member, parent)
-    cols += [
+    score = quality.score_quality(spark, root)
+    return products.select(
+        "*",
+        youth.scalar().alias("youth_share_pct"),
         jvn.select("financial_year").scalar().alias("national_financial_year"),
         jvn.select("share_pct").scalar().alias("member_share_pct"),
         jvn.select("rate_index").scalar().alias("member_rate_index"),
         jvn.select("change_pct").scalar().alias("member_change_pct"),
-    ]
-    score = quality.score_quality(spark, root)
-    return score.select(*cols, c("overall").alias("quality_score"))
+        score.select("overall").scalar().alias("quality_score"),
+    )
+
+
+def _headline_product_sql(product: str, prefix: str) -> str:
+    return f"""
+  (SELECT measure_count FROM t, ly WHERE product = '{product}' AND year = ly.y) AS {prefix}_count,
+  (SELECT {q.round_half_up('rate_sum', 1)} FROM s, ly WHERE product = '{product}' AND year = ly.y) AS {prefix}_rate,
+  (SELECT {q.round_half_up('measure_count_yoy_pct', 1)} FROM t, ly WHERE product = '{product}' AND year = ly.y)
+    AS {prefix}_yoy_pct,
+  (SELECT {q.round_half_up(q.pct('last - first', 'first'), 1)} FROM b WHERE product = '{product}')
+    AS {prefix}_long_term_pct"""
+
+
+HEADLINE_KPIS_SQL = f"""
+WITH s AS ({statewide.STACK_PRODUCTS_SQL}),
+t AS ({statewide.PRODUCT_TRENDS_SQL}),
+ly AS (SELECT max(year) AS y FROM s),
+b AS (SELECT product, arg_min(measure_count, year) AS first, arg_max(measure_count, year) AS last
+      FROM s GROUP BY product),
+d AS (SELECT *, {offenders._youth_sql('age_group')} AS youth FROM ({offenders.OFFENDER_DETAIL_ROWS_SQL})),
+dy AS (SELECT max(year) AS y FROM d),
+j AS ({national.JURISDICTION_VS_NATION_SQL}),
+qs AS ({quality.SCORE_QUALITY_SQL})
+SELECT CAST(ly.y AS INT) AS latest_year,
+{",".join(_headline_product_sql(p, x) for p, x in zip(PRODUCTS, ("offences", "incidents", "offenders")))},
+  (SELECT {q.round_half_up(q.pct('sum(alleged_offender_incidents) FILTER (WHERE youth = 1)',
+                                 'sum(alleged_offender_incidents)'), 1)} FROM d, dy WHERE d.year = dy.y)
+    AS youth_share_pct,
+  (SELECT financial_year FROM j) AS national_financial_year,
+  (SELECT share_pct FROM j) AS member_share_pct,
+  (SELECT rate_index FROM j) AS member_rate_index,
+  (SELECT change_pct FROM j) AS member_change_pct,
+  (SELECT overall FROM qs) AS quality_score
+FROM ly
+"""

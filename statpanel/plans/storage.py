@@ -267,5 +267,3 @@ def run_named_statements(spark: SparkSession, root: str) -> DataFrame:
     frames = {n: table(spark, root, n) for n in STATEMENT_TABLES}
     return run_statements(spark, frames, NAMED_STATEMENTS, run_dir(spark, "statements"))
 
-
-__all__ = ["parquet_manifest"]

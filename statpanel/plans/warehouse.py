@@ -9,7 +9,6 @@ from statpanel.functions.text import area_class, trim_ws
 from statpanel.operators.warehouse import number_members, swap_keys
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import (
-    AGE_BANDS,
     area_overrides,
     current_area_rows,
     national_totals,
@@ -169,5 +168,3 @@ def star_schema(spark: SparkSession, root: str,
         **views,
     }
 
-
-__all__ = ["AGE_BANDS", "build_area_dimension", "build_offence_fact", "build_period_dimension", "star_schema"]
