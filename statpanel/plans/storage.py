@@ -153,6 +153,10 @@ def refresh_area_store(spark: SparkSession, root: str) -> DataFrame:
     return upsert_area_release(spark, at.filter(F.col("published_on") == newest), path)
 
 
+# Star-schema tables stored partitioned, by the column queries filter on.
+STAR_PARTITIONS = {"fact_offences": ("year",)}
+
+
 def star_schema_manifest(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write the star schema under ``target``: dimensions first, then facts and
     views built against the written dimensions, so no dimension is computed twice."""
@@ -163,7 +167,7 @@ def star_schema_manifest(spark: SparkSession, root: str, target: str) -> DataFra
     stored = {k: spark.read.parquet(f"{target}/{k}") for k in dims}
     rest = warehouse.star_schema(spark, root, dimensions=stored)
     rest = {k: v for k, v in rest.items() if not k.startswith("dim_")}
-    write_tables(spark, rest, target, {"fact_offences": ("year",)})
+    write_tables(spark, rest, target, STAR_PARTITIONS)
     manifest = parquet_manifest(spark, {k: f"{target}/{k}" for k in frames})
     kind = (F.when(F.col("table_name").startswith("dim_"), "dimension")
              .when(F.col("table_name").startswith("fact_"), "fact").otherwise("view"))
@@ -177,10 +181,28 @@ def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, root: str, database: str | None = None,
                       jdbc_url: str | None = None) -> DataFrame:
-    """Replace the star-schema tables in a catalog database, skipping empty frames."""
+    """Replace the star-schema tables in a warehouse, skipping empty frames.
+
+    For the Spark catalog, the schema is written once as Parquet (dimensions
+    first, facts against the written dimensions) and each non-empty table is
+    registered over its files, so nothing is computed or copied twice. Given
+    a JDBC URL, the tables are written to that database instead.
+    """
     location = run_dir(spark, "warehouse")
     name = database or f"statpanel_{location.rsplit('/', 1)[-1][:12]}"
-    return save_catalog_tables(spark, warehouse.star_schema(spark, root), name, location, jdbc_url)
+    if jdbc_url is not None:
+        return save_catalog_tables(spark, warehouse.star_schema(spark, root), name, location, jdbc_url)
+    manifest = star_schema_manifest(spark, root, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/_catalog'")
+    for row in manifest.collect():
+        if row.row_count == 0:
+            continue
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`.`{row.table_name}`")
+        spark.catalog.createTable(f"{name}.{row.table_name}", path=f"{location}/{row.table_name}", source="parquet")
+        if row.table_name in STAR_PARTITIONS:
+            spark.sql(f"MSCK REPAIR TABLE `{name}`.`{row.table_name}`")
+    status = F.when(F.col("row_count") == 0, "skipped_empty").otherwise("replaced")
+    return manifest.select("table_name", status.alias("status"), "row_count")
 
 
 def extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -126,3 +126,12 @@ def test_refresh_source_replaces_one_publisher_only(spark, data_dir, scratch):
     assert rows_of(spark.read.parquet(f"{scratch}/suburb_offences").select("year").distinct()) == before
     assert spark.read.parquet(f"{scratch}/national_offenders").count() == table(
         spark, f"{data_dir}/odd", "national_offenders").dropna(how="all").count()
+
+
+def test_warehouse_tables_read_back_their_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    manifest = storage.publish_warehouse(spark, root, database="warehouse_test").collect()
+    assert len(manifest) == 11
+    for r in manifest:
+        if r.status == "replaced":
+            assert spark.table(f"warehouse_test.{r.table_name}").count() == r.row_count
