@@ -34,9 +34,9 @@ def test_standardise_names(spark):
 
 
 def test_strip_footnotes(spark):
-    values = ["Nm.(a)", "Total(x)", "022 Theft(g)(h)", "A (long bracket)", "Vic.®", "Line\nbreak (q)", None]
+    values = ["Nm.(a)", "Total(x)", "022 Theft(g)(h)", "A (long bracket)", "Nm.®", "Line\nbreak (q)", None]
     assert one_col(spark, values, strip_footnotes) == [
-        "Nm", "Total", "022 Theft", "A (long bracket)", "Vic", "Line break", None]
+        "Nm", "Total", "022 Theft", "A (long bracket)", "Nm", "Line break", None]
 
 
 def test_financial_years(spark):
@@ -67,7 +67,7 @@ def test_youth_flag(spark):
 
 
 def test_area_class(spark):
-    df = spark.createDataFrame([("1 North West Metro", False), ("2 Eastern", True), ("4 Western", False),
+    df = spark.createDataFrame([("1 Riverside Metro", False), ("2 Highland", True), ("4 Plains", False),
                                 (None, False), ("metro x", None)], "r string, o boolean")
     got = [r[0] for r in df.select(area_class("r", "o")).collect()]
     assert got == ["Metropolitan", "Metropolitan", "Regional", "Regional", "Regional"]
