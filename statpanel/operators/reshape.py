@@ -121,3 +121,28 @@ def pivot_measure(df: DataFrame, index: Sequence[str], column: str, measure: str
     grid = df.groupBy(*index).pivot(column, list(values)).agg(F.sum(measure))
     labels = names or [str(v) for v in values]
     return grid.select(*index, *[F.coalesce(F.col(str(v)), F.lit(0)).alias(n) for v, n in zip(values, labels)])
+
+
+def share_matrix(df: DataFrame, index: str, column: str, measure: str, top_n: int,
+                 rank_by: str | None = None) -> DataFrame:
+    """Each ``column`` member's % share of the ``index`` member's total, for the
+    ``top_n`` index members with the largest ``rank_by`` (default ``measure``)
+    sum, ties by name; every column member present appears for every chosen
+    index member (0 where it has no rows, null where the total is 0).
+
+    The chosen members are at most ``top_n`` rows, gathered into one array and
+    laid against the column members, so no join pairs every row with every other.
+    """
+    from statpanel.functions.numbers import pct
+    from statpanel.operators.ranking import top_k
+
+    by = rank_by or measure
+    sums = [F.sum(measure).alias("_cell")] + ([F.sum(by).alias("_rank_cell")] if by != measure else [])
+    cells = df.groupBy(index, column).agg(*sums)
+    rank_col = "_rank_cell" if by != measure else "_cell"
+    totals = cells.groupBy(index).agg(F.sum("_cell").alias("_total"), F.sum(rank_col).alias("_rank"))
+    chosen = top_k(totals, [F.col("_rank").desc_nulls_last(), F.col(index).asc()], top_n, "_k")
+    listed = chosen.agg(F.collect_list(F.struct(index, "_total"))).scalar()
+    grid = cells.select(column).distinct().select(column, F.inline(listed))
+    out = grid.join(cells.select(index, column, "_cell"), [index, column], "left")
+    return out.select(index, column, pct(F.coalesce(F.col("_cell"), F.lit(0)), F.col("_total")).alias("share_pct"))

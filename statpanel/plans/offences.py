@@ -16,6 +16,7 @@ from statpanel.operators.aggregate import breakdown, period_totals
 from statpanel.operators.filters import latest_value
 from statpanel.operators.joins import change_between, restrict_to_top
 from statpanel.operators.ranking import top_k
+from statpanel.operators.reshape import share_matrix
 from statpanel.operators.window import dominant_category, period_change, rolling_mean
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import suburb_rows, table
@@ -104,12 +105,6 @@ def _latest_year_rows(spark: SparkSession, root: str) -> DataFrame:
     return so.filter(F.col("year") == latest_value(so, "year"))
 
 
-def _top_areas_latest(area_div: DataFrame, n: int) -> DataFrame:
-    totals = area_div.groupBy("local_government_area").agg(F.sum("measure_count").alias("area_total"))
-    return top_k(totals, [F.col("area_total").desc_nulls_last(), F.col("local_government_area").asc()],
-                 n, "area_rank")
-
-
 TOP_AREA_DIVISIONS_SQL = f"""
 WITH s AS (SELECT year, {q.trim('local_government_area')} AS a, {q.trim('offence_division')} AS d,
                   offence_count FROM suburb_offences),
@@ -165,18 +160,8 @@ FROM t CROSS JOIN dv LEFT JOIN ad ON ad.a = t.a AND ad.d = dv.d
 def area_division_share_matrix(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
     """Each division's % share of the offences of the ``n`` areas with most offences
     in the latest year; every division of that year appears for every chosen area."""
-    area_div = (_latest_year_rows(spark, root)
-                .groupBy("local_government_area", "offence_division")
-                .agg(F.sum("offence_count").alias("measure_count")))
-    top = _top_areas_latest(area_div, n).select("local_government_area", "area_total")
-    # The chosen areas are at most n rows (a proven bound), gathered into one
-    # array and laid against every division of the year without a join.
-    chosen = top.agg(F.collect_list(F.struct("local_government_area", "area_total"))).scalar()
-    divisions = area_div.select("offence_division").distinct()
-    grid = divisions.select("offence_division", F.inline(chosen))
-    cells = grid.join(area_div, ["local_government_area", "offence_division"], "left")
-    return cells.select("local_government_area", "offence_division",
-                        pct(F.coalesce(F.col("measure_count"), F.lit(0)), F.col("area_total")).alias("share_pct"))
+    return share_matrix(_latest_year_rows(spark, root), "local_government_area", "offence_division",
+                        "offence_count", n)
 
 
 DOMINANT_DIVISION_SQL = f"""
