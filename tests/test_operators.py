@@ -116,3 +116,36 @@ def test_unpivot_undoes_pivot(spark):
     back = wide.unpivot("d", ["y2020", "y2021"], "col", "n").filter(F.col("n") != 0)
     got = sorted((r.d, r.col, r.n) for r in back.collect())
     assert got == [("A", "y2020", 1), ("A", "y2021", 2), ("B", "y2021", 7)]
+
+
+def test_yearly_rank_is_exact_across_partitions(spark):
+    import datetime as dt
+
+    from statpanel.operators.requests import yearly_rank
+
+    base = dt.datetime(2025, 12, 31, 20, 0, 0)
+    rows = [(i, base + dt.timedelta(minutes=(i * 7919) % 600)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp").repartition(7)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep several sorted partitions, so offsets between them are exercised
+    try:
+        ranked = yearly_rank(df, F.year("ts"), "ts", "id")
+        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+        got = {r.id: r.rank_in_year for r in ranked.collect()}
+    finally:
+        spark.conf.set(key, before)
+    by_year = {}
+    for i, ts in sorted(rows, key=lambda r: (r[1], r[0])):
+        by_year.setdefault(ts.year, []).append(i)
+    want = {i: k for ids in by_year.values() for k, i in enumerate(ids, 1)}
+    assert got == want
+
+
+def test_share_matrix_fills_missing_members(spark):
+    from statpanel.operators.reshape import share_matrix
+
+    df = spark.createDataFrame([("a", "X", 3), ("a", "Y", 1), ("b", "X", 5), ("c", "Y", 0)],
+                               "area string, div string, n bigint")
+    got = sorted((r.area, r.div, r.share_pct) for r in share_matrix(df, "area", "div", "n", 2).collect())
+    assert got == [("a", "X", 75.0), ("a", "Y", 25.0), ("b", "X", 100.0), ("b", "Y", 0.0)]
