@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,8 +83,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when ``path`` is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
