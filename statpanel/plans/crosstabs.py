@@ -203,9 +203,9 @@ _NUM_SQL = ("CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\\.[0-9]*)?|
             "THEN TRY_CAST(trim(value) AS DOUBLE) END")
 
 
-def _blocks_sql(key_expr: str, key: str, limit: str) -> str:
+def _blocks_sql(key_expr: str, key: str, limit: str, header_filter: str = "true") -> str:
     return f"""
-hk AS (SELECT workbook, sheet, col, {key_expr} AS {key} FROM sheet_cells WHERE row = 5),
+hk AS (SELECT workbook, sheet, col, {key_expr} AS {key} FROM sheet_cells WHERE row = 5 AND {header_filter}),
 f AS (SELECT workbook, sheet, {key}, min(col) AS count_col FROM hk WHERE {key} IS NOT NULL GROUP BY ALL),
 o AS (SELECT *, row_number() OVER (PARTITION BY workbook, sheet ORDER BY count_col) AS k,
              count(*) OVER (PARTITION BY workbook, sheet) AS members FROM f),
@@ -237,8 +237,7 @@ def unpivot_period_blocks(spark: SparkSession, root: str) -> DataFrame:
         "workbook", "sheet", "row", "label", "financial_year", "offender_count", "rate")
 
 
-UNPIVOT_AREA_BLOCKS_SQL = "WITH " + _blocks_sql(
-    _ALIAS_CASE, "jurisdiction", "true").replace("FROM sheet_cells WHERE row = 5),", "FROM sheet_cells WHERE row = 5 AND col >= 1),", 1) + f""",
+UNPIVOT_AREA_BLOCKS_SQL = "WITH " + _blocks_sql(_ALIAS_CASE, "jurisdiction", "true", "col >= 1") + f""",
 l AS (SELECT workbook, sheet, row, {_FOOT_SQL} AS principal_offence FROM sheet_cells WHERE col = 0 AND row > 5),
 lv AS (SELECT *, {_LEVEL_SQL.replace('label', 'principal_offence')} AS offence_level FROM l)
 SELECT lv.workbook, lv.sheet, lv.row, lv.principal_offence, lv.offence_level, b.jurisdiction,
