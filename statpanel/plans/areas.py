@@ -114,14 +114,18 @@ def classify_metro_regional(spark: SparkSession, root: str) -> DataFrame:
                      area_class("police_region", "metro_override").alias("metro_regional"))
 
 
-LATEST_YEAR_SNAPSHOT_SQL = f"""
+def _latest_snapshot_sql(product: str) -> str:
+    return f"""
 WITH c AS ({CURRENT_AREA_TOTALS_SQL})
 SELECT police_region, local_government_area, year, measure_count, rate_per_100_000_population
-FROM c WHERE year = (SELECT max(year) FROM c) AND product = 'Recorded offences'
+FROM c WHERE year = (SELECT max(year) FROM c) AND product = '{product}'
   AND lower(local_government_area) <> 'total'
 """
 
 
+LATEST_YEAR_SNAPSHOT_SQL = _latest_snapshot_sql(RECORDED_OFFENCES)
+
+
 def latest_snapshot(area_totals: DataFrame, at: int | None = None) -> DataFrame:
     cur = current_area_totals(area_totals)
     snap = period_snapshot(cur, "year", at=at)
@@ -413,8 +417,8 @@ def dimension_members(spark: SparkSession, root: str) -> DataFrame:
                        ("year", at, "year")])
 
 
-LATEST_INCIDENT_SNAPSHOT_SQL = LATEST_YEAR_SNAPSHOT_SQL.replace("'Recorded offences'", "'Criminal incidents'")
-LATEST_OFFENDER_SNAPSHOT_SQL = LATEST_YEAR_SNAPSHOT_SQL.replace("'Recorded offences'", "'Alleged offender incidents'")
+LATEST_INCIDENT_SNAPSHOT_SQL = _latest_snapshot_sql(CRIMINAL_INCIDENTS)
+LATEST_OFFENDER_SNAPSHOT_SQL = _latest_snapshot_sql(ALLEGED_OFFENDER_INCIDENTS)
 
 
 def latest_product_snapshot(area_totals: DataFrame, product: str, at: int | None = None) -> DataFrame:
