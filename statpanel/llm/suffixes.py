@@ -13,17 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, pieces, stored
+from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, pieces, span_hashes
 
 SPAN = 50
 GRAM = 20
-FILTER_BITS = 1 << 26
-# Text of one shard, and the most that one suffix array covers.
-SHARD_BYTES = 8 << 20
-ARRAY_BYTES = 16 << 20
+# The filter of shared anchors has a bit for each value of an anchor's highest bits.
+FILTER_BITS = 26
+FILTER_PARTS = 6
+# Three places of one suffix array fit into a 64-bit number. Arrays that also fit into the
+# processor's cache are sorted twice as fast.
+PLACE_BITS = 21
+ARRAY_BYTES = 1 << 18
+HELD_SEGMENTS = 100_000
 # Eight-byte words that together cover a string of SPAN bytes.
 WORDS = [*range(0, SPAN - 7, 8), SPAN - 8]
 
@@ -64,31 +69,30 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     """Places of all suffixes, sorted by their first ``depth`` bytes or more.
 
-    ``words`` has the eight bytes from each place on. Groups that are still equal are
-    sorted by the rank of what follows, which doubles the sorted length each time
-    (Larsson and Sadakane); sorted suffixes are not touched again.
+    ``words`` has the eight bytes from each place on; the first five sort the suffixes
+    into groups. Groups that are still equal are sorted by the rank of what follows,
+    which doubles the sorted length each time (Larsson and Sadakane); suffixes that
+    stand alone are not touched again. Group, following rank and place are sorted as one
+    number.
     """
-    order = np.argsort(words, kind="stable")
-    fresh = np.diff(words[order], prepend=~words[order[:1]]) != 0
-    slots, length = np.arange(len(words)), 8
-    rank = np.empty(len(words) + depth, np.int64)
-    rank[len(words):] = -1
-    rank[order] = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-    while length < depth:
-        alone = fresh & np.append(fresh[1:], True)
-        slots = slots[~alone]
-        if not len(slots):
-            break
+    bits, low = np.uint64(PLACE_BITS), np.uint64((1 << PLACE_BITS) - 1)
+    keys = np.sort(words >> np.uint64(24) << bits | np.arange(len(words), dtype=np.uint64))
+    order = keys & low
+    slots, length = np.arange(len(words), dtype=np.uint64), 5
+    rank = np.zeros(len(words) + depth, np.uint64)
+    while True:
+        groups = keys >> bits
+        fresh = np.ones(len(keys), bool)
+        fresh[1:] = groups[1:] != groups[:-1]
+        # Ranks start at one; zero stands for the end of the text.
+        rank[keys & low] = slots[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] + np.uint64(1)
+        slots = slots[~(fresh & np.append(fresh[1:], True))]
+        if length >= depth or not len(slots):
+            return order.astype(np.int64)
         places = order[slots]
-        group, following = rank[places], rank[places + length] + 1
-        by = np.lexsort((following, group))
-        order[slots] = places = places[by]
-        group, following = group[by], following[by]
-        fresh = np.ones(len(slots), bool)
-        fresh[1:] = (group[1:] != group[:-1]) | (following[1:] != following[:-1])
-        rank[places] = slots[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+        keys = np.sort((rank[places] << bits | rank[places + np.uint64(length)]) << bits | places)
+        order[slots] = keys & low
         length *= 2
-    return order
 
 
 def equal_to_previous(words: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -126,9 +130,11 @@ class SortedStrings:
         group[order] = np.cumsum(~equal_to_previous(self.words, order)) - 1
         # Strings are numbered in sorted order; places near a segment's end start none.
         group = group[starts]
-        heads, first, self.string = np.unique(group, return_index=True, return_inverse=True)
-        self.heads = starts[first]
-        self.least = np.full(len(heads), np.iinfo(np.int64).max)
+        known = np.bincount(group) > 0
+        self.string = (np.cumsum(known) - 1)[group]
+        self.heads = np.zeros(int(known.sum()), np.int64)
+        self.heads[self.string] = starts
+        self.least = np.full(len(self.heads), np.iinfo(np.int64).max)
         np.minimum.at(self.least, self.string, np.repeat(owners, room))
 
     def merge(self, other: SortedStrings) -> None:
@@ -166,104 +172,183 @@ class SortedStrings:
 
 
 def _shared_anchors(rows: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of the anchors that more than one document holds."""
+    """A bitmap, by their highest bits, of the anchors that more than one document holds.
+
+    Its size is fixed. When it fills up, more text than needed travels and nothing is lost.
+    Tasks send sorted anchors in blocks of 46 bits each; one task joins all blocks of one
+    part of the bitmap.
+    """
+    low_bits = np.uint64(64 - FILTER_PARTS - 40)
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = flat_text(batch.column("text"))
             first, _, found = anchored_runs(data, offsets)
-            owner = batch.column("id").to_numpy()[np.searchsorted(offsets, first, "right") - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(owner)], ["anchor", "id"])
+            row = np.searchsorted(offsets, first, "right") - 1
+            # Each document names an anchor once, and two documents of a piece suffice.
+            order = np.lexsort((row, found))
+            found, row = found[order], row[order]
+            again = np.zeros(len(found), bool)
+            again[1:] = (found[1:] == found[:-1]) & (row[1:] == row[:-1])
+            found = found[~again]
+            again = np.zeros(len(found), bool)
+            again[2:] = found[2:] == found[:-2]
+            found = found[~again]
+            part = (found >> np.uint64(64 - FILTER_PARTS)).astype(np.int64)
+            packed = (found >> low_bits).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+            cuts = np.searchsorted(part, np.arange((1 << FILTER_PARTS) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(1 << FILTER_PARTS)),
+                 pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
+                ["part", "anchors"])
 
-    words = (rows.select("id", "text").mapInArrow(anchors, "anchor bigint, id bigint")
-             .groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-             .select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("bit"))
-             .groupBy(F.expr("int(bit div 32)").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toArrow())
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return out
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append(block)
+        for part, blocks in held.items():
+            packed = np.frombuffer(b"".join(blocks), np.uint8).reshape(-1, 5)
+            found = np.zeros((len(packed), 8), np.uint8)
+            found[:, :5] = packed
+            found = np.sort(found.view("<u8").ravel())
+            shared = found[1:][found[1:] == found[:-1]] >> np.uint64(40 - FILTER_BITS + FILTER_PARTS)
+            bits = np.zeros(1 << FILTER_BITS - FILTER_PARTS, bool)
+            bits[shared] = True
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(bits).tobytes()])],
+                                             ["part", "anchors"])
+
+    schema = "part bigint, anchors binary"
+    found = (rows.select("id", "text").mapInArrow(anchors, schema)
+             .repartition(1 << FILTER_PARTS, "part").mapInArrow(join, schema).toArrow())
+    out = np.zeros((1 << FILTER_PARTS, 1 << FILTER_BITS - FILTER_PARTS - 3), np.uint8)
+    for part, bits in zip(found["part"].to_pylist(), found["anchors"].to_pylist(), strict=True):
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _shared_runs(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs whose anchor may be shared: row, place in the text, bytes, first and last start,
+    anchor, and a hash of the run's text."""
+    data, offsets = flat_text(batch.column("text"))
+    first, last, found = anchored_runs(data, offsets)
+    slot = found >> np.uint64(64 - FILTER_BITS)
+    kept = (shared[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1) > 0
+    first, last, found = first[kept], last[kept], found[kept]
+    row = np.searchsorted(offsets, first, "right") - 1
+    digest = span_hashes(data, first, last + SPAN).astype(np.uint32).view(np.int32)
+    return row, first - offsets[row], data, first, last, found.view(np.int64), digest
+
+
+def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Where each run lies: id, ``place`` (with 24 bits of the text's hash above 40 bits of
+    offset), and what names the run's text, anchor and digest."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            row, place, _, _, _, anchor, digest = _shared_runs(batch, shared)
+            version = batch.column("version").to_numpy()[row]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array(version << 40 | place), pa.array(anchor),
+                 pa.array(digest)], ["id", "place", "anchor", "digest"])
+
+    return rows.mapInArrow(find, "id bigint, place bigint, anchor bigint, digest int")
 
 
 def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
-    """The text of every run of strings whose anchor may be shared, with its place."""
+    """The text of each distinct run, with the least document that has it. Copies are joined
+    in the tasks first, so that no text travels once for each of its copies."""
+    names = ["anchor", "digest", "segment", "least"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int, bytes], int] = {}
+
+        def flush() -> pa.RecordBatch:
+            keys = zip(*held, strict=True) if held else ([], [], [])
+            columns = [pa.array(list(k), t) for k, t in zip(keys, (pa.int64(), pa.int32(), pa.binary()), strict=True)]
+            out = pa.RecordBatch.from_arrays([*columns, pa.array(list(held.values()), pa.int64())], names)
+            held.clear()
+            return out
+
         for batch in pieces(batches, "text"):
-            data, offsets = flat_text(batch.column("text"))
-            first, last, found = anchored_runs(data, offsets)
-            bit = (found.view(np.int64) % FILTER_BITS).astype(np.uint32)
-            kept = (shared[bit >> 5] >> (bit & 31) & 1) > 0
-            first, last, found = first[kept], last[kept], found[kept]
-            row = np.searchsorted(offsets, first, "right") - 1
+            row, _, data, first, last, anchor, digest = _shared_runs(batch, shared)
+            owner = batch.column("id").to_numpy()[row]
             raw = data.tobytes()
-            segments = [raw[a:b] for a, b in zip(first.tolist(), (last + SPAN).tolist(), strict=True)]
-            own = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(own), batch.column("version").take(own), pa.array(first - offsets[row]),
-                 pa.array(found.view(np.int64)), pa.array(segments, pa.binary())],
-                ["id", "version", "place", "anchor", "segment"])
+            for a, b, one, two, i in zip(first.tolist(), (last + SPAN).tolist(), anchor.tolist(), digest.tolist(),
+                                         owner.tolist(), strict=True):
+                key = one, two, raw[a:b]
+                if held.get(key, i) >= i:
+                    held[key] = i
+            if len(held) > HELD_SEGMENTS:
+                yield flush()
+        yield flush()
 
-    return rows.mapInArrow(cut, "id bigint, version bigint, place bigint, anchor bigint, segment binary")
+    return (rows.select("id", "text").mapInArrow(cut, "anchor bigint, digest int, segment binary, least bigint")
+            .repartition("anchor").groupBy("anchor", "digest", "segment").agg(F.min("least").alias("least")))
 
 
 def _least_owners(segments: DataFrame) -> DataFrame:
-    """For every distinct segment, runs of string starts and the least document that has them."""
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays: list[tuple[SortedStrings, pa.Table]] = []
-        held, size = [], 0
+    """For every distinct run, ranges of its strings and the least document that has them.
 
-        def close() -> None:
-            table = pa.Table.from_batches(held)
-            arrays.append((SortedStrings(table["segment"].to_pylist(), table["least"].to_numpy()),
-                           table.select(["one", "two"])))
-            held.clear()
-
-        for batch in batches:
-            for part in pieces(iter([batch]), "segment") if batch.num_rows else ():
-                held.append(part)
-                size += part.column("segment").nbytes
-                if size > ARRAY_BYTES:
-                    close()
-                    size = 0
-        if held:
-            close()
-        for i, (strings, _) in enumerate(arrays):
-            for other, _ in arrays[:i]:
-                strings.merge(other)
-        for i in range(len(arrays) - 1, 0, -1):
+    A shard is filled with the runs of as many anchors as fit into one suffix array. Only
+    an anchor with more text takes several, which are then merged with each other.
+    """
+    def close(arrays: list[tuple[SortedStrings, pa.Table]]) -> Iterator[pa.RecordBatch]:
+        for i, (one, _) in enumerate(arrays):
             for other, _ in arrays[:i]:
-                other.merge(arrays[i][0])
-        for strings, names in arrays:
-            segment, first, last, owner = strings.ranges()
+                one.merge(other)
+        for one, names in arrays:
+            segment, first, last, owner = one.ranges()
             found = names.take(pa.array(segment)).append_column("first", pa.array(first)).append_column(
                 "last", pa.array(last)).append_column("owner", pa.array(owner))
             yield from found.to_batches(max_chunksize=100_000)
 
-    distinct = (segments.groupBy("anchor", "segment").agg(F.min("id").alias("least"))
-                .select("anchor", "segment", "least", *_digest()))
-    return distinct.repartition("anchor").drop("anchor").mapInArrow(
-        solve, "one bigint, two bigint, first bigint, last bigint, owner bigint")
-
-
-def _digest() -> list[F.Column]:
-    return [F.xxhash64("segment").alias("one"), F.xxhash64(F.lit(1), "segment").alias("two")]
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays: list[tuple[SortedStrings, pa.Table]] = []
+        waiting: pa.Table | None = None
+        for batch in (*batches, None):
+            if batch is not None:
+                part = pa.Table.from_batches([batch])
+                waiting = part if waiting is None else pa.concat_tables([waiting, part])
+            while waiting is not None and waiting.num_rows:
+                size = np.cumsum(pc.binary_length(waiting["segment"]).to_numpy())
+                if size[-1] <= ARRAY_BYTES and batch is not None:
+                    break
+                anchor = waiting["anchor"].to_numpy()
+                fits = max(1, int(np.searchsorted(size, ARRAY_BYTES, "right")))
+                ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, *([len(anchor)],) * (batch is None))
+                whole = ends[ends <= fits]
+                stop = int(whole[-1]) if len(whole) and not arrays else int(whole[0]) if len(whole) else fits
+                own = waiting.slice(0, stop)
+                arrays.append((SortedStrings(own["segment"].to_pylist(), own["least"].to_numpy()),
+                               own.select(["anchor", "digest"])))
+                waiting = waiting.slice(stop).combine_chunks()
+                if len(whole):
+                    yield from close(arrays)
+                    arrays = []
+
+    return segments.sortWithinPartitions("anchor").mapInArrow(
+        solve, "anchor bigint, digest int, first bigint, last bigint, owner bigint")
 
 
 def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Byte ranges of each document that an earlier one holds: id, version (a hash of the
-    text) and ``ranges``, an array of (start, stop), sorted by start."""
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                       F.xxhash64(text_column).alias("version")).where(
-        F.col("id").isNotNull() & (F.octet_length("text") >= SPAN))
-    segments = _segments(rows, _shared_anchors(rows))
-    owners = _least_owners(segments)
-    return (segments.select("id", "version", "place", *_digest()).join(owners, ["one", "two"])
+    """Byte ranges of each document that an earlier one holds: id, version (24 bits of a
+    hash of the text) and ``ranges``, an array of (start, stop), sorted by start."""
+    rows = _rows(docs, id_column, text_column).where(F.col("id").isNotNull() & (F.octet_length("text") >= SPAN))
+    shared = _shared_anchors(rows)
+    start = F.expr("place & 1099511627775")
+    return (_places(rows, shared).join(_least_owners(_segments(rows, shared)), ["anchor", "digest"])
             .where("owner < id")
-            .groupBy("id", "version")
-            .agg(F.array_sort(F.collect_list(F.struct((F.col("place") + F.col("first")).alias("start"),
-                                                      (F.col("place") + F.col("last") + SPAN).alias("stop"))))
+            .groupBy("id", F.expr("shiftrightunsigned(place, 40)").alias("version"))
+            .agg(F.array_sort(F.collect_list(F.struct((start + F.col("first")).alias("start"),
+                                                      (start + F.col("last") + SPAN).alias("stop"))))
                  .alias("ranges")))
 
 
+def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                       F.pmod(F.xxhash64(text_column), F.lit(1 << 24)).alias("version"))
+
+
 def _cut(text: bytes, ranges: list[dict[str, int]]) -> tuple[bytes, int]:
     """``text`` without the ranges, and how many separate pieces were cut out."""
     parts, done, cuts = [], 0, 0
@@ -287,9 +372,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows without an id stay whole and remove nothing. Other columns are ignored.
     """
     name = "kept_sha256" if digest_only else "kept"
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                       F.xxhash64(text_column).alias("version"))
-    ranges = stored(repeated_ranges(docs, id_column, text_column), "repeated-ranges")
+    rows = _rows(docs, id_column, text_column)
+    ranges = repeated_ranges(docs, id_column, text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
