@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -286,45 +287,59 @@ def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
             .repartition("anchor").groupBy("anchor", "digest", "segment").agg(F.min("least").alias("least")))
 
 
-def _least_owners(segments: DataFrame) -> DataFrame:
-    """For every distinct run, ranges of its strings and the least document that has them.
+def cut_shards(batches: Iterator[pa.RecordBatch], limit: int = ARRAY_BYTES) -> Iterator[list[pa.Table]]:
+    """Gather runs, sorted by anchor, into shards of at most ``limit`` bytes of text.
 
-    A shard is filled with the runs of as many anchors as fit into one suffix array. Only
-    an anchor with more text takes several, which are then merged with each other.
+    Each shard holds all runs of its anchors. Only an anchor with more text than that
+    makes a shard of several tables.
     """
-    def close(arrays: list[tuple[SortedStrings, pa.Table]]) -> Iterator[pa.RecordBatch]:
-        for i, (one, _) in enumerate(arrays):
-            for other, _ in arrays[:i]:
-                one.merge(other)
-        for one, names in arrays:
-            segment, first, last, owner = one.ranges()
-            found = names.take(pa.array(segment)).append_column("first", pa.array(first)).append_column(
-                "last", pa.array(last)).append_column("owner", pa.array(owner))
-            yield from found.to_batches(max_chunksize=100_000)
+    shard: list[pa.Table] = []
+    waiting: pa.Table | None = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            part = pa.Table.from_batches([batch])
+            waiting = part if waiting is None else pa.concat_tables([waiting, part])
+        while waiting is not None and waiting.num_rows:
+            size = np.cumsum(pc.binary_length(waiting["segment"]).to_numpy())
+            if batch is not None and size[-1] <= limit:
+                break
+            anchor = waiting["anchor"].to_numpy()
+            ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+            if batch is None:
+                ends = np.append(ends, len(anchor))
+            fits = max(1, int(np.searchsorted(size, limit, "right")))
+            ends = ends[ends <= fits]
+            # An anchor that has begun in an earlier table is finished on its own.
+            stop = int(ends[0 if shard else -1]) if len(ends) else fits
+            shard.append(waiting.slice(0, stop).combine_chunks())
+            waiting = waiting.slice(stop)
+            if len(ends):
+                yield shard
+                shard = []
+    if shard:
+        yield shard
+
+
+def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
+    """For every run of a shard, ranges of its strings and the least document that has them."""
+    arrays = [SortedStrings(own["segment"].to_pylist(), own["least"].to_numpy()) for own in shard]
+    for i, one in enumerate(arrays):
+        for other in arrays[:i]:
+            one.merge(other)
+    for own, strings in zip(shard, arrays, strict=True):
+        segment, first, last, owner = strings.ranges()
+        found = own.select(["anchor", "digest"]).take(pa.array(segment))
+        for name, column in (("first", first), ("last", last), ("owner", owner)):
+            found = found.append_column(name, pa.array(column))
+        yield found
+
 
+def _least_owners(segments: DataFrame) -> DataFrame:
+    """``solve_shard`` for all runs: anchor, digest, first and last start, and owner."""
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays: list[tuple[SortedStrings, pa.Table]] = []
-        waiting: pa.Table | None = None
-        for batch in (*batches, None):
-            if batch is not None:
-                part = pa.Table.from_batches([batch])
-                waiting = part if waiting is None else pa.concat_tables([waiting, part])
-            while waiting is not None and waiting.num_rows:
-                size = np.cumsum(pc.binary_length(waiting["segment"]).to_numpy())
-                if size[-1] <= ARRAY_BYTES and batch is not None:
-                    break
-                anchor = waiting["anchor"].to_numpy()
-                fits = max(1, int(np.searchsorted(size, ARRAY_BYTES, "right")))
-                ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, *([len(anchor)],) * (batch is None))
-                whole = ends[ends <= fits]
-                stop = int(whole[-1]) if len(whole) and not arrays else int(whole[0]) if len(whole) else fits
-                own = waiting.slice(0, stop)
-                arrays.append((SortedStrings(own["segment"].to_pylist(), own["least"].to_numpy()),
-                               own.select(["anchor", "digest"])))
-                waiting = waiting.slice(stop).combine_chunks()
-                if len(whole):
-                    yield from close(arrays)
-                    arrays = []
+        for shard in cut_shards(batches):
+            for found in solve_shard(shard):
+                yield from found.combine_chunks().to_batches()
 
     return segments.sortWithinPartitions("anchor").mapInArrow(
         solve, "anchor bigint, digest int, first bigint, last bigint, owner bigint")
