@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, pieces, span_hashes
+from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, mixed, pieces, span_hashes
 
 SPAN = 50
 GRAM = 20
 # The filter of shared anchors has a bit for each value of an anchor's highest bits.
-FILTER_BITS = 26
+FILTER_BITS = 27
 FILTER_PARTS = 6
 # Three places of one suffix array fit into a 64-bit number. Arrays that also fit into the
 # processor's cache are sorted twice as fast.
@@ -64,7 +64,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
     real = anchor[first] >= 0
     first, last = first[real], last[real]
-    return first, last, grams[anchor[first]]
+    # The least of many hashes is a small number; mixing spreads the anchors evenly again.
+    return first, last, mixed(grams[anchor[first]])
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
