@@ -95,6 +95,8 @@ def _least_scores(vectors: DataFrame, pivots: np.ndarray, radius: np.ndarray, k:
 
 def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     """The ``k`` best vectors of one group for each query, ties to the smaller id."""
+    if not queries.num_rows or not data.num_rows:
+        return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
     data = data.sort_by("id")
     ids, vectors = data["id"].to_numpy(), _matrix(data["vector"])
     asked, points = queries["id"].to_numpy(), _matrix(queries["vector"])

@@ -200,6 +200,8 @@ def likely_spans(model: ShapeModel, column: pa.Array) -> list[list[Span]]:
     begins = np.zeros(len(starts), bool)
     begins[first] = True
     hits = np.flatnonzero(states)
+    if not len(hits):
+        return out
     fresh = begins[hits] | (states[hits] != states[hits - 1]) | (hits == 0)
     heads = np.flatnonzero(fresh)
     for a, b in zip(hits[heads].tolist(), hits[np.append(heads[1:], len(hits)) - 1].tolist(), strict=True):
