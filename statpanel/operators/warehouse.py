@@ -30,7 +30,7 @@ def swap_keys(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], st
 
 
 def long_mart(datasets: Sequence[tuple[str, DataFrame]], schema: T.StructType,
-              dataset_col: str = "Dataset") -> DataFrame:
+              dataset_col: str = "dataset") -> DataFrame:
     """Stack tagged datasets into one long table with a fixed typed schema;
     columns a dataset lacks are null."""
     out = None

@@ -188,10 +188,11 @@ def cut_at_first_total(spark: SparkSession, root: str) -> DataFrame:
         "workbook", "sheet", "row", "label", "is_total")
 
 
-def period_blocks(cells: DataFrame) -> DataFrame:
-    """Count and rate columns of each period sheet: the first 17 distinct years."""
+def period_blocks(cells: DataFrame, periods: int | None = None) -> DataFrame:
+    """Count and rate columns of each period sheet: all its years, or the first ``periods``
+    of sheets with at least so many."""
     fy = financial_year_headers(cells)
-    return rs.block_columns(fy, "financial_year", limit=PERIOD_BLOCK, min_members=PERIOD_BLOCK)
+    return rs.block_columns(fy, "financial_year", limit=periods, min_members=periods or 2)
 
 
 def area_blocks(cells: DataFrame) -> DataFrame:
@@ -226,14 +227,14 @@ SELECT * FROM x WHERE offender_count IS NOT NULL OR rate IS NOT NULL
 """
 
 
-def unpivot_period_cells(cells: DataFrame) -> DataFrame:
+def unpivot_period_cells(cells: DataFrame, periods: int | None = None) -> DataFrame:
     rows = rs.label_cells(cells, HEADER_ROW).select("workbook", "sheet", "row", F.col("value").alias("label"))
-    return rs.pair_values(rows, period_blocks(cells), cells, "financial_year", keep_empty=False)
+    return rs.pair_values(rows, period_blocks(cells, periods), cells, "financial_year", keep_empty=False)
 
 
 def unpivot_period_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Each row of a period crosstab as one record per financial year, with count and rate."""
-    return unpivot_period_cells(_cells(spark, root)).select(
+    return unpivot_period_cells(_cells(spark, root), PERIOD_BLOCK).select(
         "workbook", "sheet", "row", "label", "financial_year", "offender_count", "rate")
 
 
@@ -284,9 +285,15 @@ def tidy_cells(cells: DataFrame, nation: str = NATION) -> DataFrame:
         "workbook", "sheet", "row", strip_footnotes("label").alias("principal_offence"),
         "financial_year", F.lit(nation).alias("jurisdiction"), "offender_count", "rate")
     periods = periods.withColumn("offence_level", code_level("principal_offence"))
-    latest_fy = (financial_year_headers(cells).filter(F.col("year_end").isNotNull())
-                 .groupBy("workbook").agg(F.max_by("financial_year", "year_end").alias("financial_year")))
-    by_area = unpivot_area_cells(cells).join(latest_fy, "workbook", "inner").select(
+    # The year of a jurisdiction sheet: the latest header of its workbook, else the latest
+    # year that a title names.
+    in_title = cells.filter(F.col("row") < HEADER_ROW).select(
+        "workbook", F.lit(False).alias("_header"), fiscal_year_label("value").alias("financial_year"),
+        fiscal_year_end("value").alias("year_end"))
+    named = financial_year_headers(cells).select("workbook", F.lit(True).alias("_header"), "financial_year", "year_end")
+    latest_fy = (named.unionByName(in_title).filter(F.col("year_end").isNotNull()).groupBy("workbook")
+                 .agg(F.max_by("financial_year", F.struct("_header", "year_end")).alias("financial_year")))
+    by_area = unpivot_area_cells(cells).join(latest_fy, "workbook", "left").select(
         "workbook", "sheet", "row", "principal_offence", "financial_year", "jurisdiction", "offender_count", "rate",
         "offence_level")
     rows = periods.unionByName(by_area).filter(F.col("offence_level").isNotNull())

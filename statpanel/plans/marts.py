@@ -1,23 +1,21 @@
 """The long dashboard mart and the headline indicators.
 
 The mart stacks twenty-four small result sets into one typed table told
-apart by ``Dataset``; products stay in their own rows and are never added.
+apart by ``dataset``; products stay in their own rows and are never added.
 Headline indicators are one row assembled from one-row aggregates through
 scalar subqueries, which the optimizer merges when they share a plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statpanel.functions.numbers import pct, round_half_up
-from statpanel.functions.text import trim_ws
-from statpanel.operators.filters import latest_value, latest_within
-from statpanel.operators.ranking import top_k
+from statpanel.functions.text import fiscal_year_end, trim_ws
+from statpanel.operators.filters import latest_value
 from statpanel.operators.warehouse import long_mart
-from statpanel.operators.window import period_change
 from statpanel.plans import areas, breakdowns, national, offences, offenders, quality, statewide
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import (
@@ -26,172 +24,150 @@ from statpanel.plans.base import (
     PRODUCTS,
     RATE,
     RECORDED_OFFENCES,
-    national_clean,
     offender_detail,
-    statewide_detail,
     suburb_rows,
     table,
     with_area_class,
     with_youth_band,
 )
 
-_S, _I, _D = T.StringType(), T.IntegerType(), T.DoubleType()
-# The mart's 28 columns, in order, with their types.
-MART_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("Dataset", _S), ("Year", _I), ("Statistical Product", _S), ("Country", _S), ("State", _S),
-    ("Local Government Area", _S), ("Police Region", _S), ("Metro Regional", _S), ("Offence Division", _S),
-    ("Offence Subdivision", _S), ("Offence Subgroup", _S), ("Sex", _S), ("Age Group", _S), ("Charge Status", _S),
-    ("Investigation Status", _S), ("Family Incident Flag", _S), ("Age Band", _S), ("Table Name", _S),
-    ("Jurisdiction", _S), ("Financial Year", _S), ("Latitude", _D), ("Longitude", _D), ("Count", _D),
-    ("Rate per 100000", _D), ("Share %", _D), ("YoY %", _D), ("YoY Count", _D), ("Quality Score", _D),
-]])
-
 MEMBER = "Eastvale"
 PARENT = "Commonwealth"
-BREAKDOWN_DATASETS = {
-    "investigation_status": ("Investigation status", "Investigation Status"),
-    "family_incident_flag": ("Family incident offences", "Family Incident Flag"),
-    "charge_status": ("Charge status", "Charge Status"),
-}
-AREA_DATASETS = {
-    RECORDED_OFFENCES: ("Area recorded offences", "offences"),
-    CRIMINAL_INCIDENTS: ("Area criminal incidents", "incidents"),
-    ALLEGED_OFFENDER_INCIDENTS: ("Area alleged offender incidents", "offenders"),
-}
 
+# One row is a published figure: what is counted, when, where and for whom, the figure and
+# how it compares with an earlier period.
+_TEXT, _WHOLE, _NUMBER = T.StringType(), T.IntegerType(), T.DoubleType()
+MART_SCHEMA = T.StructType([T.StructField(name, kind) for kind, name in [
+    (_TEXT, "dataset"), (_TEXT, "product"),
+    (_TEXT, "period_kind"), (_WHOLE, "period_end"), (_WHOLE, "compared_with"),
+    (_TEXT, "place_kind"), (_TEXT, "place"), (_TEXT, "place_region"), (_TEXT, "place_class"),
+    (_TEXT, "place_state"), (_NUMBER, "place_latitude"), (_NUMBER, "place_longitude"),
+    (_TEXT, "offence_kind"), (_TEXT, "offence"), (_TEXT, "offence_within"),
+    (_TEXT, "classified_by"), (_TEXT, "class_member"), (_TEXT, "person_sex"), (_TEXT, "person_age"),
+    (_NUMBER, "figure"), (_NUMBER, "figure_rate"), (_NUMBER, "figure_share"),
+    (_NUMBER, "figure_before"), (_NUMBER, "change"), (_NUMBER, "change_percent"),
+    (_TEXT, "source_table"), (T.LongType(), "missing_figures"), (_NUMBER, "quality"),
+]])
+AREA_PRODUCTS = {"offences": RECORDED_OFFENCES, "incidents": CRIMINAL_INCIDENTS,
+                 "offenders": ALLEGED_OFFENDER_INCIDENTS}
+CLASSIFICATIONS = ["investigation_status", "family_incident_flag", "location_type", "charge_status", "outcome"]
 
-def mart_datasets(spark: SparkSession, root: str, member: str = MEMBER, parent: str = PARENT,
-                  top_subgroups: int = 15) -> list[tuple[str, DataFrame]]:
-    """The twenty-four dashboard datasets, each with mart column names."""
-    c = F.col
-    out: list[tuple[str, DataFrame]] = []
-    trends = statewide.product_trends(spark, root)
-    out.append(("Statewide products", trends.select(
-        c("year").alias("Year"), c("product").alias("Statistical Product"), c("measure_count").alias("Count"),
-        c("measure_count_yoy").alias("YoY Count"), c("measure_count_yoy_pct").alias("YoY %"))))
-    so = suburb_rows(spark, root).filter(c("year").isNotNull())
-    divisions = so.groupBy("year", "offence_division").agg(F.sum("offence_count").alias("n"))
-    out.append(("Recorded offence divisions", divisions.select(
-        c("year").alias("Year"), F.lit(RECORDED_OFFENCES).alias("Statistical Product"),
-        c("offence_division").alias("Offence Division"), c("n").alias("Count"))))
-    # The change here runs from the first year of the series to the last, not year on year.
-    change = offences.subdivision_change(spark, root)
-    out.append(("Offence subdivision change", change.select(
-        F.lit(RECORDED_OFFENCES).alias("Statistical Product"), c("offence_division").alias("Offence Division"),
-        c("offence_subdivision").alias("Offence Subdivision"), c("end_count").alias("Count"),
-        c("change_count").alias("YoY Count"), c("change_pct").alias("YoY %"))))
+
+def _figures(df: DataFrame, **columns: str | Column) -> DataFrame:
+    """Mart columns from a result: a string names one of its columns."""
+    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
+
+
+def _state_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    march, offences_only = F.lit("year to March"), F.lit(RECORDED_OFFENCES)
+    growth = offences.subdivision_change(spark, root)
+    movers = offences.fastest_moving_subgroups(spark, root)
+    years = suburb_rows(spark, root).agg(F.min("year").alias("low"), F.max("year").alias("high"))
+    low, high = years.select("low").scalar(), years.select("high").scalar()
+    divisions = offences.division_breakdown(spark, root).groupBy("year", "offence_division").agg(
+        F.sum("offence_count").alias("n"))
+    out = {
+        "product_trends": _figures(
+            statewide.product_trends(spark, root), product="product", period_kind=march, period_end="year",
+            figure="measure_count", change="measure_count_yoy", change_percent="measure_count_yoy_pct"),
+        "offences_by_division": _figures(
+            divisions, product=offences_only, period_kind=march, period_end="year",
+            offence_kind=F.lit("division"), offence="offence_division", figure="n"),
+        "long_run_offence_growth": _figures(
+            growth, product=offences_only, period_kind=march, period_end=high, compared_with=low,
+            offence_kind=F.lit("subdivision"), offence="offence_subdivision", offence_within="offence_division",
+            figure="end_count", figure_before="start_count", change="change_count", change_percent="change_pct"),
+        "fastest_rising_offences": _figures(
+            movers, product=offences_only, period_kind=march, period_end=high, compared_with=high - 1,
+            offence_kind=F.lit("subgroup"), offence="offence_subgroup", figure="latest_count",
+            figure_before="previous_count", change=F.expr("latest_count - previous_count"),
+            change_percent="change_pct"),
+    }
+    shares = breakdowns.breakdown_shares(spark, root)
+    for kind in CLASSIFICATIONS:
+        out[f"share_by_{kind}"] = _figures(
+            shares.where(F.col("breakdown") == kind), product="product", period_kind=march, period_end="year",
+            classified_by="breakdown", class_member="member", figure="measure_count", figure_share="share_pct")
+    people = {"product": F.lit(ALLEGED_OFFENDER_INCIDENTS), "period_kind": march, "period_end": "year",
+              "figure": "alleged_offender_incidents"}
+    return out | {
+        "offenders_by_sex_and_age": _figures(offenders.offender_detail_rows(spark, root), person_sex="sex",
+                                             person_age="age_group", **people),
+        "young_and_adult_offenders": _figures(offenders.youth_adult_totals(spark, root), person_age="age_band",
+                                              **people),
+        "offenders_aged_10_to_17": _figures(offenders.single_year_of_age(spark, root), person_sex="sex",
+                                            person_age=F.col("age").cast("string"), **people),
+    }
+
+
+def _area_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    march, area = F.lit("year to March"), F.lit("area")
     lookup = table(spark, root, "area_lookup")
-    coords = lookup.select(trim_ws("local_government_area").alias("local_government_area"), "state", "country",
-                           "latitude", "longitude")
-    coords = coords.dropDuplicates(["local_government_area"])
+    places = lookup.select(trim_ws("local_government_area").alias("local_government_area"), "state", "latitude",
+                           "longitude").dropDuplicates(["local_government_area"])
     profile = with_area_class(areas.area_product_profile(spark, root), lookup).join(
-        coords, "local_government_area", "left")
-    for product, (name, prefix) in AREA_DATASETS.items():
-        rows = profile.filter(c(f"{prefix}_count").isNotNull())
-        out.append((name, rows.select(
-            c("year").alias("Year"), F.lit(product).alias("Statistical Product"), c("country").alias("Country"),
-            c("state").alias("State"), c("local_government_area").alias("Local Government Area"),
-            c("police_region").alias("Police Region"), c("metro_regional").alias("Metro Regional"),
-            c("latitude").alias("Latitude"), c("longitude").alias("Longitude"),
-            c(f"{prefix}_count").alias("Count"), c(f"{prefix}_rate").alias("Rate per 100000"))))
-    mr = areas.metro_regional_summary(spark, root)
-    out.append(("Metro regional recorded offences", mr.select(
-        c("year").alias("Year"), F.lit(RECORDED_OFFENCES).alias("Statistical Product"),
-        c("metro_regional").alias("Metro Regional"), c("total_count").alias("Count"),
-        c("mean_rate").alias("Rate per 100000"))))
-    at = table(spark, root, "area_totals")
-    cur = areas.current_area_totals(at).filter(c("product") == RECORDED_OFFENCES)
-    yoy = areas.year_change(at).filter((c("product") == RECORDED_OFFENCES) & (c("year") == latest_value(cur, "year")))
-    yoy = yoy.filter(c("measure_count").isNotNull())
-    out.append(("Area yearly change recorded offences", yoy.select(
-        c("year").alias("Year"), F.lit(RECORDED_OFFENCES).alias("Statistical Product"),
-        c("local_government_area").alias("Local Government Area"), c("police_region").alias("Police Region"),
-        c("measure_count").alias("Count"), c(RATE).alias("Rate per 100000"),
-        c("count_change").alias("YoY Count"), c("count_change_pct").alias("YoY %"))))
-    latest_so = so.filter(c("year") == latest_value(so, "year"))
-    subgroups = latest_so.groupBy("year", "offence_subgroup").agg(F.sum("offence_count").alias("n"))
-    subgroups = top_k(subgroups, [c("n").desc_nulls_last(), c("offence_subgroup").asc()], top_subgroups)
-    out.append(("Recorded offence subgroups", subgroups.select(
-        c("year").alias("Year"), F.lit(RECORDED_OFFENCES).alias("Statistical Product"),
-        c("offence_subgroup").alias("Offence Subgroup"), c("n").alias("Count"))))
-    shares = breakdowns.breakdown_shares(spark, root)
-    for key, (name, col) in BREAKDOWN_DATASETS.items():
-        rows = shares.filter(c("breakdown") == key)
-        out.append((name, rows.select(
-            c("year").alias("Year"), c("product").alias("Statistical Product"), c("member").alias(col),
-            c("measure_count").alias("Count"), c("share_pct").alias("Share %"))))
-    detail = offender_detail(table(spark, root, "offender_profiles"))
-    age_sex = detail.groupBy("year", "sex", "age_group").agg(F.sum("alleged_offender_incidents").alias("n"))
-    out.append(("Alleged offender age-sex", age_sex.select(
-        c("year").alias("Year"), F.lit(ALLEGED_OFFENDER_INCIDENTS).alias("Statistical Product"),
-        c("sex").alias("Sex"), c("age_group").alias("Age Group"), c("n").alias("Count"))))
-    bands = offenders.youth_adult_totals(spark, root)
-    out.append(("Youth vs adult", bands.select(
-        c("year").alias("Year"), F.lit(ALLEGED_OFFENDER_INCIDENTS).alias("Statistical Product"),
-        c("age_band").alias("Age Band"), c("alleged_offender_incidents").alias("Count"))))
-    single = offenders.single_year_of_age(spark, root)
-    out.append(("Youth single year of age", single.select(
-        c("year").alias("Year"), F.lit(ALLEGED_OFFENDER_INCIDENTS).alias("Statistical Product"),
-        c("sex").alias("Sex"), c("age").cast("string").alias("Age Group"),
-        c("alleged_offender_incidents").alias("Count"))))
-    principal = (statewide_detail(table(spark, root, "statewide_series"))
-                 .filter(c("product") == ALLEGED_OFFENDER_INCIDENTS)
-                 .groupBy("year", trim_ws("offence_division").alias("offence_division"))
-                 .agg(F.sum("measure_count").alias("n")))
-    out.append(("Principal alleged offender offence", principal.select(
-        c("year").alias("Year"), F.lit(ALLEGED_OFFENDER_INCIDENTS).alias("Statistical Product"),
-        c("offence_division").alias("Offence Division"), c("n").alias("Count"))))
-    report = quality.quality_report(spark, root)
-    out.append(("Data quality", report.select(
-        c("table_name").alias("Table Name"), c("row_count").alias("Count"),
-        c("score_overall").alias("Quality Score"))))
-    nat = national_clean(table(spark, root, "national_offenders"))
-    totals = national.summary_views(spark, root)
-    latest_totals = latest_within(totals, ["jurisdiction"], "year_end")
-    out.append(("National jurisdiction totals", latest_totals.select(
-        c("year_end").alias("Year"), c("jurisdiction").alias("Jurisdiction"), c("offenders").alias("Count"))))
-    trend = national.national_trend(spark, root, member, parent)
-    out.append(("National jurisdiction and nation trend", trend.select(
-        c("year_end").alias("Year"), c("jurisdiction").alias("Jurisdiction"), c("offenders").alias("Count"),
-        c("offenders_yoy").alias("YoY Count"), c("offenders_yoy_pct").alias("YoY %"))))
-    by_sex = nat.filter((c("jurisdiction") == member) & (c("offence_level") == "total")
-                        & (c("age_group") == "All ages 10+") & c("sex").isin("Males", "Females"))
-    by_sex = latest_within(by_sex, ["sex"], "year_end").groupBy("sex", "year_end", "financial_year").agg(
-        F.max("offender_count").alias("n"), F.max("rate_per_100000_age_10_plus").alias("r"))
-    out.append(("National sex", by_sex.select(
-        c("year_end").alias("Year"), F.lit(member).alias("Jurisdiction"), c("financial_year").alias("Financial Year"),
-        c("sex").alias("Sex"), c("n").alias("Count"), c("r").alias("Rate per 100000"))))
-    youth = nat.filter((c("offence_level") == "total") & (c("sex") == "Persons") & (c("age_group") == "10-17 years"))
-    youth = youth.groupBy("jurisdiction", "year_end", "financial_year").agg(
-        F.max("offender_count").alias("n"), F.max("rate_per_100000_age_10_plus").alias("r"))
-    latest_youth = latest_within(youth, ["jurisdiction"], "year_end")
-    out.append(("National youth by jurisdiction", latest_youth.select(
-        c("year_end").alias("Year"), c("jurisdiction").alias("Jurisdiction"),
-        c("financial_year").alias("Financial Year"), F.lit("10-17 years").alias("Age Group"),
-        c("n").alias("Count"), c("r").alias("Rate per 100000"))))
-    youth_trend = period_change(youth.filter(c("jurisdiction") == member), "n", "year_end", ["jurisdiction"])
-    out.append(("National youth trend", youth_trend.select(
-        c("year_end").alias("Year"), c("jurisdiction").alias("Jurisdiction"),
-        c("financial_year").alias("Financial Year"), F.lit("10-17 years").alias("Age Group"),
-        c("n").alias("Count"), c("r").alias("Rate per 100000"), c("n_yoy").alias("YoY Count"),
-        c("n_yoy_pct").alias("YoY %"))))
-    ranked = national.national_divisions_ranked(spark, root, parent)
-    out.append(("National principal offence", ranked.select(
-        F.lit(parent).alias("Jurisdiction"), c("financial_year").alias("Financial Year"),
-        c("principal_offence").alias("Offence Division"), c("offender_count").alias("Count"))))
-    note = statewide.side_by_side_products(spark, root, member)
-    state_row = note.select(c("state_year").alias("Year"), F.lit(ALLEGED_OFFENDER_INCIDENTS).alias("Statistical Product"),
-                            c("state_count").alias("Count"), c("reason").alias("Table Name"))
-    nation_row = note.select(c("national_year_end").alias("Year"),
-                             F.lit("Unique offenders").alias("Statistical Product"),
-                             F.lit(member).alias("Jurisdiction"), c("national_financial_year").alias("Financial Year"),
-                             c("national_count").alias("Count"), c("reason").alias("Table Name"))
-    out.append(("National vs state note", state_row.unionByName(nation_row, allowMissingColumns=True)))
-    return out
+        places, "local_government_area", "left")
+    out = {
+        f"area_{name}": _figures(
+            profile.where(F.col(f"{name}_count").isNotNull()), product=F.lit(product), period_kind=march,
+            period_end="year", place_kind=area, place="local_government_area", place_region="police_region",
+            place_class="metro_regional", place_state="state", place_latitude="latitude",
+            place_longitude="longitude", figure=f"{name}_count", figure_rate=f"{name}_rate")
+        for name, product in AREA_PRODUCTS.items()}
+    changes = areas.area_year_change(spark, root)
+    latest = table(spark, root, "area_totals").agg(F.max("year")).scalar()
+    return out | {
+        "area_yearly_change": _figures(
+            changes.where((F.col("year") == latest) & F.col("measure_count").isNotNull()), product="product",
+            period_kind=march, period_end="year", place_kind=area, place="local_government_area",
+            place_region="police_region", figure="measure_count", figure_rate=RATE, figure_before="previous_count",
+            change="count_change", change_percent="count_change_pct"),
+        "area_leading_division": _figures(
+            offences.dominant_division(spark, root).where("offence_count IS NOT NULL"),
+            product=F.lit(RECORDED_OFFENCES), period_kind=march, place_kind=area, place="local_government_area",
+            offence_kind=F.lit("division"), offence="offence_division", figure="offence_count",
+            figure_share="share_pct"),
+        "city_and_country": _figures(
+            areas.metro_regional_summary(spark, root), product=F.lit(RECORDED_OFFENCES), period_kind=march,
+            period_end="year", place_kind=F.lit("area class"), place_class="metro_regional", figure="total_count",
+            figure_rate="mean_rate"),
+    }
+
+
+def _national_datasets(spark: SparkSession, root: str, member: str, parent: str) -> dict[str, DataFrame]:
+    same = {"product": F.lit("Unique alleged offenders"), "period_kind": F.lit("financial year"),
+            "place_kind": F.lit("jurisdiction")}
+    return {
+        "national_totals": _figures(national.national_totals_latest(spark, root), period_end="year_end",
+                                    place="jurisdiction", figure="offenders", **same),
+        "national_trends": _figures(
+            national.national_trend(spark, root, member, parent), period_end="year_end", place="jurisdiction",
+            figure="offenders", change="offenders_yoy", change_percent="offenders_yoy_pct", **same),
+        "national_by_sex": _figures(national.national_sex_latest(spark, root), period_end="year_end",
+                                    place=F.lit(member), person_sex="sex", figure="offenders", figure_rate="rate",
+                                    **same),
+        "national_youth": _figures(national.national_youth_by_jurisdiction(spark, root), period_end="year_end",
+                                   place="jurisdiction", person_age=F.lit("10-17 years"), figure="offenders",
+                                   figure_rate="rate", **same),
+        "national_by_division": _figures(
+            national.national_divisions_ranked(spark, root, parent), period_end=fiscal_year_end("financial_year"),
+            place=F.lit(parent), offence_kind="offence_level", offence="principal_offence",
+            figure="offender_count", **same),
+    }
+
+
+def mart_datasets(spark: SparkSession, root: str, member: str = MEMBER,
+                  parent: str = PARENT) -> list[tuple[str, DataFrame]]:
+    """The twenty-four dashboard datasets, each with mart column names."""
+    tables = {"table_quality": _figures(
+        quality.quality_report(spark, root), source_table="table_name", figure="row_count",
+        missing_figures="missing_count", quality="score_overall")}
+    return [*(_state_datasets(spark, root) | _area_datasets(spark, root)
+              | _national_datasets(spark, root, member, parent) | tables).items()]
 
 
 def build_long_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Twenty-four dashboard datasets in one long 28-column table told apart by ``Dataset``."""
+    """Twenty-four dashboard datasets in one long 28-column table told apart by ``dataset``."""
     return long_mart(mart_datasets(spark, root), MART_SCHEMA)
 
 

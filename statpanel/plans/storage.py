@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.numbers import whole_number
 from statpanel.functions.text import any_total, youth_flag
-from statpanel.plans import areas, marts, offences, offenders, national, quality, statewide, warehouse
+from statpanel.plans import areas, crosstabs, marts, offences, offenders, national, quality, statewide, warehouse
 from statpanel.plans.base import AREA_KEY, current_area_totals, table
 from statpanel.session import ensure_checkpoint_dir, run_dir
 from statpanel.sources.sinks import (
@@ -114,6 +114,19 @@ def refresh_source(spark: SparkSession, source_root: str, target_root: str, publ
     return write_tables(spark, frames, target_root, TABLE_PARTITIONS)
 
 
+def refresh_national_tables(spark: SparkSession, cells: DataFrame, target_root: str) -> DataFrame:
+    """Replace the stored national table by the records of newly landed workbook cells.
+
+    The other publisher's tables and the audit log are not written. Returns every stored
+    table with whether it was refreshed and the rows that it now holds; a second run from
+    the same cells gives the same store.
+    """
+    write_tables(spark, {"national_offenders": crosstabs.tidy_cells(cells)}, target_root)
+    stored = [name for name in [*STATISTICAL_TABLES, "request_log"] if path_exists(spark, f"{target_root}/{name}")]
+    counts = parquet_manifest(spark, {name: f"{target_root}/{name}" for name in stored})
+    return counts.select("table_name", (F.col("table_name") == "national_offenders").alias("refreshed"), "row_count")
+
+
 AREA_PARTITIONS = ("product", "year")
 STORED_AREA_COLUMNS = [*AREA_KEY, "measure_count", "rate_per_100_000_population", "published_on"]
 
@@ -128,7 +141,8 @@ def upsert_area_release(spark: SparkSession, release: DataFrame, path: str) -> D
     """
     incoming = release.select(*[c for c in release.columns if c in STORED_AREA_COLUMNS])
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+        # The declared schema also reads a table that holds no rows yet.
+        stored = spark.read.schema(current_area_totals(incoming).select(*STORED_AREA_COLUMNS).schema).parquet(path)
         touched = areas.current_area_totals(incoming).select("product", "year").distinct()
         stored = stored.join(touched, ["product", "year"], "left_semi").select(*incoming.columns)
         merged = current_area_totals(stored.unionByName(incoming))
@@ -137,7 +151,7 @@ def upsert_area_release(spark: SparkSession, release: DataFrame, path: str) -> D
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     write_parquet(merged.select(*STORED_AREA_COLUMNS), path, AREA_PARTITIONS, dynamic=True)
-    return spark.read.parquet(path).select(*STORED_AREA_COLUMNS)
+    return spark.read.schema(merged.select(*STORED_AREA_COLUMNS).schema).parquet(path).select(*STORED_AREA_COLUMNS)
 
 
 def refresh_area_store(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +249,7 @@ def export_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_json_records(spark: SparkSession, root: str) -> DataFrame:
     """The long mart's datasets written as JSON records with explicit nulls."""
-    return export_json(spark, marts.build_long_mart(spark, root), run_dir(spark, "mart_json"), "Dataset")
+    return export_json(spark, marts.build_long_mart(spark, root), run_dir(spark, "mart_json"), "dataset")
 
 
 # Titled Spark SQL statements over the statistical tables, run in order.
@@ -264,7 +278,6 @@ NAMED_STATEMENTS = (
      "FROM national_offenders WHERE TRIM(offence_level) = 'total' AND TRIM(sex) = 'Persons' "
      "AND TRIM(age_group) = 'All ages 10+' GROUP BY year_end, TRIM(jurisdiction)"),
 )
-STATEMENT_TABLES = STATISTICAL_TABLES[:6]
 
 
 def run_statements(spark: SparkSession, frames: dict[str, DataFrame], statements: Sequence[tuple[str, str]],
@@ -286,6 +299,6 @@ def run_statements(spark: SparkSession, frames: dict[str, DataFrame], statements
 
 def run_named_statements(spark: SparkSession, root: str) -> DataFrame:
     """The titled statements run over the statistical tables, each exported under a numbered name."""
-    frames = {n: table(spark, root, n) for n in STATEMENT_TABLES}
+    frames = {n: table(spark, root, n) for n in STATISTICAL_TABLES}
     return run_statements(spark, frames, NAMED_STATEMENTS, run_dir(spark, "statements"))
 

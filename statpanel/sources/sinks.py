@@ -91,17 +91,17 @@ def export_csv(spark: SparkSession, frames: Mapping[str, DataFrame], root: str)
 
 
 def export_json(spark: SparkSession, df: DataFrame, root: str, partition_by: str,
-                one_file_per_value: bool = True) -> DataFrame:
+                one_file_per_value: bool = False) -> DataFrame:
     """JSON records with missing values written as explicit nulls, one folder per
     ``partition_by`` value; returns (value, records) read back from the files.
 
     ``one_file_per_value`` gathers each value's records into one task first,
-    which suits small results such as a mart; leave it off for large ones.
+    which suits small results only.
     """
     out = df.repartition(partition_by) if one_file_per_value else df
     (out.write.mode("overwrite").option("ignoreNullFields", False)
         .partitionBy(partition_by).json(root))
-    back = spark.read.json(root)
+    back = spark.read.schema(df.schema).json(root)
     return back.groupBy(partition_by).agg(F.count(F.lit(1)).alias("records"))
 
 

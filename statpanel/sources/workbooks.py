@@ -93,7 +93,7 @@ def decode_workbook(name: str, data: bytes, sheets: Sequence[str] | None = None,
 
 
 def read_workbook_cells(spark: SparkSession, path: str, sheets: Sequence[str] | None = None,
-                        max_col: int | None = 40, pattern: str = "*.xlsx") -> DataFrame:
+                        max_col: int | None = None, pattern: str = "*.xlsx") -> DataFrame:
     """The cells of every workbook under ``path`` as one cell table.
 
     Files are listed by Spark and spread over tasks; each task decodes its
@@ -105,11 +105,10 @@ def read_workbook_cells(spark: SparkSession, path: str, sheets: Sequence[str] |
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for p, content in zip(batch["path"], batch["content"]):
-                rows.extend(decode_workbook(p.rsplit("/", 1)[-1], bytes(content), chosen, max_col))
-            yield pd.DataFrame(rows, columns=["workbook", "sheet", "row", "col", "value"]).astype(
-                {"row": "int32", "col": "int32"})
+                rows = decode_workbook(p.rsplit("/", 1)[-1], bytes(content), chosen, max_col)
+                yield pd.DataFrame(rows, columns=["workbook", "sheet", "row", "col", "value"]).astype(
+                    {"row": "int32", "col": "int32"})
 
     return files.mapInPandas(decode, CELL_SCHEMA)
 

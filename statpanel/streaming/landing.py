@@ -1,11 +1,12 @@
 """Exactly-once intake of landed workbook cells into a raw cell store.
 
 Landed files are read as a file stream. Progress lives in the checkpoint, so
-a restarted job resumes where it stopped. Each micro-batch keeps one landing
-per workbook (the earliest file), drops workbooks the store already holds,
-and appends the rest partitioned by workbook. Because the store itself is
-consulted, a batch replayed after a failure adds nothing twice, and cells of
-a stored workbook are never rewritten.
+a restarted job resumes where it stopped. A landing is a folder: all files in
+it that hold cells of a workbook belong together, even if they arrive in
+several micro-batches. The first landing of a workbook counts; later landings
+of the same workbook are left out. The store remembers which landing each
+workbook came from and which cells it holds, so a batch replayed after a
+failure adds nothing twice, and stored cells are never rewritten.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ from pyspark.sql import functions as F
 from statpanel.sources.sinks import path_exists
 
 RAW_CELL_SCHEMA = "workbook string, sheet string, row int, col int, value string"
+STORE_SCHEMA = f"{RAW_CELL_SCHEMA}, landing string"
 CELL_KEY = ["workbook", "sheet", "row", "col"]
 
 
 def _store_batch(spark: SparkSession, store: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch
-        first = Window.partitionBy("workbook").orderBy("_mtime", "_file")
-        chosen = (landed.select("workbook", "_file", "_mtime").distinct()
-                        .withColumn("_k", F.row_number().over(first)).filter(F.col("_k") == 1)
-                        .select("workbook", "_file"))
-        cells = landed.join(chosen, ["workbook", "_file"], "left_semi").select(*CELL_KEY, "value")
+        landed = batch.withColumn("landing", F.regexp_replace("_file", "/[^/]*$", ""))
+        order = [F.asc("_new"), F.asc("_mtime"), F.asc("landing")]
+        offers = landed.groupBy("workbook", "landing").agg(F.min("_mtime").alias("_mtime"))
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store) if path_exists(spark, store) else None
+        if stored is None:
+            offers = offers.withColumn("_new", F.lit(True))
+        else:
+            held = stored.select("workbook", F.col("landing").alias("_held")).distinct()
+            offers = (offers.join(held, "workbook", "left").withColumn("_new", F.col("_held").isNull())
+                            .filter(F.col("_new") | (F.col("_held") == F.col("landing"))))
+        first = F.row_number().over(Window.partitionBy("workbook").orderBy(*order))
+        chosen = offers.withColumn("_k", first).filter(F.col("_k") == 1).select("workbook", "landing")
+        cells = landed.join(chosen, ["workbook", "landing"], "left_semi").select(*CELL_KEY, "value", "landing")
         cells = cells.dropDuplicates(CELL_KEY)
-        if path_exists(spark, store):
-            stored = spark.read.schema(RAW_CELL_SCHEMA).parquet(store).select("workbook").distinct()
-            cells = cells.join(stored, "workbook", "left_anti")
+        if stored is not None:
+            cells = cells.join(stored.select(*CELL_KEY), CELL_KEY, "left_anti")
         # One task per workbook writes its cells, so each workbook lands as one file.
         cells.repartition("workbook").write.mode("append").partitionBy("workbook").parquet(store)
     return handle
@@ -40,7 +48,8 @@ def ingest_landed_cells(spark: SparkSession, landing: str, store: str, checkpoin
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Take in every workbook landed under ``landing`` that the store lacks, then
     stop; returns the raw cell store."""
-    reader = spark.readStream.schema(RAW_CELL_SCHEMA).format("parquet")
+    reader = (spark.readStream.schema(RAW_CELL_SCHEMA).format("parquet")
+                   .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing).select(*CELL_KEY, "value", F.col("_metadata.file_path").alias("_file"),

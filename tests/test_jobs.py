@@ -135,3 +135,63 @@ def test_warehouse_tables_read_back_their_rows(spark, data_dir):
     for r in manifest:
         if r.status == "replaced":
             assert spark.table(f"warehouse_test.{r.table_name}").count() == r.row_count
+
+
+def test_workbook_in_several_files_and_batches_arrives_whole(spark):
+    from statpanel.streaming.landing import ingest_landed_cells
+
+    base = tempfile.mkdtemp(prefix="statpanel-test-")
+    cells = spark.range(600).selectExpr("'a.xlsx' AS workbook", "'Table 1' AS sheet", "int(id div 6) AS row",
+                                        "int(id % 6) AS col", "string(id) AS value")
+    cells.repartition(6).write.parquet(f"{base}/landing/first")
+    args = f"{base}/landing", f"{base}/store", f"{base}/checkpoint"
+    stored = ingest_landed_cells(spark, *args, max_files_per_trigger=2)
+    assert stored.count() == 600 and stored.exceptAll(cells).count() == 0
+    # The same workbook landed again, with other values and one more row, changes nothing.
+    again = cells.selectExpr("workbook", "sheet", "row + 1 AS row", "col", "value || ' again' AS value")
+    again.write.parquet(f"{base}/landing/second")
+    stored = ingest_landed_cells(spark, *args)
+    assert stored.count() == 600 and stored.exceptAll(cells).count() == 0
+
+
+@pytest.mark.parametrize("releases", [1, 2, 3])
+def test_upsert_of_any_number_of_releases(spark, releases):
+    from statpanel.plans.storage import refresh_area_store
+
+    rows = [("Recorded offences", f"202{i}-06-19", 2020, "North", "Elm", 10 + i, 1.0) for i in range(releases)]
+    root = tempfile.mkdtemp(prefix="statpanel-test-")
+    (spark.createDataFrame(rows, "product string, published_on string, year int, police_region string, "
+                                 "local_government_area string, measure_count bigint, "
+                                 "rate_per_100_000_population double")
+     .withColumn("published_on", F.to_date("published_on")).write.parquet(f"{root}/area_totals.parquet"))
+    assert [r.measure_count for r in refresh_area_store(spark, root).collect()] == [9 + releases]
+
+
+@pytest.mark.parametrize("years", [16, 17, 18])
+def test_crosstab_with_any_number_of_years_keeps_them_all(spark, years):
+    from statpanel.plans.crosstabs import tidy_cells
+
+    labels = [f"20{8 + i:02d}-{9 + i:02d}" for i in range(years)]
+    cells = [("w.xlsx", "Table 1", 0, 0, "Offenders"), ("w.xlsx", "Table 1", 6, 0, "01 Homicide"),
+             ("w.xlsx", "Table 1", 7, 0, "Total")]
+    for i, label in enumerate(labels):
+        for col in (1 + i, 1 + years + i):
+            cells += [("w.xlsx", "Table 1", 5, col, label), ("w.xlsx", "Table 1", 6, col, str(col)),
+                      ("w.xlsx", "Table 1", 7, col, str(col))]
+    # A workbook with only a jurisdiction sheet takes its year from the title.
+    cells += [("j.xlsx", "Table 2", 0, 0, "Offenders, 2023-24"), ("j.xlsx", "Table 2", 5, 1, "Commonwealth"),
+              ("j.xlsx", "Table 2", 5, 2, "Commonwealth"), ("j.xlsx", "Table 2", 6, 0, "Total"),
+              ("j.xlsx", "Table 2", 6, 1, "7"), ("j.xlsx", "Table 2", 6, 2, "0.5")]
+    tidy = tidy_cells(spark.createDataFrame(cells, "workbook string, sheet string, row int, col int, value string"))
+    found = {(r.source_workbook, r.principal_offence, r.year_end): r.offender_count for r in tidy.collect()}
+    assert found == {("w.xlsx", name, 2009 + i): 1.0 + i for i in range(years)
+                     for name in ("01 Homicide", "Total")} | {("j.xlsx", "Total", 2024): 7.0}
+
+
+def test_inventory_lists_added_columns(spark, data_dir):
+    from statpanel.operators.quality import table_inventory
+
+    path = tempfile.mkdtemp(prefix="statpanel-test-") + "/t"
+    spark.range(3).selectExpr("id", "'x' AS added").write.parquet(path)
+    rows = table_inventory([("t", spark.read.parquet(path))]).collect()
+    assert [(r.column_name, r.data_type, r.row_count) for r in rows] == [("id", "bigint", 3), ("added", "string", 3)]

@@ -118,28 +118,18 @@ def test_unpivot_undoes_pivot(spark):
     assert got == [("A", "y2020", 1), ("A", "y2021", 2), ("B", "y2021", 7)]
 
 
-def test_yearly_rank_is_exact_across_partitions(spark):
-    import datetime as dt
+def test_yearly_rank_equals_row_number_on_many_rows(spark):
+    from pyspark.sql import Window
 
     from statpanel.operators.requests import yearly_rank
 
-    base = dt.datetime(2025, 12, 31, 20, 0, 0)
-    rows = [(i, base + dt.timedelta(minutes=(i * 7919) % 600)) for i in range(300)]
-    df = spark.createDataFrame(rows, "id bigint, ts timestamp").repartition(7)
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")  # keep several sorted partitions, so offsets between them are exercised
-    try:
-        ranked = yearly_rank(df, F.year("ts"), "ts", "id")
-        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
-        got = {r.id: r.rank_in_year for r in ranked.collect()}
-    finally:
-        spark.conf.set(key, before)
-    by_year = {}
-    for i, ts in sorted(rows, key=lambda r: (r[1], r[0])):
-        by_year.setdefault(ts.year, []).append(i)
-    want = {i: k for ids in by_year.values() for k, i in enumerate(ids, 1)}
-    assert got == want
+    minutes = F.expr("id * 7919 % 900000")
+    df = spark.range(120_000, numPartitions=12).withColumn(
+        "ts", F.expr("timestamp'2024-06-01 00:00:00'") + F.make_dt_interval(mins=minutes))
+    ranked = yearly_rank(df, F.year("ts"), "ts", "id")
+    plain = F.row_number().over(Window.partitionBy(F.year("ts")).orderBy("ts", "id"))
+    assert ranked.count() == 120_000
+    assert ranked.withColumn("plain", plain).filter("plain <> rank_in_year").count() == 0
 
 
 def test_share_matrix_fills_missing_members(spark):

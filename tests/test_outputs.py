@@ -108,12 +108,12 @@ def test_tidy_records_are_unique_and_classified(spark, root):
 def test_long_mart_shape(spark, root):
     mart = marts.build_long_mart(spark, root)
     assert len(mart.columns) == 28
-    names = [r[0] for r in mart.select("Dataset").distinct().collect()]
+    names = [r[0] for r in mart.select("dataset").distinct().collect()]
     assert len(names) == 24
-    area = mart.filter(F.col("Dataset").startswith("Area ") & F.col("Count").isNull())
+    area = mart.filter(F.col("dataset").startswith("area_") & F.col("figure").isNull())
     assert area.count() == 0
-    products = {r[0] for r in mart.filter(F.col("Dataset") == "Statewide products")
-                .select("Statistical Product").distinct().collect()}
+    products = {r[0] for r in mart.filter(F.col("dataset") == "product_trends")
+                .select("product").distinct().collect()}
     assert products == {"Recorded offences", "Criminal incidents", "Alleged offender incidents"}
 
 
@@ -131,8 +131,8 @@ def test_headline_counts_match_stacked_products(spark, root):
 def test_json_records_round_trip_with_nulls(spark, root):
     target = tempfile.mkdtemp(prefix="statpanel-test-")
     mart = marts.build_long_mart(spark, root)
-    manifest = {r.Dataset: r.records for r in export_json(spark, mart, target, "Dataset").collect()}
-    expected = {r[0]: r[1] for r in mart.groupBy("Dataset").count().collect()}
+    manifest = {r.dataset: r.records for r in export_json(spark, mart, target, "dataset").collect()}
+    expected = {r[0]: r[1] for r in mart.groupBy("dataset").count().collect()}
     assert manifest == expected
     sample = spark.read.text(f"{target}/*/*.json").first()
     record = json.loads(sample[0])
