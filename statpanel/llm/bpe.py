@@ -28,7 +28,7 @@ from statpanel.llm.buffers import pieces
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # The vocabulary's published split of a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
 LONG_WORD = 100
 NEVER = 2**31 - 1
 
