@@ -9,6 +9,7 @@ suffixes; neighbours with a common prefix of ``SPAN`` bytes are equal strings.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,7 +30,7 @@ FILTER_PARTS = 6
 # processor's cache are sorted twice as fast.
 PLACE_BITS = 21
 ARRAY_BYTES = 1 << 18
-HELD_SEGMENTS = 100_000
+HELD_SEGMENTS = 300_000
 # Eight-byte words that together cover a string of SPAN bytes.
 WORDS = [*range(0, SPAN - 7, 8), SPAN - 8]
 
@@ -177,10 +178,10 @@ def _shared_anchors(rows: DataFrame) -> np.ndarray:
     """A bitmap, by their highest bits, of the anchors that more than one document holds.
 
     Its size is fixed. When it fills up, more text than needed travels and nothing is lost.
-    Tasks send sorted anchors in blocks of 46 bits each; one task joins all blocks of one
-    part of the bitmap.
+    Tasks send the first 38 bits of anchors, in blocks for each part of the bitmap; one task
+    joins all blocks of a part.
     """
-    low_bits = np.uint64(64 - FILTER_PARTS - 40)
+    low_bits = np.uint64(64 - FILTER_PARTS - 32)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -197,7 +198,7 @@ def _shared_anchors(rows: DataFrame) -> np.ndarray:
             again[2:] = found[2:] == found[:-2]
             found = found[~again]
             part = (found >> np.uint64(64 - FILTER_PARTS)).astype(np.int64)
-            packed = (found >> low_bits).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+            packed = (found >> low_bits).astype(np.uint32)
             cuts = np.searchsorted(part, np.arange((1 << FILTER_PARTS) + 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(1 << FILTER_PARTS)),
@@ -210,11 +211,8 @@ def _shared_anchors(rows: DataFrame) -> np.ndarray:
             for part, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 held.setdefault(part, []).append(block)
         for part, blocks in held.items():
-            packed = np.frombuffer(b"".join(blocks), np.uint8).reshape(-1, 5)
-            found = np.zeros((len(packed), 8), np.uint8)
-            found[:, :5] = packed
-            found = np.sort(found.view("<u8").ravel())
-            shared = found[1:][found[1:] == found[:-1]] >> np.uint64(40 - FILTER_BITS + FILTER_PARTS)
+            found = np.sort(np.frombuffer(b"".join(blocks), np.uint32))
+            shared = found[1:][found[1:] == found[:-1]] >> np.uint32(32 - FILTER_BITS + FILTER_PARTS)
             bits = np.zeros(1 << FILTER_BITS - FILTER_PARTS, bool)
             bits[shared] = True
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(bits).tobytes()])],
@@ -257,35 +255,35 @@ def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
 
 
 def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
-    """The text of each distinct run, with the least document that has it. Copies are joined
-    in the tasks first, so that no text travels once for each of its copies."""
-    names = ["anchor", "digest", "segment", "least"]
-
+    """The text of each distinct run, with the least document that has it and the first half
+    of its anchor's hash; the rest follows from the text. Copies are joined in the tasks
+    first, so that no text travels once for each of its copies."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, int, bytes], int] = {}
+        held: dict[tuple[int, bytes], int] = {}
 
         def flush() -> pa.RecordBatch:
-            keys = zip(*held, strict=True) if held else ([], [], [])
-            columns = [pa.array(list(k), t) for k, t in zip(keys, (pa.int64(), pa.int32(), pa.binary()), strict=True)]
-            out = pa.RecordBatch.from_arrays([*columns, pa.array(list(held.values()), pa.int64())], names)
+            anchors, texts = zip(*held, strict=True) if held else ([], [])
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(anchors, pa.int32()), pa.array(texts, pa.binary()), pa.array(held.values(), pa.int64())],
+                ["anchor", "segment", "least"])
             held.clear()
             return out
 
         for batch in pieces(batches, "text"):
-            row, _, data, first, last, anchor, digest = _shared_runs(batch, shared)
+            row, _, data, first, last, anchor, _ = _shared_runs(batch, shared)
             owner = batch.column("id").to_numpy()[row]
             raw = data.tobytes()
-            for a, b, one, two, i in zip(first.tolist(), (last + SPAN).tolist(), anchor.tolist(), digest.tolist(),
-                                         owner.tolist(), strict=True):
-                key = one, two, raw[a:b]
+            for a, b, half, i in zip(first.tolist(), (last + SPAN).tolist(), (anchor >> 32).tolist(), owner.tolist(),
+                                     strict=True):
+                key = half, raw[a:b]
                 if held.get(key, i) >= i:
                     held[key] = i
             if len(held) > HELD_SEGMENTS:
                 yield flush()
         yield flush()
 
-    return (rows.select("id", "text").mapInArrow(cut, "anchor bigint, digest int, segment binary, least bigint")
-            .repartition("anchor").groupBy("anchor", "digest", "segment").agg(F.min("least").alias("least")))
+    return (rows.select("id", "text").mapInArrow(cut, "anchor int, segment binary, least bigint")
+            .repartition("anchor").groupBy("anchor", "segment").agg(F.min("least").alias("least")))
 
 
 def cut_shards(batches: Iterator[pa.RecordBatch], limit: int = ARRAY_BYTES) -> Iterator[list[pa.Table]]:
@@ -329,7 +327,7 @@ def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
             one.merge(other)
     for own, strings in zip(shard, arrays, strict=True):
         segment, first, last, owner = strings.ranges()
-        found = own.select(["anchor", "digest"]).take(pa.array(segment))
+        found = own.drop_columns(["segment", "least"]).take(pa.array(segment))
         for name, column in (("first", first), ("last", last), ("owner", owner)):
             found = found.append_column(name, pa.array(column))
         yield found
@@ -337,9 +335,18 @@ def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
 
 def _least_owners(segments: DataFrame) -> DataFrame:
     """``solve_shard`` for all runs: anchor, digest, first and last start, and owner."""
+    def with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_text(batch.column("segment"))
+            _, _, anchor = anchored_runs(data, offsets)
+            digest = span_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint32).view(np.int32)
+            yield (batch.append_column("whole_anchor", pa.array(anchor.view(np.int64)))
+                   .append_column("digest", pa.array(digest)))
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in cut_shards(batches):
+        for shard in cut_shards(with_names(batches)):
             for found in solve_shard(shard):
+                found = found.drop_columns(["anchor"]).rename_columns({"whole_anchor": "anchor"})
                 yield from found.combine_chunks().to_batches()
 
     return segments.sortWithinPartitions("anchor").mapInArrow(
@@ -391,11 +398,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = _rows(docs, id_column, text_column)
     ranges = repeated_ranges(docs, id_column, text_column)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            packed = [zlib.compress((text or "").encode()) for text in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(packed, pa.binary()))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             out = []
             for text, found in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                raw = (text or "").encode()
+                raw = zlib.decompress(text)
                 kept, cuts = _cut(raw, found or [])
                 out.append((len(raw), len(raw) - len(kept), cuts,
                             hashlib.sha256(kept).hexdigest() if digest_only else kept))
@@ -403,7 +415,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c) for c in columns)],
                                              [id_column, "n_bytes", "n_removed", "n_spans", name])
 
-    return rows.join(ranges, ["id", "version"], "left").select("id", "text", "ranges").mapInArrow(
+    # Whole texts travel to their ranges compressed.
+    packed = rows.mapInArrow(pack, "id bigint, text binary, version bigint")
+    return packed.join(ranges, ["id", "version"], "left").select("id", "text", "ranges").mapInArrow(
         cut, f"`{id_column}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
              f"{name} {'string' if digest_only else 'binary'}")
 
