@@ -15,17 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def number_members(members: DataFrame, order: Sequence[str], key: str) -> DataFrame:
+def number_members(members: DataFrame, order: Sequence[str | Column], key: str) -> DataFrame:
     """Surrogate keys 1..n in ``order`` (code-point order for strings)."""
     return members.withColumn(key, F.row_number().over(Window.partitionBy().orderBy(*order)))
 
 
+def extend_members(known: DataFrame, rows: DataFrame, natural: Sequence[str], key: str) -> DataFrame:
+    """The members of ``known`` with their keys 1..n, then those that only ``rows`` has,
+    numbered on from n in the order of ``natural`` (nulls first)."""
+    members = known.select(*natural, key).unionByName(rows.select(*natural), allowMissingColumns=True)
+    members = members.groupBy(*natural).agg(F.min(key).alias(key))
+    return number_members(members, [F.col(key).asc_nulls_last(), *natural], key)
+
+
 def swap_keys(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
     """Replace natural keys with surrogate keys: each ``(dimension, natural key
-    columns, surrogate key)`` is left-joined, so facts never drop rows."""
+    columns, surrogate key)`` is left-joined, so facts never drop rows. Null parts of a
+    natural key match each other."""
     out = fact
     for dim, natural, key in dims:
-        out = out.join(dim.select(*natural, key), list(natural), "left").drop(*natural)
+        named = dim.select(*(F.col(c).alias(f"_{c}") for c in natural), key)
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural]
+        out = out.join(named, same, "left").drop(*natural, *(f"_{c}" for c in natural))
     return out
 
 

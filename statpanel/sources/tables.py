@@ -35,6 +35,9 @@ SCHEMAS = {
                        "offence_subgroup string, offence_count bigint",
     "area_totals": "product string, published_on date, year int, police_region string, local_government_area string, "
                    "measure_count bigint, rate_per_100_000_population double",
+    "area_offence_counts": "product string, year int, police_region string, local_government_area string, "
+                           "offence_division string, offence_subdivision string, offence_subgroup string, "
+                           "measure_count bigint, rate_per_100_000_population double",
     "area_breakdowns": "year int, local_government_area string, product string, breakdown string, member string, "
                        "count_text string",
     "offender_profiles": "year int, local_government_area string, sex string, age_group string, "

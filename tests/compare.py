@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "suburb_offences", "area_totals", "area_breakdowns", "offender_profiles", "statewide_series",
-    "national_offenders", "sheet_cells", "area_lookup", "request_submissions", "request_log",
+    "national_offenders", "area_offence_counts", "sheet_cells", "area_lookup", "request_submissions", "request_log",
 )
 
 
