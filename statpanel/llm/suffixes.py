@@ -255,18 +255,21 @@ def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
 
 
 def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
-    """The text of each distinct run, with the least document that has it and the first half
-    of its anchor's hash; the rest follows from the text. Copies are joined in the tasks
-    first, so that no text travels once for each of its copies."""
+    """The text of each distinct run, with the least document that has it, whether others
+    have it too (``copied``), and the first half of its anchor's hash; the rest follows from
+    the text. Copies are joined in the tasks first, so that no text travels once for each of
+    its copies."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], int] = {}
+        copied: set[tuple[int, bytes]] = set()
 
         def flush() -> pa.RecordBatch:
             anchors, texts = zip(*held, strict=True) if held else ([], [])
             out = pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int32()), pa.array(texts, pa.binary()), pa.array(held.values(), pa.int64())],
-                ["anchor", "segment", "least"])
+                [pa.array(anchors, pa.int32()), pa.array(texts, pa.binary()), pa.array(held.values(), pa.int64()),
+                 pa.array([key in copied for key in held], pa.bool_())], ["anchor", "segment", "least", "copied"])
             held.clear()
+            copied.clear()
             return out
 
         for batch in pieces(batches, "text"):
@@ -276,14 +279,17 @@ def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
             for a, b, half, i in zip(first.tolist(), (last + SPAN).tolist(), (anchor >> 32).tolist(), owner.tolist(),
                                      strict=True):
                 key = half, raw[a:b]
-                if held.get(key, i) >= i:
-                    held[key] = i
+                known = held.setdefault(key, i)
+                if known != i:
+                    copied.add(key)
+                    held[key] = min(known, i)
             if len(held) > HELD_SEGMENTS:
                 yield flush()
         yield flush()
 
-    return (rows.select("id", "text").mapInArrow(cut, "anchor int, segment binary, least bigint")
-            .repartition("anchor").groupBy("anchor", "segment").agg(F.min("least").alias("least")))
+    return (rows.select("id", "text").mapInArrow(cut, "anchor int, segment binary, least bigint, copied boolean")
+            .repartition("anchor").groupBy("anchor", "segment")
+            .agg(F.min("least").alias("least"), F.expr("bool_or(copied) OR min(least) < max(least)").alias("copied")))
 
 
 def cut_shards(batches: Iterator[pa.RecordBatch], limit: int = ARRAY_BYTES) -> Iterator[list[pa.Table]]:
@@ -327,14 +333,15 @@ def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
             one.merge(other)
     for own, strings in zip(shard, arrays, strict=True):
         segment, first, last, owner = strings.ranges()
-        found = own.drop_columns(["segment", "least"]).take(pa.array(segment))
+        found = own.drop_columns(["segment"]).take(pa.array(segment))
         for name, column in (("first", first), ("last", last), ("owner", owner)):
             found = found.append_column(name, pa.array(column))
         yield found
 
 
 def _least_owners(segments: DataFrame) -> DataFrame:
-    """``solve_shard`` for all runs: anchor, digest, first and last start, and owner."""
+    """``solve_shard`` for all runs: anchor, digest, first and last start, and owner, where
+    any document has the strings after their owner."""
     def with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_text(batch.column("segment"))
@@ -346,7 +353,9 @@ def _least_owners(segments: DataFrame) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in cut_shards(with_names(batches)):
             for found in solve_shard(shard):
-                found = found.drop_columns(["anchor"]).rename_columns({"whole_anchor": "anchor"})
+                found = found.filter(pc.or_(found["copied"], pc.less(found["owner"], found["least"])))
+                found = (found.select(["whole_anchor", "digest", "first", "last", "owner"])
+                         .rename_columns({"whole_anchor": "anchor"}))
                 yield from found.combine_chunks().to_batches()
 
     return segments.sortWithinPartitions("anchor").mapInArrow(
@@ -355,15 +364,14 @@ def _least_owners(segments: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Byte ranges of each document that an earlier one holds: id, version (24 bits of a
-    hash of the text) and ``ranges``, an array of (start, stop), sorted by start."""
+    hash of the text) and ``ranges``, a sorted array of start * 2**32 + stop."""
     rows = _rows(docs, id_column, text_column).where(F.col("id").isNotNull() & (F.octet_length("text") >= SPAN))
     shared = _shared_anchors(rows)
     start = F.expr("place & 1099511627775")
     return (_places(rows, shared).join(_least_owners(_segments(rows, shared)), ["anchor", "digest"])
             .where("owner < id")
             .groupBy("id", F.expr("shiftrightunsigned(place, 40)").alias("version"))
-            .agg(F.array_sort(F.collect_list(F.struct((start + F.col("first")).alias("start"),
-                                                      (start + F.col("last") + SPAN).alias("stop"))))
+            .agg(F.array_sort(F.collect_list(F.shiftleft(start + F.col("first"), 32) + start + F.col("last") + SPAN))
                  .alias("ranges")))
 
 
@@ -372,14 +380,15 @@ def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                        F.pmod(F.xxhash64(text_column), F.lit(1 << 24)).alias("version"))
 
 
-def _cut(text: bytes, ranges: list[dict[str, int]]) -> tuple[bytes, int]:
+def _cut(text: bytes, ranges: list[int]) -> tuple[bytes, int]:
     """``text`` without the ranges, and how many separate pieces were cut out."""
     parts, done, cuts = [], 0, 0
     for piece in ranges:
-        if piece["start"] > done or not cuts:
-            parts.append(text[done:piece["start"]])
+        start, stop = piece >> 32, piece & 0xFFFFFFFF
+        if start > done or not cuts:
+            parts.append(text[done:start])
             cuts += 1
-        done = max(done, piece["stop"])
+        done = max(done, stop)
     return b"".join([*parts, text[done:]]), cuts
 
 
