@@ -229,14 +229,15 @@ def _shared_anchors(rows: DataFrame) -> np.ndarray:
 
 def _shared_runs(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs whose anchor may be shared: row, place in the text, bytes, first and last start,
-    anchor, and a hash of the run's text."""
+    anchor, and a hash of the run's text. Many runs can share an anchor, so all 64 bits of that
+    hash are needed to tell them apart."""
     data, offsets = flat_text(batch.column("text"))
     first, last, found = anchored_runs(data, offsets)
     slot = found >> np.uint64(64 - FILTER_BITS)
     kept = (shared[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1) > 0
     first, last, found = first[kept], last[kept], found[kept]
     row = np.searchsorted(offsets, first, "right") - 1
-    digest = span_hashes(data, first, last + SPAN).astype(np.uint32).view(np.int32)
+    digest = span_hashes(data, first, last + SPAN).view(np.int64)
     return row, first - offsets[row], data, first, last, found.view(np.int64), digest
 
 
@@ -251,7 +252,7 @@ def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
                 [batch.column("id").take(pa.array(row)), pa.array(version << 40 | place), pa.array(anchor),
                  pa.array(digest)], ["id", "place", "anchor", "digest"])
 
-    return rows.mapInArrow(find, "id bigint, place bigint, anchor bigint, digest int")
+    return rows.mapInArrow(find, "id bigint, place bigint, anchor bigint, digest bigint")
 
 
 def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -346,7 +347,7 @@ def _least_owners(segments: DataFrame) -> DataFrame:
         for batch in batches:
             data, offsets = flat_text(batch.column("segment"))
             _, _, anchor = anchored_runs(data, offsets)
-            digest = span_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint32).view(np.int32)
+            digest = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
             yield (batch.append_column("whole_anchor", pa.array(anchor.view(np.int64)))
                    .append_column("digest", pa.array(digest)))
 
@@ -359,7 +360,7 @@ def _least_owners(segments: DataFrame) -> DataFrame:
                 yield from found.combine_chunks().to_batches()
 
     return segments.sortWithinPartitions("anchor").mapInArrow(
-        solve, "anchor bigint, digest int, first bigint, last bigint, owner bigint")
+        solve, "anchor bigint, digest bigint, first bigint, last bigint, owner bigint")
 
 
 def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
