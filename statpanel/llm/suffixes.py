@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, mixed, pieces, span_hashes
@@ -31,6 +31,10 @@ FILTER_PARTS = 6
 PLACE_BITS = 21
 ARRAY_BYTES = 1 << 18
 HELD_SEGMENTS = 300_000
+# Runs with an anchor that occurs about this often are solved in many tasks. A piece of text
+# reports its crowded anchors once for each CROWD runs.
+FREQUENT = 4000
+CROWD = 16
 # Eight-byte words that together cover a string of SPAN bytes.
 WORDS = [*range(0, SPAN - 7, 8), SPAN - 8]
 
@@ -174,15 +178,29 @@ class SortedStrings:
         return segment, first - self.bounds[segment], last - self.bounds[segment], least[first]
 
 
-def _shared_anchors(rows: DataFrame) -> np.ndarray:
-    """A bitmap, by their highest bits, of the anchors that more than one document holds.
+def _shared_anchors(rows: DataFrame, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps, by their highest bits, of the anchors that more than one document holds: those
+    of fewer than about ``frequent`` runs, and the others.
 
-    Its size is fixed. When it fills up, more text than needed travels and nothing is lost.
+    Their size is fixed. When they fill up, more text than needed travels and nothing is lost.
     Tasks send the first 38 bits of anchors, in blocks for each part of the bitmap; one task
     joins all blocks of a part.
     """
     low_bits = np.uint64(64 - FILTER_PARTS - 32)
 
+    def blocks(found: np.ndarray) -> pa.Array:
+        part = (found >> np.uint64(64 - FILTER_PARTS)).astype(np.int64)
+        packed = (found >> low_bits).astype(np.uint32)
+        cuts = np.searchsorted(part, np.arange((1 << FILTER_PARTS) + 1))
+        return pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+
+    def marked(blocks: list[bytes], times: int) -> np.ndarray:
+        found = np.sort(np.frombuffer(b"".join(blocks), np.uint32))
+        last = found[times - 1:]
+        bits = np.zeros(1 << FILTER_BITS - FILTER_PARTS, bool)
+        bits[last[last == found[:len(last)]] >> np.uint32(32 - FILTER_BITS + FILTER_PARTS)] = True
+        return bits
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             data, offsets = flat_text(batch.column("text"))
@@ -191,40 +209,40 @@ def _shared_anchors(rows: DataFrame) -> np.ndarray:
             # Each document names an anchor once, and two documents of a piece suffice.
             order = np.lexsort((row, found))
             found, row = found[order], row[order]
+            crowded = found[CROWD - 1::CROWD]
+            crowded = crowded[crowded == found[:len(crowded) * CROWD:CROWD]]
             again = np.zeros(len(found), bool)
             again[1:] = (found[1:] == found[:-1]) & (row[1:] == row[:-1])
             found = found[~again]
             again = np.zeros(len(found), bool)
             again[2:] = found[2:] == found[:-2]
             found = found[~again]
-            part = (found >> np.uint64(64 - FILTER_PARTS)).astype(np.int64)
-            packed = (found >> low_bits).astype(np.uint32)
-            cuts = np.searchsorted(part, np.arange((1 << FILTER_PARTS) + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << FILTER_PARTS)),
-                 pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-                ["part", "anchors"])
+                [pa.array(np.arange(1 << FILTER_PARTS)), blocks(found), blocks(crowded)],
+                ["part", "anchors", "crowded"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[bytes]] = {}
+        held: dict[int, tuple[list[bytes], list[bytes]]] = {}
         for batch in batches:
-            for part, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(part, []).append(block)
-        for part, blocks in held.items():
-            found = np.sort(np.frombuffer(b"".join(blocks), np.uint32))
-            shared = found[1:][found[1:] == found[:-1]] >> np.uint32(32 - FILTER_BITS + FILTER_PARTS)
-            bits = np.zeros(1 << FILTER_BITS - FILTER_PARTS, bool)
-            bits[shared] = True
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(bits).tobytes()])],
-                                             ["part", "anchors"])
-
-    schema = "part bigint, anchors binary"
+            for part, *found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for known, block in zip(held.setdefault(part, ([], [])), found, strict=True):
+                    known.append(block)
+        for part, (found, crowded) in held.items():
+            shared = marked(found, 2)
+            often = shared & (marked(found, frequent) | marked(crowded, max(1, frequent // CROWD)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part]), *(pa.array([np.packbits(bits).tobytes() if bits.any() else b""])
+                                     for bits in (shared & ~often, often))], ["part", "anchors", "crowded"])
+
+    schema = "part bigint, anchors binary, crowded binary"
     found = (rows.select("id", "text").mapInArrow(anchors, schema)
              .repartition(1 << FILTER_PARTS, "part").mapInArrow(join, schema).toArrow())
-    out = np.zeros((1 << FILTER_PARTS, 1 << FILTER_BITS - FILTER_PARTS - 3), np.uint8)
-    for part, bits in zip(found["part"].to_pylist(), found["anchors"].to_pylist(), strict=True):
-        out[part] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
+    out = np.zeros((2, 1 << FILTER_PARTS, 1 << FILTER_BITS - FILTER_PARTS - 3), np.uint8)
+    for part, *both in zip(*(c.to_pylist() for c in found.columns), strict=True):
+        for own, bits in zip(out, both, strict=True):
+            if bits:
+                own[part] = np.frombuffer(bits, np.uint8)
+    return out[0].ravel(), out[1].ravel()
 
 
 def _shared_runs(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -255,11 +273,11 @@ def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
     return rows.mapInArrow(find, "id bigint, place bigint, anchor bigint, digest bigint")
 
 
-def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
+def _segments(rows: DataFrame, shared: np.ndarray, *keys: str) -> DataFrame:
     """The text of each distinct run, with the least document that has it, whether others
     have it too (``copied``), and the first half of its anchor's hash; the rest follows from
     the text. Copies are joined in the tasks first, so that no text travels once for each of
-    its copies."""
+    its copies. Runs are dealt out by ``keys``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], int] = {}
         copied: set[tuple[int, bytes]] = set()
@@ -289,7 +307,7 @@ def _segments(rows: DataFrame, shared: np.ndarray) -> DataFrame:
         yield flush()
 
     return (rows.select("id", "text").mapInArrow(cut, "anchor int, segment binary, least bigint, copied boolean")
-            .repartition("anchor").groupBy("anchor", "segment")
+            .repartition(*keys).groupBy("anchor", "segment")
             .agg(F.min("least").alias("least"), F.expr("bool_or(copied) OR min(least) < max(least)").alias("copied")))
 
 
@@ -340,19 +358,21 @@ def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
         yield found
 
 
+def _with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to runs what names them: the whole anchor, and the hash of their text."""
+    for batch in batches:
+        data, offsets = flat_text(batch.column("segment"))
+        _, _, anchor = anchored_runs(data, offsets)
+        digest = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
+        yield (batch.append_column("whole_anchor", pa.array(anchor.view(np.int64)))
+               .append_column("digest", pa.array(digest)))
+
+
 def _least_owners(segments: DataFrame) -> DataFrame:
     """``solve_shard`` for all runs: anchor, digest, first and last start, and owner, where
     any document has the strings after their owner."""
-    def with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flat_text(batch.column("segment"))
-            _, _, anchor = anchored_runs(data, offsets)
-            digest = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
-            yield (batch.append_column("whole_anchor", pa.array(anchor.view(np.int64)))
-                   .append_column("digest", pa.array(digest)))
-
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in cut_shards(with_names(batches)):
+        for shard in cut_shards(_with_names(batches)):
             for found in solve_shard(shard):
                 found = found.filter(pc.or_(found["copied"], pc.less(found["owner"], found["least"])))
                 found = (found.select(["whole_anchor", "digest", "first", "last", "owner"])
@@ -363,13 +383,61 @@ def _least_owners(segments: DataFrame) -> DataFrame:
         solve, "anchor bigint, digest bigint, first bigint, last bigint, owner bigint")
 
 
-def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def distinct_strings(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct string of some runs with the least document that has it (``owner``),
+    whether several runs or documents have it, and its places in the runs."""
+    strings = SortedStrings(runs["segment"].to_pylist(), runs["least"].to_numpy())
+    room = np.diff(strings.bounds)
+    run = np.repeat(np.arange(len(room)), room)
+    start = np.arange(len(run)) - strings.bounds[run]
+    order = np.argsort(strings.string, kind="stable")
+    run, start = run[order], start[order]
+    ends = np.cumsum(np.bincount(strings.string))
+    copied = np.logical_or.reduceat(runs["copied"].to_numpy(zero_copy_only=False)[run], np.append(0, ends[:-1]))
+    text = (strings.words[strings.heads[:, None] + np.arange(SPAN)] >> np.uint64(56)).astype(np.uint8)
+    places = pa.StructArray.from_arrays(
+        [runs["whole_anchor"].take(pa.array(run)), runs["digest"].take(pa.array(run)), pa.array(start)],
+        ["anchor", "digest", "start"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row.tobytes() for row in text], pa.binary()), pa.array(strings.least),
+         pa.array(copied | (np.diff(ends, prepend=0) > 1)),
+         pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), places)],
+        ["string", "owner", "several", "places"])
+
+
+def _least_owners_across_tasks(segments: DataFrame) -> DataFrame:
+    """The same as ``_least_owners`` for runs that are too many for one task an anchor: each
+    part of them is reduced to its distinct strings, whose owners Spark then compares."""
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _with_names(batches):
+            for part in pieces([batch], "segment", ARRAY_BYTES):
+                yield distinct_strings(part)
+
+    runs = segments.mapInArrow(reduce, "string binary, owner bigint, several boolean, "
+                                       "places array<struct<anchor:bigint,digest:bigint,start:bigint>>")
+    owners = (runs.groupBy("string").agg(F.min("owner").alias("owner"), F.expr("bool_or(several) OR count(*) > 1")
+                                         .alias("several")).where("several").select("string", "owner"))
+    found = runs.select("string", "places").join(owners, "string").select("owner", F.inline("places"))
+    # Starts that follow each other and have one owner differ from their number by the same.
+    names = ["anchor", "digest", "owner"]
+    number = F.row_number().over(Window.partitionBy(*names).orderBy("start"))
+    return (found.withColumn("stretch", F.col("start") - number).groupBy(*names, "stretch")
+            .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+            .select("anchor", "digest", "first", "last", "owner"))
+
+
+def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    frequent: int = FREQUENT) -> DataFrame:
     """Byte ranges of each document that an earlier one holds: id, version (24 bits of a
-    hash of the text) and ``ranges``, a sorted array of start * 2**32 + stop."""
+    hash of the text) and ``ranges``, a sorted array of start * 2**32 + stop. Strings around
+    a phrase that occurs about ``frequent`` times are compared across tasks."""
     rows = _rows(docs, id_column, text_column).where(F.col("id").isNotNull() & (F.octet_length("text") >= SPAN))
-    shared = _shared_anchors(rows)
+    shared, often = _shared_anchors(rows, frequent)
+    owners = _least_owners(_segments(rows, shared, "anchor"))
+    if often.any():
+        owners = owners.unionByName(_least_owners_across_tasks(_segments(rows, often, "anchor", "segment")))
     start = F.expr("place & 1099511627775")
-    return (_places(rows, shared).join(_least_owners(_segments(rows, shared)), ["anchor", "digest"])
+    return (_places(rows, shared | often).join(owners, ["anchor", "digest"])
             .where("owner < id")
             .groupBy("id", F.expr("shiftrightunsigned(place, 40)").alias("version"))
             .agg(F.array_sort(F.collect_list(F.shiftleft(start + F.col("first"), 32) + start + F.col("last") + SPAN))
@@ -394,7 +462,7 @@ def _cut(text: bytes, ranges: list[int]) -> tuple[bytes, int]:
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   digest_only: bool = False) -> DataFrame:
+                   digest_only: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """Remove every byte covered by a ``SPAN``-byte string that also starts in a document
     with a smaller id.
 
@@ -403,10 +471,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     removed runs) and ``kept``, the remaining bytes, or with ``digest_only`` their
     SHA-256. Null counts as empty. Rows that share an id remove nothing from each other;
     rows without an id stay whole and remove nothing. Other columns are ignored.
+    ``frequent`` changes how the work is spread, not the result.
     """
     name = "kept_sha256" if digest_only else "kept"
     rows = _rows(docs, id_column, text_column)
-    ranges = repeated_ranges(docs, id_column, text_column)
+    ranges = repeated_ranges(docs, id_column, text_column, frequent)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
