@@ -105,7 +105,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
 def equal_to_previous(words: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Does each suffix share ``SPAN`` bytes with the one before it in the order?
 
-    As in Kasai's method the comparison runs in text order along the table of
+    The comparison runs in text order along the table of
     predecessors, where memory is read in sequence; each step of eight bytes goes on
     only with the places that have been equal so far.
     """
