@@ -23,7 +23,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 # Runs long enough to hold an encoded key: hex, or base64 in lines, or dotted base64url.
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
+# What a line starts with if it starts a key: the first bytes of a DER sequence or of OpenSSH's mark.
+KEY_LINE = re.compile(r"^(?:M[A-P]|b3BlbnNzaC1r)", re.MULTILINE)
 DOTTED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 OPENSSH_MARK = b"openssh-key-v1\0"
 
@@ -54,29 +56,44 @@ def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
-def is_private_key(data: bytes) -> bool:
-    """Is this a private key, with every nested length right?
+def _value_size(data: bytes) -> int:
+    """Bytes of the DER value that ``data`` starts with, as its length says."""
+    width = data[1] & 0x7F if len(data) > 1 and data[1] & 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2:2 + width]) if width else int.from_bytes(data[1:2]))
+
+
+def private_key_size(data: bytes) -> int:
+    """How many bytes of ``data`` are a private key at its start, with every nested length right; else 0.
 
     Known are the OpenSSH format (length-prefixed strings after its mark) and DER: one
     sequence that starts with a small version number, followed by the numbers of an RSA
     or DSA key, the octets of an elliptic-curve key, or an algorithm and wrapped octets.
     """
     if data.startswith(OPENSSH_MARK):
-        at, strings = len(OPENSSH_MARK), 0
-        while strings < 3:
+        # Three strings, the number of keys, each public key, and all private ones together.
+        at, strings, wanted = len(OPENSSH_MARK), 0, 3
+        while strings < wanted:
             size = int.from_bytes(data[at:at + 4])
             if at + 4 > len(data) or at + 4 + size > len(data):
-                return False
+                return len(data) if strings >= 3 else 0
             at, strings = at + 4 + size, strings + 1
-        return True
-    outer = _der_parts(data) if data[:1] == b"\x30" else None
+            if strings == 3:
+                wanted += int.from_bytes(data[at:at + 4]) + 1
+                at += 4
+        return at
+    size = _value_size(data)
+    if data[:1] != b"\x30" or size > len(data):
+        return 0
+    outer = _der_parts(data[:size])
     inner = _der_parts(outer[0][1]) if outer and len(outer) == 1 else None
     if not inner or len(inner) < 2 or inner[0][0] != 0x02 or len(inner[0][1]) != 1 or inner[0][1][0] > 3:
-        return False
+        return 0
     tags = [tag for tag, _ in inner[1:]]
     if tags[0] == 0x30:
-        return len(tags) > 1 and tags[1] == 0x04 and bool(_der_parts(inner[1][1]))
-    return tags[0] == 0x04 or len(tags) >= 5 and set(tags[:5]) == {0x02}
+        known = len(tags) > 1 and tags[1] == 0x04 and bool(_der_parts(inner[1][1]))
+    else:
+        known = tags[0] == 0x04 or len(tags) >= 5 and set(tags[:5]) == {0x02}
+    return size if known else 0
 
 
 def _unbase64(text: str) -> bytes:
@@ -87,6 +104,25 @@ def _unbase64(text: str) -> bytes:
         return b""
 
 
+def _encoded_keys(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in lines of base64. A key starts a line, and ends where
+    its structure does, whatever follows."""
+    done = 0
+    for line in KEY_LINE.finditer(run):
+        start = line.start()
+        # The first bytes say how long a key would be; line breaks add to its text.
+        head = _unbase64(run[start:start + 24])
+        if start < done or head[:1] == b"\x30" and b"\x02\x01" not in head[2:8]:
+            continue
+        rest = run[start:start + 2 * _value_size(head) + 8] if head[:1] == b"\x30" else run[start:]
+        letters = re.sub(r"[\r\n=]", "", rest)
+        size = private_key_size(_unbase64(letters[:-1] if len(letters) % 4 == 1 else letters))
+        if size:
+            encoded = re.compile(rf"(?:[\r\n]*[^\r\n]){{{(4 * size + 2) // 3}}}={{0,2}}")
+            done = start + encoded.match(rest).end()
+            yield start, done
+
+
 def is_signed_token(head: str, body: str) -> bool:
     """Does the head decode to an object that names its algorithm, and the body to an object?"""
     try:
@@ -99,9 +135,10 @@ def is_signed_token(head: str, body: str) -> bool:
 def decoded_secrets(text: str) -> list[Span]:
     """Strings that decode to a private key or a signed token."""
     found = [(m.start(), m.end(), "signed") for m in DOTTED.finditer(text) if is_signed_token(m[1], m[2])]
-    found += [(m.start(), m.end(), "key") for m in BASE64_RUN.finditer(text) if is_private_key(_unbase64(m[0]))]
-    return found + [(m.start(), m.end(), "key") for m in HEX_RUN.finditer(text)
-                    if is_private_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2]))]
+    found += [(m.start() + start, m.start() + end, "key") for m in BASE64_RUN.finditer(text)
+              for start, end in _encoded_keys(m[0])]
+    return found + [(m.start(), m.start() + 2 * size, "key") for m in HEX_RUN.finditer(text)
+                    if (size := private_key_size(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])))]
 
 
 def _find(texts: pa.Array) -> Iterator[tuple[list[Span], list[Span]]]:
