@@ -24,6 +24,7 @@ KINDS = ["email", "ip", "card", "phone"]
 STATES = 1 + len(KINDS)
 # The labelled table: so many short documents, and lines of at most so many words.
 FIT_DOCUMENTS = 1500
+FIT_LENGTH = 4000
 FIT_WORDS = 40
 
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -217,14 +218,22 @@ def likely_spans(model: ShapeModel, column: pa.Array) -> list[list[Span]]:
 def train_shapes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ShapeModel:
     """Fit the model on a small table of lines, labelled by the fixed patterns.
 
-    The table comes from at most ``FIT_DOCUMENTS`` short documents with digits or an at
-    sign, by the order of a hash of their text; lines of over ``FIT_WORDS`` words are left
-    out. Without any such document the model finds nothing.
+    The table comes from ``FIT_DOCUMENTS`` different texts with digits or an at sign, by the
+    order of their hash; copies count once. A long document gives the passage around its
+    first such place. Lines of over ``FIT_WORDS`` words are left out. Without any such
+    document the model finds nothing.
     """
-    short = (docs.select(F.col(text_column).alias("text"))
-             .where(F.length("text").between(1, 4000) & F.col("text").rlike("[0-9]{3}|@"))
-             .orderBy(F.xxhash64("text"), "text").limit(FIT_DOCUMENTS))
-    texts = pa.array(short.toArrow()["text"].to_pylist(), pa.string())
+    text, telling = F.col(text_column), "[0-9]{3}|@"
+    start = F.greatest(F.lit(1), F.regexp_instr(text, F.lit(telling)) - FIT_LENGTH // 2)
+    # Words that the passage's ends may have cut are left out.
+    passage = F.regexp_replace(F.substring(text, start, F.lit(FIT_LENGTH)), r"^\S+|\S+$", "")
+    found = (docs.where(text.rlike(telling))
+             .select(F.when(F.length(text) <= FIT_LENGTH, text).otherwise(passage).alias("text"))
+             .withColumn("hash", F.xxhash64("text")))
+    # Only hashes are compared across all documents.
+    least = [row.hash for row in found.select("hash").distinct().orderBy("hash").limit(FIT_DOCUMENTS).collect()]
+    chosen = found.where(F.col("hash") <= max(least)).distinct().orderBy("hash", "text") if least else found.limit(0)
+    texts = pa.array(chosen.toArrow()["text"].to_pylist(), pa.string())
     if not len(texts):
         steps = np.zeros((STATES, STATES))
         return ShapeModel(np.broadcast_to(np.eye(STATES)[0], (3, SHAPES, STATES)).copy(), steps)
