@@ -192,7 +192,7 @@ def period_blocks(cells: DataFrame, periods: int | None = None) -> DataFrame:
     """Count and rate columns of each period sheet: all its years, or the first ``periods``
     of sheets with at least so many."""
     fy = financial_year_headers(cells)
-    return rs.block_columns(fy, "financial_year", limit=periods, min_members=periods or 2)
+    return rs.block_columns(fy, "financial_year", limit=periods, min_members=periods or 1)
 
 
 def area_blocks(cells: DataFrame) -> DataFrame:

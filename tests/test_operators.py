@@ -7,6 +7,7 @@ from statpanel.operators import reshape as rs
 from statpanel.operators.aggregate import correlate_measures, describe_measures, period_totals
 from statpanel.operators.ranking import extreme_movers
 from statpanel.operators.window import dominant_category, period_change, rolling_mean, share_of_total
+from statpanel.plans import crosstabs
 
 
 def test_yearly_change(spark):
@@ -139,3 +140,11 @@ def test_share_matrix_fills_missing_members(spark):
                                "area string, div string, n bigint")
     got = sorted((r.area, r.div, r.share_pct) for r in share_matrix(df, "area", "div", "n", 2).collect())
     assert got == [("a", "X", 75.0), ("a", "Y", 25.0), ("b", "X", 100.0), ("b", "Y", 0.0)]
+
+
+def test_a_period_sheet_with_one_year_gives_records(spark):
+    cells = [("w", "s", 5, 1, "2023–24"), ("w", "s", 5, 2, "2023–24"), ("w", "s", 6, 0, "Theft"),
+             ("w", "s", 6, 1, "12"), ("w", "s", 6, 2, "3.5")]
+    table = spark.createDataFrame(cells, "workbook string, sheet string, row int, col int, value string")
+    found = crosstabs.unpivot_period_cells(table).collect()
+    assert [(r.label, r.financial_year, r.offender_count, r.rate) for r in found] == [("Theft", "2023–24", 12, 3.5)]
