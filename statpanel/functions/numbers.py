@@ -15,13 +15,23 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def whole_number(text: str | Column) -> Column:
     """Read trimmed text as a whole number (bigint).
 
-    '12', ' 12 ' and '12.0' give 12; blanks, 'np', '-', 'NaN', infinities,
-    fractions and anything else give null.
+    '12', ' 12 ', '12.0' and '1.2e1' give 12; blanks, 'np', '-', 'NaN', infinities,
+    fractions however small, and anything else give null. Wholeness is told from the
+    digits and the exponent, so no rounding can hide a fraction.
     """
     v = trim_ws(text)
-    number = v.try_cast("decimal(38,18)")
-    whole = v.rlike(DECIMAL_TEXT) & (number == F.floor(number))
-    return F.when(whole, number.try_cast("bigint"))
+    fraction = F.regexp_extract(v, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(v, r"[eE]([+-]?[0-9]+)$", 1)
+    zero = F.lit("0")
+    digits = F.ltrim(F.concat(F.regexp_extract(v, r"^[+-]?([0-9]*)", 1), fraction), zero)
+    leading = F.rtrim(digits, zero)
+    # The number is its leading digits followed by this many zeros; below zero it is a fraction.
+    zeros = (F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+             - F.length(fraction) + F.length(digits) - F.length(leading))
+    sign = F.when(v.startswith("-"), "-").otherwise("")
+    value = F.when(leading == "", zero).when(
+        zeros.between(0, 18), F.concat(sign, leading, F.repeat(zero, zeros.cast("int"))))
+    return F.when(v.rlike(DECIMAL_TEXT), value.try_cast("bigint"))
 
 
 def number_or_null(text: str | Column) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.numbers import pct, round_half_up
+from statpanel.session import ensure_checkpoint_dir
 
 
 def period_totals(df: DataFrame, period: str, measures: Sequence[str]) -> DataFrame:
@@ -90,33 +91,56 @@ def long_term_change(df: DataFrame, keys: Sequence[str], period: str, measure: s
     )
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], points: Sequence[float]) -> DataFrame:
+    """Quantiles of each column by linear interpolation at position q*(n-1): measure, q and value.
+
+    Equal values are counted first. The distinct ones are sorted once across the cluster,
+    and the number of values before each is its place in its sorted partition plus the
+    counts of the partitions before, so no task ever holds all values of a column.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    value = F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                                for c in cols)))
+    counts = (df.select(value.alias("v")).where("v.value IS NOT NULL").groupBy("v.measure", "v.value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # Checkpointed, as a second sort may cut the partitions elsewhere.
+    ranked = (counts.orderBy("measure", "value").withColumn("part", F.spark_partition_id()).checkpoint())
+    parts = ranked.groupBy("measure", "part").agg(F.sum("n").alias("size"))
+    measure = Window.partitionBy("measure")
+    parts = parts.select("measure", "part", F.sum("size").over(measure).alias("total"),
+                         (F.sum("size").over(measure.orderBy("part")) - F.col("size")).alias("earlier"))
+    inside = F.sum("n").over(Window.partitionBy("measure", "part").orderBy("value"))
+    placed = ranked.withColumn("upto", inside).join(parts, ["measure", "part"]).select(
+        "measure", "value", "total", (F.col("earlier") + F.col("upto") - F.col("n")).alias("first"),
+        (F.col("earlier") + F.col("upto") - 1).alias("last"))
+    # A value counts for a quantile by how near its place is to the quantile's position.
+    wanted = placed.withColumn("q", F.explode(F.array(*map(F.lit, points)))).withColumn(
+        "at", F.col("q") * (F.col("total") - 1))
+    low, high = F.floor("at"), F.ceil("at")
+    return wanted.where((F.col("last") >= low) & (F.col("first") <= high)).groupBy("measure", "q", "at").agg(
+        F.max(F.when((F.col("first") <= low) & (F.col("last") >= low), F.col("value"))).alias("low"),
+        F.max(F.when((F.col("first") <= high) & (F.col("last") >= high), F.col("value"))).alias("high")).select(
+        "measure", "q", (F.col("low") + (F.col("high") - F.col("low")) * (F.col("at") - low)).alias("value"))
+
+
 def describe_measures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    One global aggregate computes every statistic of every column in one pass,
-    then the single result row is unpivoted into one row per column. Quartiles
-    use exact linear interpolation at position q*(n-1).
+    One global aggregate gives the moments of every column; the quartiles come from
+    distributed rank counts.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.percentile(v, F.lit(0.25)).alias(f"p25_{i}"),
-            F.percentile(v, F.lit(0.5)).alias(f"p50_{i}"),
-            F.percentile(v, F.lit(0.75)).alias(f"p75_{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("measure"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                 F.col(f"p25_{i}").alias("p25"), F.col(f"p50_{i}").alias("p50"),
-                 F.col(f"p75_{i}").alias("p75"), F.col(f"max{i}").alias("max"))
-        for i, c in enumerate(cols)
-    ]
-    return one.select(F.inline(F.array(*rows)))
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    rows = [F.struct(F.lit(c).alias("measure"), *(F.col(f"{s}{i}").alias(s) for s in ("n", "mean", "std", "min", "max")))
+            for i, c in enumerate(cols)]
+    moments = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("measure").agg(
+        *(F.max(F.when(F.col("q") == p, F.col("value"))).alias(f"p{int(100 * p)}") for p in (0.25, 0.5, 0.75)))
+    return moments.join(quartiles, "measure", "left").select(
+        "measure", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def correlate_measures(df: DataFrame, cols: Sequence[str]) -> DataFrame:

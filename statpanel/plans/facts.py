@@ -5,28 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.functions.text import trim_ws
 from statpanel.operators.warehouse import extend_members, swap_keys
 from statpanel.plans import sqltext as q
-from statpanel.plans.base import (
-    ALLEGED_OFFENDER_INCIDENTS,
-    CRIMINAL_INCIDENTS,
-    RATE,
-    national_trimmed,
-    not_region_total,
-    suburb_rows,
-    table,
+from statpanel.plans.base import suburb_rows, table
+from statpanel.plans.warehouse import (
+    AREA_FACTS,
+    BUILD_AREA_DIMENSION_SQL,
+    NATIONAL_FACT_KEY,
+    OFFENCE_LEVELS,
+    area_dimension,
+    area_product_rows,
+    national_fact,
+    offence_dimension,
 )
-from statpanel.plans.warehouse import BUILD_AREA_DIMENSION_SQL, OFFENCE_LEVELS, area_dimension, offence_dimension
 from statpanel.session import run_dir
 from statpanel.sources.sinks import write_tables
 
-# Each product has a fact table of its own; their counts are different units.
-AREA_FACTS = {
-    "fact_criminal_incidents": CRIMINAL_INCIDENTS,
-    "fact_alleged_offender_incidents": ALLEGED_OFFENDER_INCIDENTS,
-}
-
 BUILD_AREA_PRODUCT_FACTS_SQL = f"""
 WITH s AS (SELECT {q.trim('product')} AS product, year, {q.trim('local_government_area')} AS a,
                   {q.trim('offence_division')} AS d, {q.trim('offence_subdivision')} AS sd,
@@ -48,14 +42,6 @@ FROM f JOIN l ON l.a IS NOT DISTINCT FROM f.a
 """
 
 
-def area_product_rows(counts: DataFrame) -> DataFrame:
-    """Counts and rates summed at (product, year, area, offence) grain, without area subtotals."""
-    labels = ["product", "local_government_area", *OFFENCE_LEVELS]
-    rows = counts.select("year", *(trim_ws(c).alias(c) for c in labels), "measure_count", RATE)
-    return (not_region_total(rows).groupBy("product", "year", "local_government_area", *OFFENCE_LEVELS)
-            .agg(F.sum("measure_count").alias("measure_count"), F.sum(RATE).alias("rate_per_100000")))
-
-
 def build_area_product_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Incidents and alleged offender incidents by year, area and offence, on surrogate keys.
 
@@ -78,9 +64,6 @@ def build_area_product_facts(spark: SparkSession, root: str, target: str | None
     return spark.read.schema(keyed.schema).parquet(*(f"{target}/{name}" for name in AREA_FACTS))
 
 
-NATIONAL_FACT_KEY = ["year_end", "financial_year", "jurisdiction", "sex", "age_group", "principal_offence",
-                     "offence_level"]
-
 BUILD_NATIONAL_FACT_SQL = f"""
 SELECT year_end, {', '.join(f"{q.trim(c)} AS {c}" for c in NATIONAL_FACT_KEY[1:])},
        offender_count, rate_per_100000_age_10_plus
@@ -90,16 +73,6 @@ QUALIFY row_number() OVER (PARTITION BY year_end, {', '.join(q.trim(c) for c in
 """
 
 
-def national_fact(national: DataFrame) -> DataFrame:
-    """Every published national figure once, however many workbooks and tables print it.
-
-    The count and rate come together from the row with the greatest count, then rate.
-    """
-    figures = ["offender_count", "rate_per_100000_age_10_plus"]
-    return (national_trimmed(national).groupBy(*NATIONAL_FACT_KEY).agg(F.max(F.struct(*figures)).alias("best"))
-            .select(*NATIONAL_FACT_KEY, *(f"best.{c}" for c in figures)))
-
-
 def build_national_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the national fact of unique offenders and return its rows."""
     target = target or run_dir(spark, "national_fact")

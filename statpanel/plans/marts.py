@@ -16,7 +16,7 @@ from statpanel.functions.numbers import pct, round_half_up
 from statpanel.functions.text import fiscal_year_end, trim_ws
 from statpanel.operators.filters import latest_value
 from statpanel.operators.warehouse import long_mart
-from statpanel.plans import areas, breakdowns, national, offences, offenders, quality, statewide
+from statpanel.plans import areas, breakdowns, national, offences, offender_mart, offenders, quality, statewide
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import (
     ALLEGED_OFFENDER_INCIDENTS,
@@ -30,6 +30,7 @@ from statpanel.plans.base import (
     with_area_class,
     with_youth_band,
 )
+from statpanel.plans.summaries import reduced_tables
 
 MEMBER = "Eastvale"
 PARENT = "Commonwealth"
@@ -50,7 +51,17 @@ MART_SCHEMA = T.StructType([T.StructField(name, kind) for kind, name in [
 ]])
 AREA_PRODUCTS = {"offences": RECORDED_OFFENCES, "incidents": CRIMINAL_INCIDENTS,
                  "offenders": ALLEGED_OFFENDER_INCIDENTS}
-CLASSIFICATIONS = ["investigation_status", "family_incident_flag", "location_type", "charge_status", "outcome"]
+CLASSIFICATIONS = {
+    "how_cases_ended": ["investigation_status", "charge_status", "outcome"],
+    "where_and_between_whom": ["family_incident_flag", "location_type"],
+}
+DATASETS = (
+    "product_trends", "offences_by_division", "long_run_offence_growth", "fastest_rising_offences",
+    *CLASSIFICATIONS, "offenders_by_sex_and_age", "young_and_adult_offenders", "offenders_aged_10_to_17",
+    "offenders_by_offence", "area_offences", "area_incidents", "area_offenders", "area_yearly_change",
+    "area_leading_division", "city_and_country", "national_totals", "national_trends", "national_by_sex",
+    "national_youth", "national_youth_trend", "national_by_division", "products_not_comparable", "table_quality",
+)
 
 
 def _figures(df: DataFrame, **columns: str | Column) -> DataFrame:
@@ -58,13 +69,13 @@ def _figures(df: DataFrame, **columns: str | Column) -> DataFrame:
     return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
 
 
-def _state_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _state_datasets(spark: SparkSession, root: str, reduced: str) -> dict[str, DataFrame]:
     march, offences_only = F.lit("year to March"), F.lit(RECORDED_OFFENCES)
-    growth = offences.subdivision_change(spark, root)
-    movers = offences.fastest_moving_subgroups(spark, root)
-    years = suburb_rows(spark, root).agg(F.min("year").alias("low"), F.max("year").alias("high"))
+    growth = offences.subdivision_change(spark, reduced)
+    movers = offences.fastest_moving_subgroups(spark, reduced)
+    years = suburb_rows(spark, reduced).agg(F.min("year").alias("low"), F.max("year").alias("high"))
     low, high = years.select("low").scalar(), years.select("high").scalar()
-    divisions = offences.division_breakdown(spark, root).groupBy("year", "offence_division").agg(
+    divisions = offences.division_breakdown(spark, reduced).groupBy("year", "offence_division").agg(
         F.sum("offence_count").alias("n"))
     out = {
         "product_trends": _figures(
@@ -84,9 +95,9 @@ def _state_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             change_percent="change_pct"),
     }
     shares = breakdowns.breakdown_shares(spark, root)
-    for kind in CLASSIFICATIONS:
-        out[f"share_by_{kind}"] = _figures(
-            shares.where(F.col("breakdown") == kind), product="product", period_kind=march, period_end="year",
+    for name, kinds in CLASSIFICATIONS.items():
+        out[name] = _figures(
+            shares.where(F.col("breakdown").isin(kinds)), product="product", period_kind=march, period_end="year",
             classified_by="breakdown", class_member="member", figure="measure_count", figure_share="share_pct")
     people = {"product": F.lit(ALLEGED_OFFENDER_INCIDENTS), "period_kind": march, "period_end": "year",
               "figure": "alleged_offender_incidents"}
@@ -97,15 +108,19 @@ def _state_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
                                               **people),
         "offenders_aged_10_to_17": _figures(offenders.single_year_of_age(spark, root), person_sex="sex",
                                             person_age=F.col("age").cast("string"), **people),
+        "offenders_by_offence": _figures(
+            offender_mart.principal_offences(table(spark, root, "statewide_series")),
+            **people | {"figure": "measure_count"}, offence_kind=F.lit("subdivision"), offence="offence_subdivision",
+            offence_within="offence_division"),
     }
 
 
-def _area_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _area_datasets(spark: SparkSession, reduced: str) -> dict[str, DataFrame]:
     march, area = F.lit("year to March"), F.lit("area")
-    lookup = table(spark, root, "area_lookup")
+    lookup = table(spark, reduced, "area_lookup")
     places = lookup.select(trim_ws("local_government_area").alias("local_government_area"), "state", "latitude",
                            "longitude").dropDuplicates(["local_government_area"])
-    profile = with_area_class(areas.area_product_profile(spark, root), lookup).join(
+    profile = with_area_class(areas.area_product_profile(spark, reduced), lookup).join(
         places, "local_government_area", "left")
     out = {
         f"area_{name}": _figures(
@@ -114,8 +129,9 @@ def _area_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             place_class="metro_regional", place_state="state", place_latitude="latitude",
             place_longitude="longitude", figure=f"{name}_count", figure_rate=f"{name}_rate")
         for name, product in AREA_PRODUCTS.items()}
-    changes = areas.area_year_change(spark, root)
-    latest = table(spark, root, "area_totals").agg(F.max("year")).scalar()
+    last = suburb_rows(spark, reduced).agg(F.max("year")).scalar()
+    changes = areas.area_year_change(spark, reduced)
+    latest = table(spark, reduced, "area_totals").agg(F.max("year")).scalar()
     return out | {
         "area_yearly_change": _figures(
             changes.where((F.col("year") == latest) & F.col("measure_count").isNotNull()), product="product",
@@ -123,12 +139,12 @@ def _area_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             place_region="police_region", figure="measure_count", figure_rate=RATE, figure_before="previous_count",
             change="count_change", change_percent="count_change_pct"),
         "area_leading_division": _figures(
-            offences.dominant_division(spark, root).where("offence_count IS NOT NULL"),
-            product=F.lit(RECORDED_OFFENCES), period_kind=march, place_kind=area, place="local_government_area",
-            offence_kind=F.lit("division"), offence="offence_division", figure="offence_count",
+            offences.dominant_division(spark, reduced).where("offence_count IS NOT NULL"),
+            product=F.lit(RECORDED_OFFENCES), period_kind=march, period_end=last, place_kind=area,
+            place="local_government_area", offence_kind=F.lit("division"), offence="offence_division", figure="offence_count",
             figure_share="share_pct"),
         "city_and_country": _figures(
-            areas.metro_regional_summary(spark, root), product=F.lit(RECORDED_OFFENCES), period_kind=march,
+            areas.metro_regional_summary(spark, reduced), product=F.lit(RECORDED_OFFENCES), period_kind=march,
             period_end="year", place_kind=F.lit("area class"), place_class="metro_regional", figure="total_count",
             figure_rate="mean_rate"),
     }
@@ -149,6 +165,10 @@ def _national_datasets(spark: SparkSession, root: str, member: str, parent: str)
         "national_youth": _figures(national.national_youth_by_jurisdiction(spark, root), period_end="year_end",
                                    place="jurisdiction", person_age=F.lit("10-17 years"), figure="offenders",
                                    figure_rate="rate", **same),
+        "national_youth_trend": _figures(
+            offender_mart.youth_trend(table(spark, root, "national_offenders"), member), period_end="year",
+            place=F.lit(member), person_age=F.lit("10-17 years"), figure="measure_count",
+            figure_rate="rate_per_100000", change_percent="change_pct", **same),
         "national_by_division": _figures(
             national.national_divisions_ranked(spark, root, parent), period_end=fiscal_year_end("financial_year"),
             place=F.lit(parent), offence_kind="offence_level", offence="principal_offence",
@@ -158,12 +178,23 @@ def _national_datasets(spark: SparkSession, root: str, member: str, parent: str)
 
 def mart_datasets(spark: SparkSession, root: str, member: str = MEMBER,
                   parent: str = PARENT) -> list[tuple[str, DataFrame]]:
-    """The twenty-four dashboard datasets, each with mart column names."""
-    tables = {"table_quality": _figures(
-        quality.quality_report(spark, root), source_table="table_name", figure="row_count",
-        missing_figures="missing_count", quality="score_overall")}
-    return [*(_state_datasets(spark, root) | _area_datasets(spark, root)
-              | _national_datasets(spark, root, member, parent) | tables).items()]
+    """The twenty-four dashboard datasets, each with mart column names.
+
+    All results about offences and areas come from tables that are reduced once. Only the
+    quality profile reads the delivered rows again, as it counts their repeats.
+    """
+    reduced = reduced_tables(spark, root)
+    rest = {
+        "products_not_comparable": _figures(
+            offender_mart.product_note(spark, root), product="product", period_end="year", figure="measure_count",
+            period_kind=F.when(F.col("product") == ALLEGED_OFFENDER_INCIDENTS, "year to March")
+            .otherwise("financial year")),
+        "table_quality": _figures(
+            quality.quality_report(spark, root), source_table="table_name", figure="row_count",
+            missing_figures="missing_count", quality="score_overall")}
+    found = (_state_datasets(spark, root, reduced) | _area_datasets(spark, reduced)
+             | _national_datasets(spark, root, member, parent) | rest)
+    return [(name, found[name]) for name in DATASETS]
 
 
 def build_long_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +207,7 @@ def headline_kpis(spark: SparkSession, root: str, member: str = MEMBER, parent:
 
     Per product: the latest statewide count and summed rate, the annual % change
     and the change from the first year to the last. Then the youth share of
-    statewide alleged offender incidents by age (known ages), the member
+    all statewide alleged offender incidents, those of unknown sex or age included, the member
     jurisdiction's share and rate index against the nation, and the overall
     quality score.
 
@@ -206,9 +237,10 @@ def headline_kpis(spark: SparkSession, root: str, member: str = MEMBER, parent:
         ]
     products = at_latest.agg(*cols)
     detail = with_youth_band(offender_detail(table(spark, root, "offender_profiles")))
-    recent = detail.filter(c("year") == latest_value(detail, "year"))
-    youth = recent.agg(round_half_up(pct(F.sum(F.when(c("age_band") == "Youth", c("alleged_offender_incidents"))),
-                                         F.sum("alleged_offender_incidents")), 1))
+    recent = detail.filter((c("age_band") == "Youth") & (c("year") == latest_value(detail, "year")))
+    everyone = stacked.filter((c("product") == ALLEGED_OFFENDER_INCIDENTS)
+                              & (c("year") == latest_value(detail, "year"))).agg(F.sum("measure_count")).scalar()
+    youth = recent.agg(round_half_up(pct(F.sum("alleged_offender_incidents"), everyone), 1))
     jvn = national.jurisdiction_vs_nation(spark, root, member, parent)
     score = quality.score_quality(spark, root)
     return products.select(
@@ -244,8 +276,8 @@ j AS ({national.JURISDICTION_VS_NATION_SQL}),
 qs AS ({quality.SCORE_QUALITY_SQL})
 SELECT CAST(ly.y AS INT) AS latest_year,
 {",".join(_headline_product_sql(p, x) for p, x in zip(PRODUCTS, ("offences", "incidents", "offenders")))},
-  (SELECT {q.round_half_up(q.pct('sum(alleged_offender_incidents) FILTER (WHERE youth = 1)',
-                                 'sum(alleged_offender_incidents)'), 1)} FROM d, dy WHERE d.year = dy.y)
+  (SELECT {q.round_half_up(q.pct('sum(alleged_offender_incidents) FILTER (WHERE youth = 1)', '''(SELECT sum(measure_count) FROM s, dy
+      WHERE product = 'Alleged offender incidents' AND s.year = dy.y)'''), 1)} FROM d, dy WHERE d.year = dy.y)
     AS youth_share_pct,
   (SELECT financial_year FROM j) AS national_financial_year,
   (SELECT share_pct FROM j) AS member_share_pct,

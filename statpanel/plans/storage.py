@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from statpanel.functions.numbers import whole_number
 from statpanel.functions.text import any_total, youth_flag
 from statpanel.plans import areas, crosstabs, marts, offences, offenders, national, quality, statewide, warehouse
+from statpanel.plans import sqltext as q
 from statpanel.plans.base import AREA_KEY, current_area_totals, table
 from statpanel.session import ensure_checkpoint_dir, run_dir
 from statpanel.sources.sinks import (
     export_csv,
     export_json,
-    parquet_manifest,
+    manifest_of,
     path_exists,
-    save_catalog_tables,
+    replace_tables,
+    save_jdbc_tables,
     slug,
     write_parquet,
-    write_tables,
 )
 from statpanel.sources.tables import STATISTICAL_TABLES, drop_empty_rows, trim_strings
 
@@ -83,19 +84,25 @@ REBUILD_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"AS row_count FROM {name}" for name, cols in SOURCE_COLUMNS.items())
 
 
-def rebuild_tables(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
-    """Replace every stored statistical table under ``target_root`` in one run.
+def new_database(path: str) -> str:
+    """A name for the catalog database of one run's folder."""
+    return f"statpanel_{path.rsplit('/', 1)[-1][:12]}"
 
-    Only the seven statistical tables are written; anything else under the
-    target, such as the request audit log, is left as it was. Rerunning gives
-    the same tables. Returns (table_name, row_count).
+
+def rebuild_tables(spark: SparkSession, source_root: str, target_root: str, database: str) -> DataFrame:
+    """Replace every stored statistical table of ``database`` in one run.
+
+    Only the seven statistical tables are replaced, all together once they are complete;
+    anything else in the database, such as the request audit log, is left as it was.
+    Rerunning gives the same tables. Returns (table_name, row_count).
     """
-    return write_tables(spark, cleaned_tables(spark, source_root), target_root, TABLE_PARTITIONS)
+    return replace_tables(spark, cleaned_tables(spark, source_root), target_root, database, TABLE_PARTITIONS)
 
 
 def rebuild_statistical_tables(spark: SparkSession, root: str) -> DataFrame:
     """Clean and store every statistical table in a fresh folder; returns rows written per table."""
-    return rebuild_tables(spark, root, run_dir(spark, "tables"))
+    target = run_dir(spark, "tables")
+    return rebuild_tables(spark, root, target, new_database(target))
 
 
 # The publisher of each statistical table: the state agency or the national bureau.
@@ -106,25 +113,26 @@ TABLE_PUBLISHERS = {
 }
 
 
-def refresh_source(spark: SparkSession, source_root: str, target_root: str, publisher: str) -> DataFrame:
+def refresh_source(spark: SparkSession, source_root: str, target_root: str, database: str,
+                   publisher: str) -> DataFrame:
     """Replace only the stored tables of one publisher; the others stay as they are."""
     frames = {k: v for k, v in cleaned_tables(spark, source_root).items() if TABLE_PUBLISHERS.get(k) == publisher}
     if not frames:
         raise ValueError(f"no tables for publisher {publisher!r}")
-    return write_tables(spark, frames, target_root, TABLE_PARTITIONS)
+    return replace_tables(spark, frames, target_root, database, TABLE_PARTITIONS)
 
 
-def refresh_national_tables(spark: SparkSession, cells: DataFrame, target_root: str) -> DataFrame:
+def refresh_national_tables(spark: SparkSession, cells: DataFrame, target_root: str, database: str) -> DataFrame:
     """Replace the stored national table by the records of newly landed workbook cells.
 
     The other publisher's tables and the audit log are not written. Returns every stored
     table with whether it was refreshed and the rows that it now holds; a second run from
     the same cells gives the same store.
     """
-    write_tables(spark, {"national_offenders": crosstabs.tidy_cells(cells)}, target_root)
-    stored = [name for name in [*STATISTICAL_TABLES, "request_log"] if path_exists(spark, f"{target_root}/{name}")]
-    counts = parquet_manifest(spark, {name: f"{target_root}/{name}" for name in stored})
-    return counts.select("table_name", (F.col("table_name") == "national_offenders").alias("refreshed"), "row_count")
+    replace_tables(spark, {"national_offenders": crosstabs.tidy_cells(cells)}, target_root, database)
+    stored = [name for name in [*STATISTICAL_TABLES, "request_log"] if spark.catalog.tableExists(f"{database}.{name}")]
+    rows = [(name, name == "national_offenders", spark.table(f"{database}.{name}").count()) for name in stored]
+    return manifest_of(spark, rows, "table_name string, refreshed boolean, row_count bigint")
 
 
 AREA_PARTITIONS = ("product", "year")
@@ -167,58 +175,135 @@ def refresh_area_store(spark: SparkSession, root: str) -> DataFrame:
     return upsert_area_release(spark, at.filter(F.col("published_on") == newest), path)
 
 
-# Star-schema tables stored partitioned, by the column queries filter on.
-STAR_PARTITIONS = {"fact_offences": ("year",)}
-
+def publish_star(spark: SparkSession, root: str, target: str, database: str) -> DataFrame:
+    """Publish the star schema in a catalog database: dimensions, facts and summary views.
 
-def star_schema_manifest(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the star schema under ``target``: dimensions first, then facts and
-    views built against the written dimensions, so no dimension is computed twice."""
-    target = target.rstrip("/")
-    frames = warehouse.star_schema(spark, root)
-    dims = {k: v for k, v in frames.items() if k.startswith("dim_")}
-    write_tables(spark, dims, target)
-    stored = {k: spark.read.parquet(f"{target}/{k}") for k in dims}
-    rest = warehouse.star_schema(spark, root, dimensions=stored)
-    rest = {k: v for k, v in rest.items() if not k.startswith("dim_")}
-    write_tables(spark, rest, target, STAR_PARTITIONS)
-    manifest = parquet_manifest(spark, {k: f"{target}/{k}" for k in frames})
-    kind = (F.when(F.col("table_name").startswith("dim_"), "dimension")
-             .when(F.col("table_name").startswith("fact_"), "fact").otherwise("view"))
-    return manifest.select("table_name", kind.alias("kind"), "row_count")
+    Keys come from a registry under ``target`` that only grows, so publishing again with
+    new areas or offences changes no key in use. The summary views are defined over the
+    facts and follow them when these are replaced. Tables without rows are skipped. Returns
+    (table_name, kind, row_count).
+    """
+    written = replace_tables(spark, warehouse.star_tables(spark, root, f"{target}/keys"), target, database,
+                             warehouse.STAR_PARTITIONS, skip_empty=True)
+    rows = [(name, name.split("_")[0].replace("dim", "dimension"), n) for name, n in written.collect()]
+    for name, (fact, statement) in warehouse.SUMMARY_VIEWS.items():
+        if not spark.catalog.tableExists(f"{database}.{fact}"):
+            continue
+        source = f"`{database}`.`{fact}`"
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {statement.format(fact=source)}")
+        rows.append((name, "view", spark.table(f"{database}.{name}").count()))
+    return manifest_of(spark, rows, "table_name string, kind string, row_count bigint")
 
 
 def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the star schema together: dimensions, facts and summary views."""
-    return star_schema_manifest(spark, root, run_dir(spark, "star_schema"))
+    target = run_dir(spark, "star_schema")
+    return publish_star(spark, root, target, new_database(target))
 
 
 def publish_warehouse(spark: SparkSession, root: str, database: str | None = None,
                       jdbc_url: str | None = None) -> DataFrame:
     """Replace the star-schema tables in a warehouse, skipping empty frames.
 
-    For the Spark catalog, the schema is written once as Parquet (dimensions
-    first, facts against the written dimensions) and each non-empty table is
-    registered over its files, so nothing is computed or copied twice. Given
-    a JDBC URL, the tables are written to that database instead.
+    The warehouse is a database of the Spark catalog or, given a JDBC URL, the database
+    behind it, which gets copies of the published tables and of the views' results.
     """
     location = run_dir(spark, "warehouse")
-    name = database or f"statpanel_{location.rsplit('/', 1)[-1][:12]}"
+    name = database or new_database(location)
+    manifest = publish_star(spark, root, location, name)
     if jdbc_url is not None:
-        return save_catalog_tables(spark, warehouse.star_schema(spark, root), name, location, jdbc_url)
-    manifest = star_schema_manifest(spark, root, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/_catalog'")
-    for row in manifest.collect():
-        if row.row_count == 0:
-            continue
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`.`{row.table_name}`")
-        spark.catalog.createTable(f"{name}.{row.table_name}", path=f"{location}/{row.table_name}", source="parquet")
-        if row.table_name in STAR_PARTITIONS:
-            spark.sql(f"MSCK REPAIR TABLE `{name}`.`{row.table_name}`")
+        tables = [r.table_name for r in manifest.collect() if r.row_count]
+        save_jdbc_tables(spark, {t: spark.table(f"{name}.{t}") for t in tables}, jdbc_url)
     status = F.when(F.col("row_count") == 0, "skipped_empty").otherwise("replaced")
     return manifest.select("table_name", status.alias("status"), "row_count")
 
 
+COMPARE_PRODUCTS_BY_OFFENCE_SQL = f"""
+WITH u AS (
+  SELECT year, {q.trim('local_government_area')} AS a, {q.trim('offence_division')} AS d,
+         {q.trim('offence_subdivision')} AS sd, offence_count AS o, NULL::BIGINT AS i, NULL::BIGINT AS p
+  FROM suburb_offences
+  UNION ALL
+  SELECT year, {q.trim('local_government_area')}, {q.trim('offence_division')}, {q.trim('offence_subdivision')}, NULL,
+         CASE WHEN {q.trim('product')} = 'Criminal incidents' THEN measure_count END,
+         CASE WHEN {q.trim('product')} = 'Alleged offender incidents' THEN measure_count END
+  FROM area_offence_counts)
+SELECT year, a, d, sd, CAST(sum(o) AS BIGINT), CAST(sum(i) AS BIGINT), CAST(sum(p) AS BIGINT)
+FROM u WHERE year IS NOT NULL AND lower(a) IS DISTINCT FROM 'total' GROUP BY ALL
+"""
+
+
+def compare_products_by_offence(spark: SparkSession, root: str) -> DataFrame:
+    """Offences, incidents and alleged offender incidents side by side per year, area and
+    offence subdivision, read from a published star schema.
+
+    The three facts are stacked, each with its own count column, and meet on the shared
+    keys in one aggregate; names are looked up after it.
+    """
+    target = run_dir(spark, "star_schema")
+    database = new_database(target)
+    publish_star(spark, root, target, database)
+    counts = {"fact_offences": "recorded_offences", "fact_criminal_incidents": "criminal_incidents",
+              "fact_alleged_offender_incidents": "alleged_offender_incidents"}
+    stacked = None
+    for fact, name in counts.items():
+        if spark.catalog.tableExists(f"{database}.{fact}"):
+            rows = spark.table(f"{database}.{fact}").select("year", "lga_key", "offence_key",
+                                                            F.col(warehouse.FACT_COUNTS[fact]).alias(name))
+            stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    if stacked is None:
+        return spark.createDataFrame([], "year int, local_government_area string, offence_division string, "
+                                         "offence_subdivision string, recorded_offences bigint, "
+                                         "criminal_incidents bigint, alleged_offender_incidents bigint")
+    for name in counts.values():
+        if name not in stacked.columns:
+            stacked = stacked.withColumn(name, F.lit(None).cast("bigint"))
+    sums = [F.sum(name).alias(name) for name in counts.values()]
+    keyed = stacked.groupBy("year", "lga_key", "offence_key").agg(*sums)
+    named = keyed.join(spark.table(f"{database}.dim_area"), "lga_key").join(
+        spark.table(f"{database}.dim_offence"), "offence_key")
+    return named.groupBy("year", "local_government_area", "offence_division", "offence_subdivision").agg(*sums)
+
+
+SUMMARY_VIEW_VINTAGES_SQL = f"""
+WITH c AS (SELECT {q.trim('product')} AS product, published_on, year, {q.trim('police_region')} AS police_region,
+                  CASE WHEN lower({q.trim('local_government_area')}) = 'total' THEN 'Total'
+                       ELSE {q.trim('local_government_area')} END AS local_government_area,
+                  measure_count, rate_per_100_000_population FROM area_totals),
+v AS (SELECT DISTINCT published_on AS loaded FROM c),
+k AS (SELECT v.loaded, c.* FROM v JOIN c ON c.published_on <= v.loaded
+      QUALIFY row_number() OVER (PARTITION BY v.loaded, product, police_region, local_government_area, year
+        ORDER BY published_on DESC, measure_count DESC NULLS LAST, rate_per_100_000_population DESC NULLS LAST) = 1)
+SELECT loaded, product, year, CAST(sum(measure_count) AS BIGINT), count(*) FROM k
+WHERE lower(local_government_area) IS DISTINCT FROM 'total' GROUP BY ALL
+"""
+
+
+def summary_view_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """What the yearly summary view of the stored area totals showed after each release.
+
+    Releases are loaded one after another. The view is defined once, over the stored
+    table, and what it shows after each load is kept.
+    """
+    totals = table(spark, root, "area_totals")
+    base = run_dir(spark, "vintages")
+    database, store, kept = new_database(base), f"{base}/area_totals", f"{base}/seen"
+    schema = "published_on date, product string, year int, measure_count bigint, areas bigint"
+    # One value a release, so the list is short.
+    releases = [r[0] for r in totals.select("published_on").distinct().orderBy("published_on").collect()]
+    for number, day in enumerate(releases):
+        upsert_area_release(spark, totals.where(F.col("published_on") == day), store)
+        if number == 0:
+            spark.sql(f"CREATE DATABASE `{database}` LOCATION '{base}/_catalog'")
+            spark.sql(f"CREATE VIEW `{database}`.`yearly_area_totals` AS SELECT product, year, "
+                      f"SUM(measure_count) AS measure_count, COUNT(*) AS areas FROM parquet.`{store}` "
+                      "WHERE COALESCE(LOWER(local_government_area), '') <> 'total' GROUP BY product, year")
+        shown = spark.table(f"{database}.yearly_area_totals").select(
+            F.lit(day).alias("published_on"), "product", F.col("year").cast("int"), "measure_count", "areas")
+        shown.write.mode("append").parquet(kept)
+    return spark.read.schema(schema).parquet(kept) if releases else spark.createDataFrame([], schema)
+
+
 def extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The named results published as extracts."""
     return {
@@ -249,7 +334,8 @@ def export_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_json_records(spark: SparkSession, root: str) -> DataFrame:
     """The long mart's datasets written as JSON records with explicit nulls."""
-    return export_json(spark, marts.build_long_mart(spark, root), run_dir(spark, "mart_json"), "dataset")
+    return export_json(spark, marts.build_long_mart(spark, root), run_dir(spark, "mart_json"), "dataset",
+                       marts.DATASETS)
 
 
 # Titled Spark SQL statements over the statistical tables, run in order.

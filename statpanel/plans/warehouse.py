@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.text import area_class, trim_ws
-from statpanel.operators.warehouse import number_members, swap_keys
+from statpanel.operators.warehouse import extend_members, number_members, swap_keys
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import (
+    ALLEGED_OFFENDER_INCIDENTS,
+    CRIMINAL_INCIDENTS,
+    RATE,
     area_overrides,
-    current_area_rows,
-    national_totals,
+    national_trimmed,
     not_region_total,
-    offender_detail,
     suburb_rows,
     table,
 )
+from statpanel.session import ensure_checkpoint_dir
+from statpanel.sources.sinks import path_exists
 
 BUILD_AREA_DIMENSION_SQL = f"""
 WITH m AS (SELECT {q.trim('local_government_area')} AS a FROM area_totals
@@ -129,42 +134,105 @@ def build_offence_fact(spark: SparkSession, root: str) -> DataFrame:
     return offence_fact(so, dim)
 
 
-def star_schema(spark: SparkSession, root: str,
-                dimensions: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Three dimensions, four facts without subtotals, and four summary views.
+# Each product has a fact table of its own; their counts are different units.
+AREA_FACTS = {
+    "fact_criminal_incidents": CRIMINAL_INCIDENTS,
+    "fact_alleged_offender_incidents": ALLEGED_OFFENDER_INCIDENTS,
+}
+
+
+def area_product_rows(counts: DataFrame) -> DataFrame:
+    """Counts and rates summed at (product, year, area, offence) grain, without area subtotals."""
+    labels = ["product", "local_government_area", *OFFENCE_LEVELS]
+    rows = counts.select("year", *(trim_ws(c).alias(c) for c in labels), "measure_count", RATE)
+    return (not_region_total(rows).groupBy("product", "year", "local_government_area", *OFFENCE_LEVELS)
+            .agg(F.sum("measure_count").alias("measure_count"), F.sum(RATE).alias("rate_per_100000")))
+
+
+NATIONAL_FACT_KEY = ["year_end", "financial_year", "jurisdiction", "sex", "age_group", "principal_offence",
+                     "offence_level"]
+
 
-    ``dimensions`` may hold already stored dimension tables to build the facts
-    against, instead of deriving them again.
+def national_fact(national: DataFrame) -> DataFrame:
+    """Every published national figure once, however many workbooks and tables print it.
+
+    The count and rate come together from the row with the greatest count, then rate.
     """
-    so = suburb_rows(spark, root)
-    at = table(spark, root, "area_totals")
-    lookup = table(spark, root, "area_lookup")
-    profiles = table(spark, root, "offender_profiles")
-    series = table(spark, root, "statewide_series")
-    national = table(spark, root, "national_offenders")
-    dims = dimensions or {}
-    dim_area = dims["dim_area"] if "dim_area" in dims else area_dimension(at, so, lookup)
-    dim_period = dims["dim_period"] if "dim_period" in dims else period_dimension([so, at, profiles, series])
-    dim_offence = dims["dim_offence"] if "dim_offence" in dims else offence_dimension(so)
-    fact_offences = offence_fact(so, dim_area, dim_offence)
-    fact_area_totals = swap_keys(current_area_rows(at).drop("published_on"),
-                                 [(dim_area, ["local_government_area"], "lga_key")]).drop("police_region")
-    detail = offender_detail(profiles)
-    fact_offenders = (detail.groupBy("year", "sex", "age_group")
-                            .agg(F.sum("alleged_offender_incidents").alias("alleged_offender_incidents")))
-    fact_national = national_totals(national)
-    views = {
-        "view_offences_by_year": fact_offences.groupBy("year").agg(F.sum("offence_count").alias("offence_count")),
-        "view_area_products_by_year": fact_area_totals.groupBy("product", "year").agg(
-            F.sum("measure_count").alias("measure_count")),
-        "view_offenders_by_year": fact_offenders.groupBy("year").agg(
-            F.sum("alleged_offender_incidents").alias("alleged_offender_incidents")),
-        "view_national_by_jurisdiction": fact_national,
-    }
+    figures = ["offender_count", "rate_per_100000_age_10_plus"]
+    return (national_trimmed(national).groupBy(*NATIONAL_FACT_KEY).agg(F.max(F.struct(*figures)).alias("best"))
+            .select(*NATIONAL_FACT_KEY, *(f"best.{c}" for c in figures)))
+
+
+# Star-schema tables stored partitioned, by the column queries filter on.
+STAR_PARTITIONS = {"fact_offences": ("year",)}
+# The facts on shared area and offence keys, each with its count.
+FACT_COUNTS = {
+    "fact_offences": "offence_count",
+    "fact_criminal_incidents": "measure_count",
+    "fact_alleged_offender_incidents": "measure_count",
+}
+# Each summary view with the fact that it reads.
+SUMMARY_VIEWS = {
+    "view_offences_by_year": (
+        "fact_offences", "SELECT year, SUM(offence_count) AS recorded_offences FROM {fact} GROUP BY year"),
+    "view_incidents_by_year": (
+        "fact_criminal_incidents", "SELECT year, SUM(measure_count) AS criminal_incidents FROM {fact} GROUP BY year"),
+    "view_offender_incidents_by_year": (
+        "fact_alleged_offender_incidents",
+        "SELECT year, SUM(measure_count) AS alleged_offender_incidents FROM {fact} GROUP BY year"),
+    "view_national_by_jurisdiction": (
+        "fact_national_offenders",
+        "SELECT year_end, jurisdiction, MAX(offender_count) AS offenders FROM {fact} WHERE offence_level = 'total' "
+        "AND sex = 'Persons' AND age_group = 'All ages 10+' GROUP BY year_end, jurisdiction"),
+}
+
+
+def register_keys(spark: SparkSession, path: str, first: DataFrame, rows: Sequence[DataFrame], natural: list[str],
+                  key: str) -> DataFrame:
+    """Keys of every member that ``first`` or any of ``rows`` holds, kept in a registry that only grows.
+
+    The first run takes over the keys of ``first``. From then on stored keys stay as they
+    are, and members that are new get the numbers after the last one. One job at a time
+    may register.
+    """
+    known = spark.read.parquet(path) if path_exists(spark, path) else first.select(*natural, key)
+    members = first.select(*natural)
+    for frame in rows:
+        members = members.unionByName(frame.select(*natural).distinct())
+    # Every key is computed before the registry is written.
+    every = extend_members(known, members, natural, key).select(*natural, F.col(key).cast("int").alias(key))
+    if path_exists(spark, path):
+        every = every.where(F.col(key) > F.coalesce(known.agg(F.max(key)).scalar(), F.lit(0)))
+    ensure_checkpoint_dir(spark)
+    every.checkpoint().write.mode("append").parquet(path)
+    return spark.read.schema(every.schema).parquet(path)
+
+
+def star_tables(spark: SparkSession, root: str, registry: str) -> dict[str, DataFrame]:
+    """Three dimensions and the four facts without subtotals that share them.
+
+    Recorded offences, criminal incidents and alleged offender incidents use the same
+    area and offence keys, taken from the key registry at ``registry``. National figures
+    count other units over other years and carry their own labels.
+    """
+    offences = not_region_total(suburb_rows(spark, root)).where("year IS NOT NULL")
+    products = area_product_rows(table(spark, root, "area_offence_counts")).where("year IS NOT NULL")
+    known_areas = area_dimension(table(spark, root, "area_totals"), offences, table(spark, root, "area_lookup"))
+    areas = register_keys(spark, f"{registry}/area", known_areas, [offences, products], ["local_government_area"],
+                          "lga_key")
+    kinds = register_keys(spark, f"{registry}/offence", offence_dimension(offences), [products], OFFENCE_LEVELS,
+                          "offence_key")
+    dim_area = areas.join(known_areas.drop("lga_key"), "local_government_area", "left").select(
+        "lga_key", "local_government_area", "police_region",
+        F.coalesce("metro_regional", area_class("police_region", F.lit(False))).alias("metro_regional"))
+    keyed = swap_keys(products, [(areas, ["local_government_area"], "lga_key"), (kinds, OFFENCE_LEVELS, "offence_key")])
+    keyed = keyed.select("product", "year", "lga_key", "offence_key", "measure_count", "rate_per_100000")
     return {
-        "dim_area": dim_area, "dim_period": dim_period, "dim_offence": dim_offence,
-        "fact_offences": fact_offences, "fact_area_totals": fact_area_totals,
-        "fact_offenders": fact_offenders, "fact_national_offenders": fact_national,
-        **views,
+        "dim_area": dim_area,
+        "dim_period": period_dimension([table(spark, root, n) for n in (
+            "suburb_offences", "area_offence_counts", "area_totals", "offender_profiles", "statewide_series")]),
+        "dim_offence": kinds.select("offence_key", *OFFENCE_LEVELS),
+        "fact_offences": offence_fact(offences, areas, kinds),
+        **{name: keyed.where(F.col("product") == product).drop("product") for name, product in AREA_FACTS.items()},
+        "fact_national_offenders": national_fact(table(spark, root, "national_offenders")),
     }
-

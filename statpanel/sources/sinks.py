@@ -1,17 +1,17 @@
 """Writers: Parquet tables, CSV and JSON extracts, and catalog tables.
 
-Every writer returns a small manifest DataFrame read back from what was
-written, so a caller can check the output without holding results in the
-driver. Paths come from the caller; writers only create what they write.
+Every writer returns a small manifest DataFrame, counted while the rows were
+written, so a caller can check the output without reading it again. Paths come from the caller; writers only create what they write.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,81 +53,94 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     w.parquet(path)
 
 
-def parquet_manifest(spark: SparkSession, paths: Mapping[str, str], name_col: str = "table_name") -> DataFrame:
-    """One row per written table with its row count, read back from storage."""
-    out = None
-    for name, path in paths.items():
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(name_col), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None], *counts: Column) -> dict[str, int]:
+    """Write ``df`` and return what was counted on the way: row_count and any other ``counts``.
+
+    The figures are taken while the rows pass, so nothing is read back to count it.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("row_count"), *counts))
+    return seen.get
+
+
+def manifest_of(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A short table of what a job wrote."""
+    return spark.createDataFrame(rows, schema)
 
 
 def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], root: str,
                  partitions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Replace each named table under ``root``; returns (table_name, row_count)."""
-    paths = {name: f"{root.rstrip('/')}/{name}" for name in frames}
-    run_concurrently([
-        (lambda df=df, path=paths[name], parts=(partitions or {}).get(name, ()): write_parquet(df, path, parts))
-        for name, df in frames.items()])
-    return parquet_manifest(spark, paths)
+    """Write each named table under ``root``; returns (table_name, row_count)."""
+    counts: dict[str, int] = {}
+
+    def write(name: str) -> None:
+        path, parts = f"{root.rstrip('/')}/{name}", (partitions or {}).get(name, ())
+        counts[name] = write_counted(frames[name], lambda df: write_parquet(df, path, parts))["row_count"]
+
+    run_concurrently([lambda name=name: write(name) for name in frames])
+    return manifest_of(spark, [(name, counts[name]) for name in frames], "table_name string, row_count bigint")
+
+
+def point_table(spark: SparkSession, database: str, name: str, path: str, columns: Sequence[str]) -> None:
+    """Let a catalog table show the Parquet files at ``path``: one change of the catalog."""
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {listed} FROM parquet.`{path}`")
+
+
+def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], root: str, database: str,
+                   partitions: Mapping[str, Sequence[str]] | None = None, skip_empty: bool = False) -> DataFrame:
+    """Replace tables of a catalog database; returns (table_name, row_count).
+
+    New files go to a folder of their own, and the catalog is switched to them when all
+    tables are complete. A job that dies before leaves every table as it was, and readers
+    of the old files aren't disturbed. Old folders stay until their owner removes them.
+    ``skip_empty`` leaves a table alone when its new version has no rows.
+    """
+    version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    written = write_tables(spark, frames, version, partitions)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root.rstrip('/')}/_catalog'")
+    for name, rows in written.collect():
+        if not rows:
+            if skip_empty:
+                continue
+            # Without rows a partitioned table has no files that could tell its columns.
+            write_parquet(frames[name].limit(0), f"{version}/{name}")
+        point_table(spark, database, name, f"{version}/{name}", frames[name].columns)
+    return written
 
 
 def export_csv(spark: SparkSession, frames: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Each named result as a CSV folder with a header row; returns
-    (name, path, row_count) read back from the files."""
+    """Each named result as a CSV folder with a header row; returns (name, path, row_count)."""
     paths = {name: f"{root.rstrip('/')}/{slug(name)}" for name in frames}
-    run_concurrently([
-        (lambda df=df, path=paths[name]: df.write.mode("overwrite").option("header", True).csv(path))
-        for name, df in frames.items()])
-    out = None
-    for name in frames:
-        path = paths[name]
-        back = spark.read.option("header", True).csv(path)
-        part = back.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("name"), F.lit(path).alias("path"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def export_json(spark: SparkSession, df: DataFrame, root: str, partition_by: str,
-                one_file_per_value: bool = False) -> DataFrame:
-    """JSON records with missing values written as explicit nulls, one folder per
-    ``partition_by`` value; returns (value, records) read back from the files.
+    counts: dict[str, int] = {}
 
-    ``one_file_per_value`` gathers each value's records into one task first,
-    which suits small results only.
-    """
-    out = df.repartition(partition_by) if one_file_per_value else df
-    (out.write.mode("overwrite").option("ignoreNullFields", False)
-        .partitionBy(partition_by).json(root))
-    back = spark.read.schema(df.schema).json(root)
-    return back.groupBy(partition_by).agg(F.count(F.lit(1)).alias("records"))
+    def write(name: str) -> None:
+        counts[name] = write_counted(frames[name], lambda df: df.write.mode("overwrite").option("header", True)
+                                     .csv(paths[name]))["row_count"]
 
+    run_concurrently([lambda name=name: write(name) for name in frames])
+    return manifest_of(spark, [(name, paths[name], counts[name]) for name in frames],
+                       "name string, path string, row_count bigint")
 
-def save_catalog_tables(spark: SparkSession, frames: Mapping[str, DataFrame], database: str, location: str,
-                        jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace tables in a catalog database (or over JDBC when a URL is given),
-    skipping empty frames. Returns (table_name, status, row_count)."""
+
+def export_json(spark: SparkSession, df: DataFrame, root: str, partition_by: str, values: Sequence[str]) -> DataFrame:
+    """JSON records with missing values written as explicit nulls, one folder per
+    ``partition_by`` value; returns (value, records) for those of ``values`` that occur."""
+    each = [F.count_if(F.col(partition_by) == value).alias(f"n{i}") for i, value in enumerate(values)]
+    seen = write_counted(df, lambda out: out.write.mode("overwrite").option("ignoreNullFields", False)
+                         .partitionBy(partition_by).json(root), *each)
+    rows = [(value, seen[f"n{i}"]) for i, value in enumerate(values) if seen[f"n{i}"]]
+    return manifest_of(spark, rows, f"{partition_by} string, records bigint")
+
+
+def save_jdbc_tables(spark: SparkSession, frames: Mapping[str, DataFrame], url: str,
+                     properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace tables of a database behind a JDBC address, leaving those alone whose frame
+    is empty. Returns (table_name, row_count)."""
     rows = []
-    if jdbc_url is None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name, df in frames.items():
-        if df.isEmpty():
-            rows.append((name, "skipped_empty"))
-            continue
-        if jdbc_url is not None:
-            df.write.mode("overwrite").jdbc(jdbc_url, name, properties=dict(jdbc_properties or {}))
-        else:
-            (df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{name}")
-               .saveAsTable(f"`{database}`.`{name}`"))
-        rows.append((name, "replaced"))
-    out = None
-    for name, status in rows:
-        if status == "replaced" and jdbc_url is None:
-            part = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
-        else:
-            part = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
-        part = part.select(F.lit(name).alias("table_name"), F.lit(status).alias("status"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+        count = 0 if df.isEmpty() else write_counted(
+            df, lambda out, name=name: out.write.mode("overwrite").jdbc(url, name, properties=dict(properties or {}))
+        )["row_count"]
+        rows.append((name, count))
+    return manifest_of(spark, rows, "table_name string, row_count bigint")

@@ -4,9 +4,14 @@ Landed files are read as a file stream. Progress lives in the checkpoint, so
 a restarted job resumes where it stopped. A landing is a folder: all files in
 it that hold cells of a workbook belong together, even if they arrive in
 several micro-batches. The first landing of a workbook counts; later landings
-of the same workbook are left out. The store remembers which landing each
-workbook came from and which cells it holds, so a batch replayed after a
-failure adds nothing twice, and stored cells are never rewritten.
+of the same workbook are left out.
+
+A ledger beside the cells has a line for each workbook and batch, written
+before the batch's cells. A batch looks up its own workbooks there. Only for a
+workbook that an earlier or an interrupted batch has begun are stored cells
+read, and only those of the batches named. So a replayed batch adds nothing
+twice, stored cells are never rewritten, and a batch's cost doesn't grow with
+the cells in the store.
 """
 
 from __future__ import annotations
@@ -14,33 +19,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statpanel.session import ensure_checkpoint_dir
 from statpanel.sources.sinks import path_exists
 
 RAW_CELL_SCHEMA = "workbook string, sheet string, row int, col int, value string"
-STORE_SCHEMA = f"{RAW_CELL_SCHEMA}, landing string"
+LEDGER_SCHEMA = "workbook string, landing string, batch bigint"
 CELL_KEY = ["workbook", "sheet", "row", "col"]
+# Spark skips names that begin with an underscore when it reads the store.
+LEDGER = "_ledger"
+
+
+def _ledger(spark: SparkSession, store: str) -> DataFrame:
+    path = f"{store}/{LEDGER}"
+    return (spark.read.schema(LEDGER_SCHEMA).parquet(path) if path_exists(spark, path)
+            else spark.createDataFrame([], LEDGER_SCHEMA))
 
 
 def _store_batch(spark: SparkSession, store: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("landing", F.regexp_replace("_file", "/[^/]*$", ""))
-        order = [F.asc("_new"), F.asc("_mtime"), F.asc("landing")]
         offers = landed.groupBy("workbook", "landing").agg(F.min("_mtime").alias("_mtime"))
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store) if path_exists(spark, store) else None
-        if stored is None:
-            offers = offers.withColumn("_new", F.lit(True))
-        else:
-            held = stored.select("workbook", F.col("landing").alias("_held")).distinct()
-            offers = (offers.join(held, "workbook", "left").withColumn("_new", F.col("_held").isNull())
-                            .filter(F.col("_new") | (F.col("_held") == F.col("landing"))))
-        first = F.row_number().over(Window.partitionBy("workbook").orderBy(*order))
-        chosen = offers.withColumn("_k", first).filter(F.col("_k") == 1).select("workbook", "landing")
-        cells = landed.join(chosen, ["workbook", "landing"], "left_semi").select(*CELL_KEY, "value", "landing")
+        ledger = _ledger(spark, store)
+        held = ledger.groupBy("workbook").agg(F.first("landing").alias("_held"),
+                                              F.collect_set("batch").alias("_batches"))
+        offers = offers.join(held, "workbook", "left").where("_held IS NULL OR _held = landing")
+        first = F.row_number().over(Window.partitionBy("workbook").orderBy("_mtime", "landing"))
+        ensure_checkpoint_dir(spark)
+        chosen = offers.withColumn("_k", first).where("_k = 1").select("workbook", "landing", "_batches").checkpoint()
+        begun = [r[0] for r in chosen.select(F.explode("_batches")).distinct().collect()]
+        named = chosen.where(~F.array_contains(F.coalesce("_batches", F.array()), F.lit(batch_id)))
+        (named.select("workbook", "landing", F.lit(batch_id).cast("bigint").alias("batch"))
+         .coalesce(1).write.mode("append").parquet(f"{store}/{LEDGER}"))
+        cells = landed.join(chosen, ["workbook", "landing"], "left_semi").select(*CELL_KEY, "value")
         cells = cells.dropDuplicates(CELL_KEY)
-        if stored is not None:
-            cells = cells.join(stored.select(*CELL_KEY), CELL_KEY, "left_anti")
+        earlier = [path for path in (f"{store}/batch={b}" for b in begun) if path_exists(spark, path)]
+        if earlier:
+            known = spark.read.schema(RAW_CELL_SCHEMA).option("basePath", store).parquet(*earlier)
+            cells = cells.join(known.select(*CELL_KEY), CELL_KEY, "left_anti")
         # One task per workbook writes its cells, so each workbook lands as one file.
-        cells.repartition("workbook").write.mode("append").partitionBy("workbook").parquet(store)
+        (cells.repartition("workbook").write.mode("append").partitionBy("workbook")
+         .parquet(f"{store}/batch={batch_id}"))
     return handle
 
 
@@ -59,6 +77,6 @@ def ingest_landed_cells(spark: SparkSession, landing: str, store: str, checkpoin
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
-    if not path_exists(spark, store):
+    if not path_exists(spark, f"{store}/{LEDGER}"):
         return spark.createDataFrame([], RAW_CELL_SCHEMA)
     return spark.read.schema(RAW_CELL_SCHEMA).parquet(store).select(*CELL_KEY, "value")

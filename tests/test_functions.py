@@ -77,3 +77,10 @@ def test_whole_numbers_from_text(spark):
     values = ["10", " 12 ", "12.0", "12.5", "np", "-", "NaN", "", None, "1e3", "-7", "Infinity", "1,000"]
     assert one_col(spark, values, whole_number) == [10, 12, 12, None, None, None, None, None, None, 1000, -7,
                                                     None, None]
+
+
+def test_whole_numbers_are_told_from_their_digits(spark):
+    values = ["12", " 12 ", "12.0", "-3.00", "+7", ".0", "0e5", "1.2e1", "1200e-2", "12e0", "9223372036854775807",
+              "12.5", "1e-20", "12.0000000000000000001", "1205e-2", "9223372036854775808", "1e40", "1e-99999999999",
+              "", "np", "-", "NaN", "Infinity", "1 2", "0x1", ".", None]
+    assert one_col(spark, values, whole_number) == [12, 12, 12, -3, 7, 0, 0, 12, 12, 12, 2**63 - 1] + [None] * 16

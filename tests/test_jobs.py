@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from statpanel.plans import requests as rq
 from statpanel.plans import storage
 from statpanel.plans.base import current_area_totals, suburb_rows, table
+from statpanel.sources.sinks import replace_tables
+from statpanel.sources.tables import SCHEMAS
 from statpanel.sources.workbooks import read_workbook_cells
 
 
@@ -21,22 +23,41 @@ def scratch():
     return tempfile.mkdtemp(prefix="statpanel-test-")
 
 
+@pytest.fixture
+def database(scratch):
+    return "test_" + scratch.rsplit("-", 1)[-1]
+
+
 def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
-def test_rebuild_is_repeatable_and_keeps_the_audit_log(spark, data_dir, scratch):
+def test_rebuild_is_repeatable_and_keeps_the_audit_log(spark, data_dir, scratch, database):
     root = f"{data_dir}/odd"
     log = table(spark, root, "request_log")
-    log.write.parquet(f"{scratch}/request_log")
-    first = {r.table_name: r.row_count for r in storage.rebuild_tables(spark, root, scratch).collect()}
-    second = {r.table_name: r.row_count for r in storage.rebuild_tables(spark, root, scratch).collect()}
+    replace_tables(spark, {"request_log": log}, scratch, database)
+    first = {r.table_name: r.row_count for r in storage.rebuild_tables(spark, root, scratch, database).collect()}
+    second = {r.table_name: r.row_count for r in storage.rebuild_tables(spark, root, scratch, database).collect()}
     assert first == second
     for name, n in first.items():
-        assert n == table(spark, root, name).dropna(how="all").count()
-    assert rows_of(spark.read.parquet(f"{scratch}/request_log")) == rows_of(log)
-    stored = spark.read.parquet(f"{scratch}/area_breakdowns")
-    assert "measure_count" in stored.columns
+        assert n == table(spark, root, name).dropna(how="all").count() == spark.table(f"{database}.{name}").count()
+    assert rows_of(spark.table(f"{database}.request_log")) == rows_of(log)
+    assert "measure_count" in spark.table(f"{database}.area_breakdowns").columns
+
+
+def test_a_failed_write_leaves_the_old_tables(spark, scratch, database):
+    part = {"a": ["part"]}
+    old = {"a": spark.range(3).withColumn("part", F.lit("x")), "b": spark.range(5)}
+    replace_tables(spark, old, scratch, database, part)
+    fails = spark.range(100).repartition(4).selectExpr("if(id = 77, raise_error('stopped half-way'), id) AS id")
+    with pytest.raises(Exception, match="stopped half-way"):
+        replace_tables(spark, {"a": old["a"].limit(1), "b": fails}, scratch, database, part)
+    assert (spark.table(f"{database}.a").count(), spark.table(f"{database}.b").count()) == (3, 5)
+    reader = spark.table(f"{database}.b")
+    replace_tables(spark, {"a": old["a"].limit(0), "b": spark.range(7)}, scratch, database, part)
+    assert reader.count() == 5
+    assert (spark.table(f"{database}.a").count(), spark.table(f"{database}.b").count()) == (0, 7)
+    assert spark.table(f"{database}.a").columns == ["id", "part"]
 
 
 def test_upsert_is_order_independent_and_idempotent(spark, data_dir, scratch):
@@ -108,6 +129,43 @@ def test_workbook_reader_picks_sheets_and_columns(spark, scratch):
     assert got == [("book.xlsx", "Table 1", 0, 0, "Title"), ("book.xlsx", "Table 1", 5, 1, "2024–25")]
 
 
+def test_a_sheet_is_read_cell_by_cell():
+    """The cells of a large sheet, made up for the test, never lie in memory together."""
+    import tracemalloc
+
+    from statpanel.sources.workbooks import decode_sheet, list_sheets
+
+    book = _xlsx({"Big": [(f"{'ABCDEFGH'[i % 8]}{i // 8 + 1}", f"value {i}") for i in range(80000)]})
+    (title, cells, shared), = list_sheets(book)
+    tracemalloc.start()
+    count = sum(value == f"value {row * 8 + col}" for row, col, value in decode_sheet(cells, shared))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (title, count) == ("Big", 80000) and peak < 3e6
+
+
+def test_an_interrupted_batch_is_taken_in_once(spark, scratch):
+    """Batches run again after they stopped between the ledger and the last cells."""
+    from statpanel.streaming import landing
+
+    schema = "workbook string, sheet string, row int, col int, value string, _file string, _mtime timestamp"
+    cells = spark.range(40).selectExpr("if(id < 20, 'a', 'b') AS workbook", "'s' AS sheet", "int(id) AS row", "0 AS col",
+                                       "string(id) AS value", "'/in/one/x' AS _file", "timestamp '2024-01-01' AS _mtime")
+    handle = landing._store_batch(spark, f"{scratch}/store")
+    # What a stopped job leaves: its line in the ledger and some of the cells.
+    spark.createDataFrame([("a", "/in/one", 0)], landing.LEDGER_SCHEMA).write.parquet(f"{scratch}/store/{landing.LEDGER}")
+    cells.where("row < 7").drop("_file", "_mtime").write.partitionBy("workbook").parquet(f"{scratch}/store/batch=0")
+    handle(cells.to(spark.createDataFrame([], schema).schema), 0)
+    handle(cells, 0)
+    late = cells.selectExpr("workbook", "sheet", "row + 30 AS row", "col", "'late' AS value", "_file", "_mtime")
+    handle(late.where("workbook = 'b'"), 1)
+    handle(late.withColumn("_file", F.lit("/in/two/x")), 2)
+    stored = spark.read.schema(landing.RAW_CELL_SCHEMA).parquet(f"{scratch}/store").select("workbook", "row", "value")
+    expected = [("a" if i < 20 else "b", i, str(i)) for i in range(40)] + [("b", i + 30, "late") for i in range(20, 40)
+                                                                            if i + 30 >= 40]
+    assert rows_of(stored) == sorted(expected, key=lambda row: tuple((False, str(v)) for v in row))
+
+
 def test_named_statements_are_numbered(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     frames = {"suburb_offences": table(spark, root, "suburb_offences")}
@@ -117,14 +175,14 @@ def test_named_statements_are_numbered(spark, data_dir, scratch):
     assert got == [(1, "01_rows"), (2, "02_years")]
 
 
-def test_refresh_source_replaces_one_publisher_only(spark, data_dir, scratch):
+def test_refresh_source_replaces_one_publisher_only(spark, data_dir, scratch, database):
     root = f"{data_dir}/sf0.001"
-    storage.rebuild_tables(spark, root, scratch)
-    before = rows_of(spark.read.parquet(f"{scratch}/suburb_offences").select("year").distinct())
-    written = {r.table_name for r in storage.refresh_source(spark, f"{data_dir}/odd", scratch, "national").collect()}
-    assert written == {"national_offenders"}
-    assert rows_of(spark.read.parquet(f"{scratch}/suburb_offences").select("year").distinct()) == before
-    assert spark.read.parquet(f"{scratch}/national_offenders").count() == table(
+    storage.rebuild_tables(spark, root, scratch, database)
+    before = rows_of(spark.table(f"{database}.suburb_offences"))
+    written = storage.refresh_source(spark, f"{data_dir}/odd", scratch, database, "national").collect()
+    assert {r.table_name for r in written} == {"national_offenders"}
+    assert rows_of(spark.table(f"{database}.suburb_offences")) == before
+    assert spark.table(f"{database}.national_offenders").count() == table(
         spark, f"{data_dir}/odd", "national_offenders").dropna(how="all").count()
 
 
@@ -195,3 +253,36 @@ def test_inventory_lists_added_columns(spark, data_dir):
     spark.range(3).selectExpr("id", "'x' AS added").write.parquet(path)
     rows = table_inventory([("t", spark.read.parquet(path))]).collect()
     assert [(r.column_name, r.data_type, r.row_count) for r in rows] == [("id", "bigint", 3), ("added", "string", 3)]
+
+
+def test_keys_in_use_never_change(spark, scratch, database):
+    """A second publication brings a new area and a new offence that sort before the old ones."""
+    def tables(version, areas, offence):
+        root = f"{scratch}/{version}"
+        rows = {
+            "suburb_offences": [(2020, "March", a, 1, "Town", offence, "s", "g", 5) for a in areas],
+            "area_offence_counts": [("Criminal incidents", 2020, "North", f"{a} Shire", offence, "s", None, 2, 1.5)
+                                    for a in areas] + [("Criminal incidents", 2020, "North", " TOTAL", "A", "s", None, 9, 1.5)],
+            "area_totals": [], "area_lookup": [], "offender_profiles": [], "statewide_series": [],
+            "national_offenders": [],
+        }
+        for name, some in rows.items():
+            spark.createDataFrame(some, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+        return root
+
+    storage.publish_star(spark, tables("one", ["Oak"], "B"), scratch, database)
+    first = {r.local_government_area: r.lga_key for r in spark.table(f"{database}.dim_area").collect()}
+    assert first == {"Oak": 1, "Oak Shire": 2}
+    yearly = spark.sql(f"SELECT recorded_offences FROM {database}.view_offences_by_year")
+    assert yearly.first()[0] == 5
+    storage.publish_star(spark, tables("two", ["Ash", "Oak"], "A"), scratch, database)
+    second = {r.local_government_area: r.lga_key for r in spark.table(f"{database}.dim_area").collect()}
+    assert second == first | {"Ash": 3, "Ash Shire": 4}
+    offences = {r.offence_division: r.offence_key for r in spark.table(f"{database}.dim_offence").collect()
+                if r.offence_subgroup}
+    assert offences["B"] == 1 and offences["A"] > 1
+    # The view was defined over the fact, so it shows what the fact holds now.
+    assert spark.sql(f"SELECT recorded_offences FROM {database}.view_offences_by_year").first()[0] == 10
+    facts = spark.table(f"{database}.fact_criminal_incidents").join(spark.table(f"{database}.dim_area"), "lga_key")
+    assert sorted((r.local_government_area, r.measure_count) for r in facts.collect()) == [
+        ("Ash Shire", 2), ("Oak Shire", 2)]

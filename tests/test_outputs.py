@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from statpanel.plans import areas, crosstabs, marts, offences, quality, statewide, storage
+from statpanel.plans import areas, crosstabs, marts, offences, quality, statewide, storage, summaries
 from statpanel.plans.base import current_area_rows, table
 from statpanel.sources.sinks import export_json
 
@@ -109,7 +109,7 @@ def test_long_mart_shape(spark, root):
     mart = marts.build_long_mart(spark, root)
     assert len(mart.columns) == 28
     names = [r[0] for r in mart.select("dataset").distinct().collect()]
-    assert len(names) == 24
+    assert len(names) == 24 and set(names) == set(marts.DATASETS)
     area = mart.filter(F.col("dataset").startswith("area_") & F.col("figure").isNull())
     assert area.count() == 0
     products = {r[0] for r in mart.filter(F.col("dataset") == "product_trends")
@@ -131,7 +131,7 @@ def test_headline_counts_match_stacked_products(spark, root):
 def test_json_records_round_trip_with_nulls(spark, root):
     target = tempfile.mkdtemp(prefix="statpanel-test-")
     mart = marts.build_long_mart(spark, root)
-    manifest = {r.dataset: r.records for r in export_json(spark, mart, target, "dataset").collect()}
+    manifest = {r.dataset: r.records for r in export_json(spark, mart, target, "dataset", marts.DATASETS).collect()}
     expected = {r[0]: r[1] for r in mart.groupBy("dataset").count().collect()}
     assert manifest == expected
     sample = spark.read.text(f"{target}/*/*.json").first()
@@ -147,9 +147,60 @@ def test_extracts_round_trip(spark, root):
 
 def test_star_schema_keeps_fact_totals(spark, root):
     target = tempfile.mkdtemp(prefix="statpanel-test-")
-    manifest = {r.table_name: r for r in storage.star_schema_manifest(spark, root, target).collect()}
-    assert {r.kind for r in manifest.values()} == {"dimension", "fact", "view"}
-    assert len([n for n, r in manifest.items() if r.kind == "fact"]) == 4
+    database = "star_" + target.rsplit("-", 1)[-1]
+    manifest = {r.table_name: r for r in storage.publish_star(spark, root, target, database).collect()}
+    kinds = [r.kind for r in manifest.values()]
+    assert (kinds.count("dimension"), kinds.count("fact"), kinds.count("view")) == (3, 4, 4)
     fact = offences.annual_totals(spark, root).agg(F.sum("offence_count")).collect()[0][0]
-    stored = spark.read.parquet(f"{target}/fact_offences").agg(F.sum("offence_count")).collect()[0][0]
+    stored = spark.table(f"{database}.fact_offences").agg(F.sum("offence_count")).collect()[0][0]
     assert stored == fact
+    for name in ("fact_offences", "fact_criminal_incidents", "fact_alleged_offender_incidents"):
+        rows = spark.table(f"{database}.{name}")
+        assert rows.where("lga_key IS NULL OR offence_key IS NULL").count() == 0
+        assert rows.count() == rows.select("year", "lga_key", "offence_key").distinct().count() == manifest[name].row_count
+
+
+def test_reduced_tables_give_the_same_results(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        whole = f"{data_dir}/{folder}"
+        reduced = summaries.reduced_tables(spark, whole)
+        for query in (offences.annual_change, offences.division_breakdown, offences.subdivision_change,
+                      offences.fastest_moving_subgroups, offences.dominant_division, areas.area_product_profile,
+                      areas.area_year_change, areas.long_term_change, areas.metro_regional_summary, areas.top_areas):
+            assert sorted(map(str, query(spark, reduced).collect())) == sorted(map(str, query(spark, whole).collect()))
+
+
+def test_only_changed_periods_are_profiled_again(spark):
+    from statpanel.operators.quality import ProfileSpec, profile_tables, refresh_profiles
+
+    path = tempfile.mkdtemp(prefix="statpanel-test-") + "/profiles"
+    spec = ProfileSpec("t", "n", "rate", ("year", "area"), "year")
+    other = ProfileSpec("u", "n", None, ("year",), "year", area="area")
+    schema = "year int, area string, n bigint, rate double"
+    old = [(2020, "a", 1, 1.0), (2020, " a", -1, None), (2021, "b", None, -1.0), (None, "c", 3, 1.0), (2019, "x", 1, 1.0)]
+    new = [(2020, "a", 1, 1.0), (2020, " a", -1, None), (2021, "b", 4, 1.0), (2021, "b", 4, 1.0), (2022, None, 5, 1.0)]
+
+    def frames(rows):
+        return [(spec, spark.createDataFrame(rows, schema)), (other, spark.createDataFrame([], schema))]
+
+    assert refresh_profiles(spark, frames(old), path).exceptAll(profile_tables(frames(old))).count() == 0
+    # Reading a row of an unchanged year would fail.
+    guard = "if(year = 2020, raise_error('2020 was read'), n) AS n"
+    guarded = [(s, df.selectExpr("year", "area", guard, "rate")) for s, df in frames(new)]
+    found = refresh_profiles(spark, guarded, path, {"t": [2019, 2021, 2022]}).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, profile_tables(frames(new)).collect()))
+
+
+def test_quantiles_equal_numpy(spark):
+    import numpy as np
+
+    from statpanel.operators.aggregate import describe_measures
+
+    pick = np.random.default_rng(1)
+    for size in (1, 2, 3, 50, 1001):
+        a, b = pick.integers(0, 30, size).astype(float), pick.normal(size=size)
+        df = spark.createDataFrame([(float(x), float(y), None) for x, y in zip(a, b)], "a double, b double, c double")
+        found = {r.measure: r for r in describe_measures(df.union(df.limit(0)), ["a", "b", "c"]).collect()}
+        for name, values in (("a", a), ("b", b)):
+            assert np.allclose([found[name][f"p{p}"] for p in (25, 50, 75)], np.quantile(values, [0.25, 0.5, 0.75]))
+        assert found["c"].n == 0 and found["c"].p50 is None
