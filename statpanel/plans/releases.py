@@ -20,6 +20,7 @@ from statpanel.plans.base import (
     suburb_rows,
     table,
 )
+from statpanel.plans.crosstabs import tidy_cells
 from statpanel.plans.facts import BUILD_NATIONAL_FACT_SQL, national_fact
 
 NATIONAL_PRODUCT = "Unique alleged offenders"
@@ -130,3 +131,34 @@ def release_revisions(area_totals: DataFrame) -> DataFrame:
 def report_release_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How far each release revised the area figures published before it."""
     return release_revisions(table(spark, root, "area_totals"))
+
+
+NATIONAL_SERIES = ["source_table", "jurisdiction", "sex", "age_group", "principal_offence"]
+
+
+def consolidate(records: DataFrame) -> DataFrame:
+    """One current figure per national series and year, from the newest workbook with the series.
+
+    Workbooks are newer the greater their name. A series comes whole from one workbook, so a
+    figure that is suppressed there isn't filled from older ones. ``previous_count`` is the
+    count of the newest older workbook that has one, and ``workbooks`` the number of
+    workbooks with a count for the same series and year.
+    """
+    newest = F.max("source_workbook").over(Window.partitionBy(*NATIONAL_SERIES))
+    current = F.col("source_workbook") == F.col("newest")
+    known = F.col("offender_count").isNotNull()
+    figures = F.max(F.when(current, F.struct("offender_count", "rate_per_100000_age_10_plus")))
+    older = F.when(~current & known, F.col("source_workbook"))
+    merged = records.withColumn("newest", newest).groupBy("financial_year", "newest", *NATIONAL_SERIES).agg(
+        F.count_if(current).alias("held"), figures.alias("now"),
+        F.max_by("offender_count", older).alias("previous_count"),
+        F.count_distinct(F.when(known, F.col("source_workbook"))).alias("workbooks"))
+    return merged.where("held > 0").select(
+        "source_table", "financial_year", "jurisdiction", "sex", "age_group", "principal_offence",
+        F.col("newest").alias("source_workbook"), "now.offender_count", "now.rate_per_100000_age_10_plus",
+        "previous_count", (F.col("now.offender_count") - F.col("previous_count")).alias("revision"), "workbooks")
+
+
+def consolidate_national_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The current national offender figures of all landed workbooks, with their revisions."""
+    return consolidate(tidy_cells(table(spark, root, "sheet_cells")))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from statpanel.operators.warehouse import extend_members, swap_keys
 from statpanel.plans.facts import national_fact
 from statpanel.plans.releases import release_revisions, totals_against_parts
@@ -44,3 +46,35 @@ def test_a_national_figure_printed_twice_counts_once(spark):
     rows = [row("a", 7.0, 1.0), row("b", 7.0, 2.0), row("c", None, 9.0)]
     found = national_fact(spark.createDataFrame(rows, SCHEMAS["national_offenders"])).collect()
     assert [(r.sex, r.offender_count, r.rate_per_100000_age_10_plus) for r in found] == [("Persons", 7.0, 2.0)]
+
+
+def test_national_series_come_whole_from_their_newest_workbook(spark):
+    from statpanel.plans.releases import consolidate
+
+    rows = [("2020.xlsx", "T1", "2018–19", "Eastvale", 10.0, 1.0), ("2021.xlsx", "T1", "2018–19", "Eastvale", 12.0, 1.2),
+            ("2022.xlsx", "T1", "2018–19", "Eastvale", 15.0, 1.5), ("2022.xlsx", "T1", "2019–20", "Eastvale", None, 9.0),
+            ("2021.xlsx", "T1", "2019–20", "Eastvale", 20.0, 2.0), ("2021.xlsx", "T1", "2017–18", "Eastvale", 5.0, None),
+            ("2020.xlsx", "T1", "2018–19", "Westmark", 7.0, None)]
+    records = spark.createDataFrame(rows, "source_workbook string, source_table string, financial_year string, "
+                                          "jurisdiction string, offender_count double, rate_per_100000_age_10_plus double")
+    for name in ("sex", "age_group", "principal_offence"):
+        records = records.withColumn(name, F.lit("x"))
+    found = {(r.jurisdiction, r.financial_year): tuple(r)[6:] for r in consolidate(records).collect()}
+    assert found == {("Eastvale", "2018–19"): ("2022.xlsx", 15.0, 1.5, 12.0, 3.0, 3),
+                     ("Eastvale", "2019–20"): ("2022.xlsx", None, 9.0, 20.0, None, 1),
+                     ("Westmark", "2018–19"): ("2020.xlsx", 7.0, None, None, None, 1)}
+
+
+def test_the_gate_keeps_one_row_of_each_key(spark):
+    from statpanel.operators.quality import ProfileSpec
+    from statpanel.plans.gate import judge_rows
+
+    rows = [(2020, "March", "Elm", 5, 1.0), (2020, "March", "Elm", 5, 1.0), (2020, None, " ELM", 9, None),
+            (2020, "March", "elm", 9, 0.5), (None, "March", "Elm", -1, 1.0), (2020, "March", "Elm", None, -1.0),
+            (2020, "March", "Elm", -2, 1.0), (2020, "March", "Oak", 1, -0.5), (2020, "March", None, 1, 1.0)]
+    table = spark.createDataFrame(rows, "year int, year_ending string, area string, n bigint, rate double")
+    found = sorted((r.outcome, str(r.area), r.n, r.copies) for r in judge_rows(
+        table, ProfileSpec("t", "n", "rate", ("year", "area"), "year")).collect() if r.n is not None)
+    assert found == [("duplicate_key", " ELM", 9, 1), ("duplicate_key", "Elm", 5, 2), ("missing_period", "Elm", -1, 1),
+                     ("negative_count", "Elm", -2, 1), ("negative_rate", "Oak", 1, 1), ("published", "None", 1, 1),
+                     ("published", "elm", 9, 1)]
