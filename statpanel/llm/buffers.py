@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statpanel.session import run_dir
 
@@ -26,6 +27,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """The rows, stored, with a number of their own, and the name of its column.
+
+    The number tells rows apart that share an id or have none.
+    """
+    name = "row number"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), purpose), name
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts (or binary values) in a row, and the n + 1 offsets between them; null is empty."""
     column = column.cast(pa.large_binary())

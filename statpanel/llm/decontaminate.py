@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm.buffers import find_words, flat_text, mixed, pieces, span_hashes, stored
+from statpanel.llm.buffers import find_words, flat_text, mixed, numbered_rows, pieces, span_hashes, stored
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -171,7 +171,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     Returns per document the id, n_words, n_hit, n_items, ``item_ids`` (those found, as
     sorted strings) and contaminated. Null and wordless texts have no words and no hits;
     items without a word find nothing. Rows that share an id, or have none, count as one
-    document each if their texts differ in length or hits, and repeated rows stay.
+    document each if their texts differ in length or hits, and repeated rows stay. Other
+    columns are ignored, and no documents give no rows.
     """
     items = items.select(F.col(item_column).cast("string").alias("id"), F.col("text"))
     passages = stored(benchmark_passages(items), "passages")
@@ -197,15 +198,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
         "item_ids", (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
-                      text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",
+                      item_column: str = "item_id") -> DataFrame:
     """The documents without any benchmark passage, with all their columns.
 
-    Rows without an id stay.
+    Each row is judged by its own text, whatever ids repeat or are missing. No documents
+    give no rows, and without items all stay.
     """
-    found = find_contamination(docs, items, id_column, text_column, item_column)
-    return docs.join(found.where("contaminated").select(id_column).distinct(), id_column,
-                     "left_anti").select(docs.columns)
+    rows, number = numbered_rows(docs, "numbered-documents")
+    found = find_contamination(rows, items, number, text_column, item_column)
+    return rows.join(found.where("contaminated").select(number), number, "left_anti").select(docs.columns)
 
 
 def check_corpus(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The patterns catch complete email and IP addresses, card and phone numbers. A
 linear-chain conditional random field over the shapes of words adds what the patterns
-miss because it is written a little differently. It is trained on a small table of lines
+miss because it is written a little differently. It is trained on a bounded table of lines
 that the patterns labelled.
 """
 
@@ -22,10 +22,10 @@ from statpanel.llm.spans import Span, find_spans, replace_spans
 
 KINDS = ["email", "ip", "card", "phone"]
 STATES = 1 + len(KINDS)
-# The labelled table: so many short documents, and lines of at most so many words.
-FIT_DOCUMENTS = 1500
-FIT_LENGTH = 4000
-FIT_WORDS = 40
+# The labelled table has at most so many different lines. Lines of over 40 words, and words
+# of over 200 characters, make several.
+FIT_LINES = 4000
+LINE = r"(?:\S{1,200}+[^\S\n]{0,20}+){1,40}"
 
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -216,23 +216,16 @@ def likely_spans(model: ShapeModel, column: pa.Array) -> list[list[Span]]:
 
 
 def train_shapes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ShapeModel:
-    """Fit the model on a small table of lines, labelled by the fixed patterns.
+    """Fit the model on a table of ``FIT_LINES`` lines, labelled by the fixed patterns.
 
-    The table comes from ``FIT_DOCUMENTS`` different texts with digits or an at sign, by the
-    order of their hash; copies count once. A long document gives the passage around its
-    first such place. Lines of over ``FIT_WORDS`` words are left out. Without any such
-    document the model finds nothing.
+    The lines are taken from all whole texts, by the order of their hash, among those with
+    digits or an at sign; copies count once. Without any such line the model finds nothing.
     """
-    text, telling = F.col(text_column), "[0-9]{3}|@"
-    start = F.greatest(F.lit(1), F.regexp_instr(text, F.lit(telling)) - FIT_LENGTH // 2)
-    # Words that the passage's ends may have cut are left out.
-    passage = F.regexp_replace(F.substring(text, start, F.lit(FIT_LENGTH)), r"^\S+|\S+$", "")
-    found = (docs.where(text.rlike(telling))
-             .select(F.when(F.length(text) <= FIT_LENGTH, text).otherwise(passage).alias("text"))
-             .withColumn("hash", F.xxhash64("text")))
+    lines = (docs.select(F.explode(F.regexp_extract_all(F.col(text_column), F.lit(LINE), F.lit(0))).alias("text"))
+             .where(F.col("text").rlike("[0-9]{3}|@")).withColumn("hash", F.xxhash64("text")))
     # Only hashes are compared across all documents.
-    least = [row.hash for row in found.select("hash").distinct().orderBy("hash").limit(FIT_DOCUMENTS).collect()]
-    chosen = found.where(F.col("hash") <= max(least)).distinct().orderBy("hash", "text") if least else found.limit(0)
+    least = [row.hash for row in lines.select("hash").distinct().orderBy("hash").limit(FIT_LINES).collect()]
+    chosen = lines.where(F.col("hash") <= max(least)).distinct().orderBy("hash", "text") if least else lines.limit(0)
     texts = pa.array(chosen.toArrow()["text"].to_pylist(), pa.string())
     if not len(texts):
         steps = np.zeros((STATES, STATES))
@@ -245,12 +238,7 @@ def train_shapes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for start, end, kind in sure_spans(one):
             states[a:b][(low < end) & (high > start)] = 1 + KINDS.index(kind)
     sizes = np.diff(np.append(first, len(starts)))
-    telling = np.add.reduceat(states > 0, first) > 0
-    kept = (sizes <= FIT_WORDS) & (telling | (np.arange(len(first)) % 4 == 0))
-    if not kept.any():
-        kept = sizes == sizes.min()
-    return fit_shapes(_padded(shapes, first[kept], sizes[kept]),
-                      np.maximum(_padded(states, first[kept], sizes[kept]), 0))
+    return fit_shapes(_padded(shapes, first, sizes), np.maximum(_padded(states, first, sizes), 0))
 
 
 def _finder(model: ShapeModel):

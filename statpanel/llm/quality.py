@@ -20,9 +20,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from statpanel.llm.buffers import find_words, flat_text, pieces, span_hashes
 
 PASSAGE_BYTES = 512
-# Fitting takes at most so many labelled documents, and so many passages of each.
+# Fitting takes at most so many labelled documents. A text with more passages than this is
+# cut into longer ones, so that all of it counts.
 FIT_DOCUMENTS = 4000
-FIT_PASSAGES = 48
+FIT_PASSAGES = 256
 THRESHOLD = 0.3
 HIDDEN, GATES = 16, 8
 
@@ -70,6 +71,13 @@ def passage_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def longer_passages(features: np.ndarray, most: int = FIT_PASSAGES) -> np.ndarray:
+    """The passages of a text, with neighbours averaged where there are more than ``most``."""
+    starts = np.unique(np.arange(most) * len(features) // most)
+    sizes = np.diff(np.append(starts, len(features)))
+    return np.add.reduceat(features, starts) / sizes[:, None].astype(np.float32)
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Weights: passage encoder, the two halves of the attention gate, and the scorer."""
@@ -140,9 +148,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
                      text_column: str = "text", label_column: str = "quality") -> AttentionModel | None:
     """Fit the classifier on labelled documents that are not held out.
 
-    At most ``FIT_DOCUMENTS`` of them are taken, by the order of a hash of their id, and
-    of very long ones ``FIT_PASSAGES`` passages spread over the text. Null ids, null labels
-    and labels without a document are left out. Without any label there is no model.
+    At most ``FIT_DOCUMENTS`` of them are taken, by the order of a hash of their id, each
+    with its whole text. Null ids, null labels and labels without a document are left out.
+    Without any label there is no model.
     """
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
               .where("id IS NOT NULL AND label IS NOT NULL").where(~is_held_out(F.col("id")))
@@ -155,8 +163,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             features, bounds = passage_features(batch.column("text"))
-            kept = [features[np.unique(np.linspace(a, b - 1, min(b - a, FIT_PASSAGES)).astype(int))]
-                    for a, b in zip(bounds, bounds[1:], strict=False)]
+            kept = [longer_passages(features[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([k.tobytes() for k in kept], pa.binary())], ["label", "bag"])
 

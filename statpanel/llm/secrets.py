@@ -23,9 +23,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 # Runs long enough to hold an encoded key: hex, or base64 in lines, or dotted base64url.
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
+# Lines may be indented, or their breaks written as escapes, as in JSON or settings files.
+LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+LINE_START = r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nr])|(?<=\\n))"
+BASE64_RUN = re.compile(rf"{LINE_START}[A-Za-z0-9+/_-]{{40,}}(?:{LINE_BREAK}(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
+BETWEEN_LETTERS = r"(?:\\[rn]|[ \t\r\n])"
 # What a line starts with if it starts a key: the first bytes of a DER sequence or of OpenSSH's mark.
-KEY_LINE = re.compile(r"^(?:M[A-P]|b3BlbnNzaC1r)", re.MULTILINE)
+KEY_LINE = re.compile(rf"{LINE_START}(?:M[A-P]|b3BlbnNzaC1r)")
 DOTTED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 OPENSSH_MARK = b"openssh-key-v1\0"
 
@@ -97,7 +101,7 @@ def private_key_size(data: bytes) -> int:
 
 
 def _unbase64(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text).replace("-", "+").replace("_", "/")
+    text = re.sub(rf"{BETWEEN_LETTERS}|=", "", text).replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4))
     except binascii.Error:
@@ -114,11 +118,12 @@ def _encoded_keys(run: str) -> Iterator[tuple[int, int]]:
         head = _unbase64(run[start:start + 24])
         if start < done or head[:1] == b"\x30" and b"\x02\x01" not in head[2:8]:
             continue
-        rest = run[start:start + 2 * _value_size(head) + 8] if head[:1] == b"\x30" else run[start:]
-        letters = re.sub(r"[\r\n=]", "", rest)
+        # Breaks and indentation may take twice as much room as the letters.
+        rest = run[start:start + 4 * _value_size(head) + 8] if head[:1] == b"\x30" else run[start:]
+        letters = re.sub(rf"{BETWEEN_LETTERS}|=", "", rest)
         size = private_key_size(_unbase64(letters[:-1] if len(letters) % 4 == 1 else letters))
         if size:
-            encoded = re.compile(rf"(?:[\r\n]*[^\r\n]){{{(4 * size + 2) // 3}}}={{0,2}}")
+            encoded = re.compile(rf"(?:{BETWEEN_LETTERS}*[A-Za-z0-9+/_-]){{{(4 * size + 2) // 3}}}={{0,2}}")
             done = start + encoded.match(rest).end()
             yield start, done
 

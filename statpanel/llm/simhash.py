@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.llm.buffers import pieces, stored
+from statpanel.llm.buffers import numbered_rows, pieces, stored
 from statpanel.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -85,7 +85,8 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns the id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id
     of the group, per row. Texts without a word (null, empty, blank) have fingerprint
     zero and are linked like any others. Repeated rows stay and share their group; a
-    null id is never a group's smallest unless the group has no other. Equal
+    null id is never a group's smallest unless the group has no other. Other columns are
+    ignored, and no documents give no rows. Equal
     fingerprints are joined before the search, so a text copied any number of times
     costs it one row.
     """
@@ -103,13 +104,20 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id, with all its columns.
+    """Keep exactly one row of each group, one with the smallest id, with all its columns.
 
-    Rows without an id stay, as they can't be told apart.
+    Rows are told apart by a number of their own, so neither repeated nor missing ids let a
+    copy stay or take another text away. A row without an id stays only if its group has
+    none with one. No documents give no rows.
     """
-    groups = group_near_copies(docs, id_column, text_column, size, max_bits)
-    copies = groups.where(F.col(id_column) > F.col("component_id")).select(id_column).distinct()
-    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+    rows, number = numbered_rows(docs, "numbered-documents")
+    # Numbers with missing ids last, then by id, then by row.
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
+                     F.col(number).alias("row"))
+    groups = group_near_copies(rows.select(place.alias("id"), F.col(text_column).alias("text")), "id", "text", size,
+                               max_bits)
+    kept = groups.where("id.row = component_id.row").select(F.col("id.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def group_corpus(spark: SparkSession, tables: str) -> DataFrame:
