@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, as a join of Voronoi cells.
 
 Queries and data are grouped by their nearest pivot. Summaries of the groups bound the
-scores that any query of a cell can reach, so a vector is sent only to the cells where it
-may be among the best. Each pair of groups is then solved locally with one matrix product.
+scores that any query of a cell can reach, so a vector is sent only where it may be among
+the best. Cells with few queries share one copy of what any of them needs. Each pair of groups
+is then solved locally with one matrix product.
 """
 
 from __future__ import annotations
@@ -141,7 +142,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_column: str
     n_vectors, n_queries, radius = _summaries(rows, centres)
     least = _least_scores(rows, centres, radius, k)
     data_parts = -(-n_vectors // GROUP_VECTORS)
-    query_parts = -(-n_queries // GROUP_QUERIES)
+    # Neighbouring cells with few queries form one bundle.
+    bundle = (np.cumsum(n_queries) - n_queries) // GROUP_QUERIES
+    query_parts = -(-np.bincount(bundle, n_queries).astype(np.int64) // GROUP_QUERIES)
 
     def deal(batches: Iterator[pa.RecordBatch], queries: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,18 +154,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_column: str
             cell = _nearest(own, centres)[0]
             if queries:
                 # A query meets every part of every data group.
-                part = ids // 7 % query_parts[cell]
-                groups = [(cell, part, np.full(len(ids), j), np.full(len(ids), p))
+                own_bundle = bundle[cell]
+                part = ids // 7 % query_parts[own_bundle]
+                groups = [(own_bundle, part, np.full(len(ids), j), np.full(len(ids), p))
                           for j in range(len(centres)) for p in range(data_parts[j])]
                 takes = [np.arange(len(ids))] * len(groups)
             else:
-                # A vector goes to the cells where its greatest score reaches the bound.
-                reach = np.outer(radius, np.sqrt((own ** 2).sum(1)))
-                most = centres @ own.T + reach
+                # A vector goes to a bundle if its greatest score reaches the bound of any cell there.
+                lengths = np.sqrt((own ** 2).sum(1))
+                rounding = 1e-9 * (1 + np.outer(radius + np.sqrt((centres ** 2).sum(1)), lengths))
+                needed = centres @ own.T + np.outer(radius, lengths) + rounding >= least[:, None]
+                needed[n_queries == 0] = False
                 part = ids % data_parts[cell]
                 groups, takes = [], []
-                for i in np.flatnonzero(n_queries):
-                    take = np.flatnonzero(most[i] + 1e-9 * (1 + reach[i]) >= least[i])
+                for i in np.flatnonzero(query_parts):
+                    take = np.flatnonzero(needed[bundle == i].any(0))
                     for q in range(query_parts[i]):
                         groups.append((np.full(len(take), i), np.full(len(take), q), cell[take], part[take]))
                         takes.append(take)
@@ -172,7 +178,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_column: str
                         [*(pa.array(g.astype(np.int64)) for g in group), *(batch.select(["id", "vector"]).take(
                             pa.array(take)).columns)], [*keys, "id", "vector"])
 
-    keys = ["cell", "query_part", "group", "data_part"]
+    keys = ["bundle", "query_part", "group", "data_part"]
     kind = rows.schema["vector"].dataType.simpleString()
     schema = "".join(f"{key} bigint, " for key in keys) + f"id bigint, vector {kind}"
     asked = rows.where("is_query").mapInArrow(lambda batches: deal(batches, True), schema)
