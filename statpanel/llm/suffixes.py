@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,16 @@ SPAN = 50
 GRAM = 20
 # The filter of shared anchors has a bit for each value of an anchor's highest bits.
 FILTER_BITS = 27
-FILTER_PARTS = 6
+FILTER_PARTS = 12
+# A task reports its anchors each time that it holds about this many.
+HELD_ANCHORS = 2_000_000
 # Three places of one suffix array fit into a 64-bit number. Arrays that also fit into the
 # processor's cache are sorted twice as fast.
 PLACE_BITS = 21
 ARRAY_BYTES = 1 << 18
 HELD_SEGMENTS = 300_000
-# Runs with an anchor that occurs about this often are solved in many tasks. A piece of text
-# reports its crowded anchors once for each CROWD runs.
+# Runs with an anchor that occurs about this often are solved in many tasks. A task reports
+# its crowded anchors once for each CROWD runs that it holds.
 FREQUENT = 4000
 CROWD = 16
 # Eight-byte words that together cover a string of SPAN bytes.
@@ -178,56 +181,76 @@ class SortedStrings:
         return segment, first - self.bounds[segment], last - self.bounds[segment], least[first]
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as their differences, compressed byte by byte."""
+    steps = np.diff(numbers, prepend=np.uint32(0))
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_numbers(block: bytes) -> np.ndarray:
+    """The numbers that ``packed_numbers`` was given."""
+    steps = np.frombuffer(zlib.decompress(block), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _shared_anchors(rows: DataFrame, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """Bitmaps, by their highest bits, of the anchors that more than one document holds: those
     of fewer than about ``frequent`` runs, and the others.
 
     Their size is fixed. When they fill up, more text than needed travels and nothing is lost.
-    Tasks send the first 38 bits of anchors, in blocks for each part of the bitmap; one task
-    joins all blocks of a part.
+    Tasks send the first 44 bits of anchors, in blocks for each part of the bitmap; the blocks
+    of one part are joined at a time.
     """
     low_bits = np.uint64(64 - FILTER_PARTS - 32)
 
     def blocks(found: np.ndarray) -> pa.Array:
         part = (found >> np.uint64(64 - FILTER_PARTS)).astype(np.int64)
-        packed = (found >> low_bits).astype(np.uint32)
+        numbers = (found >> low_bits).astype(np.uint32)
         cuts = np.searchsorted(part, np.arange((1 << FILTER_PARTS) + 1))
-        return pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+        return pa.array([packed_numbers(numbers[a:b]) if a < b else None for a, b in pairwise(cuts)], pa.binary())
 
-    def marked(blocks: list[bytes], times: int) -> np.ndarray:
-        found = np.sort(np.frombuffer(b"".join(blocks), np.uint32))
+    def marked(blocks: list[bytes | None], times: int) -> np.ndarray:
+        numbers = [unpacked_numbers(block) for block in blocks if block]
+        found = np.sort(np.concatenate(numbers)) if numbers else np.zeros(0, np.uint32)
         last = found[times - 1:]
         bits = np.zeros(1 << FILTER_BITS - FILTER_PARTS, bool)
         bits[last[last == found[:len(last)]] >> np.uint32(32 - FILTER_BITS + FILTER_PARTS)] = True
         return bits
 
+    def summary(anchors: list[np.ndarray], documents: list[np.ndarray]) -> pa.RecordBatch:
+        # Each document names an anchor once, and two documents suffice.
+        found, document = np.concatenate(anchors), np.concatenate(documents)
+        order = np.argsort(found, kind="stable")
+        found, document = found[order], document[order]
+        crowded = found[CROWD - 1::CROWD]
+        crowded = crowded[crowded == found[:len(crowded) * CROWD:CROWD]]
+        again = np.zeros(len(found), bool)
+        again[1:] = (found[1:] == found[:-1]) & (document[1:] == document[:-1])
+        found = found[~again]
+        again = np.zeros(len(found), bool)
+        again[2:] = found[2:] == found[:-2]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(1 << FILTER_PARTS)), blocks(found[~again]), blocks(crowded)],
+            ["part", "anchors", "crowded"])
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        seen = 0
         for batch in pieces(batches, "text"):
             data, offsets = flat_text(batch.column("text"))
             first, _, found = anchored_runs(data, offsets)
-            row = np.searchsorted(offsets, first, "right") - 1
-            # Each document names an anchor once, and two documents of a piece suffice.
-            order = np.lexsort((row, found))
-            found, row = found[order], row[order]
-            crowded = found[CROWD - 1::CROWD]
-            crowded = crowded[crowded == found[:len(crowded) * CROWD:CROWD]]
-            again = np.zeros(len(found), bool)
-            again[1:] = (found[1:] == found[:-1]) & (row[1:] == row[:-1])
-            found = found[~again]
-            again = np.zeros(len(found), bool)
-            again[2:] = found[2:] == found[:-2]
-            found = found[~again]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << FILTER_PARTS)), blocks(found), blocks(crowded)],
-                ["part", "anchors", "crowded"])
+            held.append((found, seen + np.searchsorted(offsets, first, "right")))
+            seen += batch.num_rows
+            if sum(len(found) for found, _ in held) > HELD_ANCHORS:
+                yield summary(*zip(*held, strict=True))
+                held.clear()
+        if held:
+            yield summary(*zip(*held, strict=True))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list[bytes], list[bytes]]] = {}
-        for batch in batches:
-            for part, *found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for known, block in zip(held.setdefault(part, ([], [])), found, strict=True):
-                    known.append(block)
-        for part, (found, crowded) in held.items():
+        sent = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for part, own in groupby(sent, itemgetter(0)):
+            _, found, crowded = zip(*own, strict=True)
             shared = marked(found, 2)
             often = shared & (marked(found, frequent) | marked(crowded, max(1, frequent // CROWD)))
             yield pa.RecordBatch.from_arrays(
@@ -235,8 +258,8 @@ def _shared_anchors(rows: DataFrame, frequent: int = FREQUENT) -> tuple[np.ndarr
                                      for bits in (shared & ~often, often))], ["part", "anchors", "crowded"])
 
     schema = "part bigint, anchors binary, crowded binary"
-    found = (rows.select("id", "text").mapInArrow(anchors, schema)
-             .repartition(1 << FILTER_PARTS, "part").mapInArrow(join, schema).toArrow())
+    found = (rows.select("id", "text").mapInArrow(anchors, schema).where("anchors IS NOT NULL")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(join, schema).toArrow())
     out = np.zeros((2, 1 << FILTER_PARTS, 1 << FILTER_BITS - FILTER_PARTS - 3), np.uint8)
     for part, *both in zip(*(c.to_pylist() for c in found.columns), strict=True):
         for own, bits in zip(out, both, strict=True):
@@ -247,8 +270,8 @@ def _shared_anchors(rows: DataFrame, frequent: int = FREQUENT) -> tuple[np.ndarr
 
 def _shared_runs(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs whose anchor may be shared: row, place in the text, bytes, first and last start,
-    anchor, and a hash of the run's text. Many runs can share an anchor, so all 64 bits of that
-    hash are needed to tell them apart."""
+    first half of the anchor's hash, and a hash of the run's text. Many runs can share an anchor,
+    so all 64 bits of that hash are needed to tell them apart."""
     data, offsets = flat_text(batch.column("text"))
     first, last, found = anchored_runs(data, offsets)
     slot = found >> np.uint64(64 - FILTER_BITS)
@@ -256,7 +279,7 @@ def _shared_runs(batch: pa.RecordBatch, shared: np.ndarray) -> tuple[np.ndarray,
     first, last, found = first[kept], last[kept], found[kept]
     row = np.searchsorted(offsets, first, "right") - 1
     digest = span_hashes(data, first, last + SPAN).view(np.int64)
-    return row, first - offsets[row], data, first, last, found.view(np.int64), digest
+    return row, first - offsets[row], data, first, last, (found.view(np.int64) >> 32).astype(np.int32), digest
 
 
 def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -270,13 +293,12 @@ def _places(rows: DataFrame, shared: np.ndarray) -> DataFrame:
                 [batch.column("id").take(pa.array(row)), pa.array(version << 40 | place), pa.array(anchor),
                  pa.array(digest)], ["id", "place", "anchor", "digest"])
 
-    return rows.mapInArrow(find, "id bigint, place bigint, anchor bigint, digest bigint")
+    return rows.mapInArrow(find, "id bigint, place bigint, anchor int, digest bigint")
 
 
 def _segments(rows: DataFrame, shared: np.ndarray, *keys: str) -> DataFrame:
     """The text of each distinct run, with the least document that has it, whether others
-    have it too (``copied``), and the first half of its anchor's hash; the rest follows from
-    the text. Copies are joined in the tasks first, so that no text travels once for each of
+    have it too (``copied``), and the first half of its anchor's hash. Copies are joined in the tasks first, so that no text travels once for each of
     its copies. Runs are dealt out by ``keys``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], int] = {}
@@ -295,7 +317,7 @@ def _segments(rows: DataFrame, shared: np.ndarray, *keys: str) -> DataFrame:
             row, _, data, first, last, anchor, _ = _shared_runs(batch, shared)
             owner = batch.column("id").to_numpy()[row]
             raw = data.tobytes()
-            for a, b, half, i in zip(first.tolist(), (last + SPAN).tolist(), (anchor >> 32).tolist(), owner.tolist(),
+            for a, b, half, i in zip(first.tolist(), (last + SPAN).tolist(), anchor.tolist(), owner.tolist(),
                                      strict=True):
                 key = half, raw[a:b]
                 known = held.setdefault(key, i)
@@ -358,29 +380,24 @@ def solve_shard(shard: list[pa.Table]) -> Iterator[pa.Table]:
         yield found
 
 
-def _with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to runs what names them: the whole anchor, and the hash of their text."""
+def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to runs the hash of their text, which names them together with their anchor."""
     for batch in batches:
         data, offsets = flat_text(batch.column("segment"))
-        _, _, anchor = anchored_runs(data, offsets)
-        digest = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
-        yield (batch.append_column("whole_anchor", pa.array(anchor.view(np.int64)))
-               .append_column("digest", pa.array(digest)))
+        yield batch.append_column("digest", pa.array(span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)))
 
 
 def _least_owners(segments: DataFrame) -> DataFrame:
     """``solve_shard`` for all runs: anchor, digest, first and last start, and owner, where
     any document has the strings after their owner."""
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in cut_shards(_with_names(batches)):
+        for shard in cut_shards(_with_digests(batches)):
             for found in solve_shard(shard):
                 found = found.filter(pc.or_(found["copied"], pc.less(found["owner"], found["least"])))
-                found = (found.select(["whole_anchor", "digest", "first", "last", "owner"])
-                         .rename_columns({"whole_anchor": "anchor"}))
-                yield from found.combine_chunks().to_batches()
+                yield from found.select(["anchor", "digest", "first", "last", "owner"]).combine_chunks().to_batches()
 
     return segments.sortWithinPartitions("anchor").mapInArrow(
-        solve, "anchor bigint, digest bigint, first bigint, last bigint, owner bigint")
+        solve, "anchor int, digest bigint, first bigint, last bigint, owner bigint")
 
 
 def distinct_strings(runs: pa.RecordBatch) -> pa.RecordBatch:
@@ -396,7 +413,7 @@ def distinct_strings(runs: pa.RecordBatch) -> pa.RecordBatch:
     copied = np.logical_or.reduceat(runs["copied"].to_numpy(zero_copy_only=False)[run], np.append(0, ends[:-1]))
     text = (strings.words[strings.heads[:, None] + np.arange(SPAN)] >> np.uint64(56)).astype(np.uint8)
     places = pa.StructArray.from_arrays(
-        [runs["whole_anchor"].take(pa.array(run)), runs["digest"].take(pa.array(run)), pa.array(start)],
+        [runs["anchor"].take(pa.array(run)), runs["digest"].take(pa.array(run)), pa.array(start)],
         ["anchor", "digest", "start"])
     return pa.RecordBatch.from_arrays(
         [pa.array([row.tobytes() for row in text], pa.binary()), pa.array(strings.least),
@@ -409,12 +426,12 @@ def _least_owners_across_tasks(segments: DataFrame) -> DataFrame:
     """The same as ``_least_owners`` for runs that are too many for one task an anchor: each
     part of them is reduced to its distinct strings, whose owners Spark then compares."""
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _with_names(batches):
+        for batch in _with_digests(batches):
             for part in pieces([batch], "segment", ARRAY_BYTES):
                 yield distinct_strings(part)
 
     runs = segments.mapInArrow(reduce, "string binary, owner bigint, several boolean, "
-                                       "places array<struct<anchor:bigint,digest:bigint,start:bigint>>")
+                                       "places array<struct<anchor:int,digest:bigint,start:bigint>>")
     owners = (runs.groupBy("string").agg(F.min("owner").alias("owner"), F.expr("bool_or(several) OR count(*) > 1")
                                          .alias("several")).where("several").select("string", "owner"))
     found = runs.select("string", "places").join(owners, "string").select("owner", F.inline("places"))
