@@ -3,7 +3,8 @@
 A string of ``SPAN`` bytes is dealt to a shard by its anchor: of all grams in it, the one
 with the least hash. Equal strings have equal anchors and so meet in one shard, and only
 strings whose anchor several documents hold travel at all. Each shard sorts its text's
-suffixes; neighbours with a common prefix of ``SPAN`` bytes are equal strings.
+suffixes; neighbours with a common prefix of ``SPAN`` bytes are equal strings. Of texts that
+several documents share in full, only the first one's takes part.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, mixed, pieces, span_hashes
+from statpanel.llm.buffers import flat_text, gram_hashes_of_bytes, mixed, pieces, span_hashes, stored
 
 SPAN = 50
 GRAM = 20
 # The filter of shared anchors has a bit for each value of an anchor's highest bits.
 FILTER_BITS = 27
 FILTER_PARTS = 6
+# Whole texts have a filter of the same kind, in rows of as many bits as Spark's bitmaps hold.
+MAP_BITS = 15
 # Three places of one suffix array fit into a 64-bit number. Arrays that also fit into the
 # processor's cache are sorted twice as fast.
 PLACE_BITS = 21
@@ -426,12 +429,38 @@ def _least_owners_across_tasks(segments: DataFrame) -> DataFrame:
             .select("anchor", "digest", "first", "last", "owner"))
 
 
+def _split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without later copies of a whole text, and the later copies' ranges.
+
+    A bitmap of bounded size tells which texts may have a copy, and only these travel. The
+    more texts there are, the more travel without a copy; nothing is lost.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("text"), 64 - FILTER_BITS)
+    within = F.col("slot") % (1 << MAP_BITS)
+    maps = stored(rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).where("n > 1")
+                  .groupBy(F.shiftright("slot", MAP_BITS).alias("map")).agg(F.bitmap_construct_agg(within).alias("bits")),
+                  "copied-texts")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(within, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (rows.withColumn("slot", slot).withColumn("map", F.shiftright("slot", MAP_BITS))
+              .join(F.broadcast(maps), "map", "left")
+              .withColumn("copied", F.coalesce(F.getbit(byte, (within % 8).cast("int")) == 1, F.lit(False))))
+    copied = marked.where("copied").select("id", "text", "version", F.unhex(F.sha2("text", 256)).alias("content"))
+    firsts = stored(copied.groupBy("content").agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"),
+                                                  F.min("version").alias("version")), "first-copies")
+    later = (copied.select("id", "version", "content", F.octet_length("text").cast("long").alias("stop"))
+             .join(firsts.select("content", F.col("id").alias("first")), "content").where("id > first")
+             .select("id", "version", F.array("stop").alias("ranges")).distinct())
+    names = ["id", "text", "version"]
+    return marked.where("NOT copied").select(names).unionByName(firsts.select(names)), later
+
+
 def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     frequent: int = FREQUENT) -> DataFrame:
     """Byte ranges of each document that an earlier one holds: id, version (24 bits of a
     hash of the text) and ``ranges``, a sorted array of start * 2**32 + stop. Strings around
     a phrase that occurs about ``frequent`` times are compared across tasks."""
     rows = _rows(docs, id_column, text_column).where(F.col("id").isNotNull() & (F.octet_length("text") >= SPAN))
+    rows, later = _split_copies(rows)
     shared, often = _shared_anchors(rows, frequent)
     owners = _least_owners(_segments(rows, shared, "anchor"))
     if often.any():
@@ -441,7 +470,7 @@ def repeated_ranges(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .where("owner < id")
             .groupBy("id", F.expr("shiftrightunsigned(place, 40)").alias("version"))
             .agg(F.array_sort(F.collect_list(F.shiftleft(start + F.col("first"), 32) + start + F.col("last") + SPAN))
-                 .alias("ranges")))
+                 .alias("ranges")).unionByName(later))
 
 
 def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
