@@ -126,7 +126,8 @@ def near_words(words: DataFrame) -> DataFrame:
     numbered = words.select(F.monotonically_increasing_id().alias("id"), "word", "n")
     # Stored, as ids must not change between the two uses.
     keyed = stored(numbered.mapInArrow(_with_keys, "id bigint, word string, n bigint, key bigint"), "reduced-words")
-    dealt = keyed.select("id", "word").mapInArrow(_neighbourhoods, "id bigint, key bigint")
+    # Over a hundred rows for each word, which the planner takes for few: they must not be broadcast.
+    dealt = keyed.select("id", "word").mapInArrow(_neighbourhoods, "id bigint, key bigint").hint("merge")
     met = dealt.join(keyed.select("key", F.col("id").alias("near_id"), F.col("word").alias("near"),
                                   F.col("n").alias("near_n")), "key").where("id <> near_id")
     return (met.select("id", "near", "near_n").join(keyed.select("id", "word", "n"), "id")

@@ -176,3 +176,10 @@ def test_spelling_variants_equal_all_pairs(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
     assert any(r.root not in (r.word, r.form) for r in found)
     assert spelling.group_variants(table.limit(0)).count() == 0
+
+
+def test_neighbourhoods_are_never_broadcast(spark):
+    words = spark.createDataFrame([("harbour", 9), ("harbor", 5)], "word string, n bigint")
+    near = spelling.near_words(words)
+    assert "SortMergeJoin [key" in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == 2
