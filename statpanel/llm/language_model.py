@@ -5,9 +5,9 @@ way: one on texts of the wanted kind, one on the whole corpus. Each gives the pr
 of a word after the word before it. The difference of their losses per word is low for
 documents of the wanted kind.
 
-The vocabulary grows with the texts and never passes through the driver: it is joined
-with each document's own words. Only words and pairs above a fixed share of the text, of
-which there can't be many, are known to every task.
+Words and pairs grow with the texts and never pass through the driver: their losses are
+joined with each document's own words and pairs. Only those above a fixed share of the
+text, of which there can't be many, are known to every task.
 """
 
 from __future__ import annotations
@@ -17,16 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.llm.buffers import find_words, flat_text, mixed, pieces, span_hashes, stored
 
-# A word is a context of its own if it makes up at least this share of a source. After any
-# other word, and at the start of a text, only the next word's own share counts.
-CONTEXT_SHARE = 1 / 250
-# Words and pairs of at least this share of a source are scored where the text is read.
-# Rarer pairs lean on their second word.
+# Words and pairs of at least this share of a source are scored where the text is read,
+# the others through a join.
 FREQUENT_SHARE = 1 / 50_000
 BACKOFF_WEIGHT = 4.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -53,105 +50,108 @@ def places_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def word_contexts(words: np.ndarray, offsets: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """The place in ``contexts`` of the word before each one, or -1 for any other word or none."""
-    found = np.append(-1, places_in(contexts, words[:-1]))[:len(words)]
-    found[offsets[:-1]] = -1
-    return found
-
-
-def pair_keys(words: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mixed(words + (context + 1).astype(np.uint64) * END)
+def word_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each word and the one before it in the same text, and the places of the second words."""
+    second = np.ones(len(words), bool)
+    second[offsets[:-1]] = False
+    at = np.flatnonzero(second)
+    return mixed(words[at] + mixed(words[at - 1])), at
 
 
 @dataclass(frozen=True)
 class ModelPair:
     """Both models. Losses have a column for the target and one for the background.
 
-    ``losses`` is the table of all words; ``unknown`` holds the losses of a word that it
-    lacks. Every task knows the losses of frequent ``words`` and ``pairs``, and what to add
-    for a pair that isn't among these (``unseen``, a row for each context).
+    A text's loss is ``unknown`` for each of its words plus what ``losses`` adds for the
+    words and pairs that it holds; one that isn't there adds nothing. Every task knows the
+    losses of frequent words and pairs, by sorted ``keys``.
     """
 
     losses: DataFrame
     unknown: np.ndarray
-    words: np.ndarray
-    word_losses: np.ndarray
-    contexts: np.ndarray
-    unseen: np.ndarray
-    pairs: np.ndarray
-    pair_losses: np.ndarray
+    keys: np.ndarray
+    key_losses: np.ndarray
 
 
 SIDES = ("target", "background")
 
 
-def _count(sources: dict[str, DataFrame], text_column: str, contexts: np.ndarray | None = None,
-           among: np.ndarray | None = None) -> DataFrame:
-    """How often each word occurs in both sources or, given ``contexts``, each pair of a
-    context and a word of ``among``: key, context, word, target and background."""
+def _count(sources: dict[str, DataFrame], text_column: str, frequent: np.ndarray | None = None) -> DataFrame:
+    """How often each word occurs in both sources or, given the frequent words, each pair.
+
+    Columns are key, word, place, target and background. Pairs lie in the partition of
+    their second ``word``. If that is a frequent one, they are dealt out by their key
+    instead, and ``place`` tells which it is.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 0):
             words, offsets = text_words(batch.column(0))
-            keys, context = words, np.full(len(words), -1)
-            if contexts is not None:
-                context = word_contexts(words, offsets, contexts)
-                kept = (context >= 0) & (places_in(among, words) >= 0)
-                words, context = words[kept], context[kept]
-                keys = pair_keys(words, context)
+            keys = words
+            if frequent is not None:
+                keys, at = word_pairs(words, offsets)
+                words = words[at]
             keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+            words, place = words[first], np.full(len(keys), -1)
+            if frequent is not None:
+                place = places_in(frequent, words)
+                words = np.where(place >= 0, keys, words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(context[first].astype(np.int32)),
-                 pa.array(words[first].view(np.int64)), pa.array(n)], ["key", "context", "word", "n"])
+                [pa.array(keys.view(np.int64)), pa.array(words.view(np.int64)), pa.array(place.astype(np.int32)),
+                 pa.array(n)], ["key", "word", "place", "n"])
 
-    parts = [texts.select(text_column).mapInArrow(count, "key bigint, context int, word bigint, n bigint")
-             .select("key", "context", "word", *((F.col("n") if s == own else F.lit(0).cast("long")).alias(s)
-                                                 for s in SIDES)) for own, texts in sources.items()]
-    labels = [F.any_value(c).alias(c) for c in ("context", "word")] if contexts is not None else []
-    return parts[0].unionByName(parts[1]).groupBy("key").agg(*labels, *(F.sum(s).alias(s) for s in SIDES))
-
-
-def _frequent(counts: DataFrame, totals: np.ndarray, share: float) -> dict[str, np.ndarray]:
-    """The rows with at least ``share`` of either source, so at most 2 / ``share``, sorted by key."""
-    often = counts.where(" OR ".join(f"{s} >= {max(n, 1) * share}D" for s, n in zip(SIDES, totals, strict=True)))
-    found = {name: column.to_numpy() for name, column in zip(often.columns, often.toArrow().columns, strict=True)}
-    order = np.argsort(found["key"].view(np.uint64))
-    return {name: column[order] for name, column in found.items()}
+    parts = [texts.select(text_column).mapInArrow(count, "key bigint, word bigint, place int, n bigint")
+             .select("key", "word", "place", *((F.col("n") if s == own else F.lit(0).cast("long")).alias(s)
+                                               for s in SIDES)) for own, texts in sources.items()]
+    rows = parts[0].unionByName(parts[1])
+    sums = [F.sum(s).alias(s) for s in SIDES]
+    if frequent is None:
+        return rows.groupBy("key").agg(*sums)
+    return rows.repartition("word").groupBy("word", "key", "place").agg(*sums)
 
 
 def fit_models(target: DataFrame, background: DataFrame, text_column: str = "text") -> ModelPair:
-    """Count both sources in full.
+    """Count all words and all pairs of neighbouring words of both sources.
+
+    A word's own probability counts every word of the vocabulary once more. After another
+    word it is the pair's count plus the word's own probability with the weight of
+    ``BACKOFF_WEIGHT`` words, as a share of the first word's count and that weight. The
+    background's counts are scaled to the target's total, so that smoothing weighs alike
+    in both models.
 
-    A word's own probability counts every word of the vocabulary once more. After a context
-    it is the pair's count plus the word's own probability with the weight of
-    ``BACKOFF_WEIGHT`` words and of all rarer pairs of the context, as a share of the
-    context's count. The background's counts are scaled to the target's total, so that
-    smoothing weighs alike in both models.
+    The logarithm of that share falls into a part for each word and one for the pair. So
+    a pair that was never met needs no row.
     """
     sources = dict(zip(SIDES, (target, background), strict=True))
     counts = stored(_count(sources, text_column), "word-counts")
     size, *totals = counts.agg(F.count("*"), *(F.coalesce(F.sum(s), F.lit(0)) for s in SIDES)).first()
-    totals = np.array(totals, np.float64)
-    scale = np.array([1.0, totals[0] / totals[1] if totals.all() else 1.0])
-    whole = totals * scale + size + 1
-
-    often = _frequent(counts, totals, FREQUENT_SHARE)
-    words = often["key"].view(np.uint64)
-    own = np.stack([often[s] for s in SIDES], axis=1) * scale
-    single = (own + 1) / whole
-    telling = (own >= totals * scale * CONTEXT_SHARE).any(1) & (words != END)
-    contexts, after = words[telling], own[telling]
-    pairs = _frequent(_count(sources, text_column, contexts, words), totals, FREQUENT_SHARE)
-    met = np.stack([pairs[s] for s in SIDES], axis=1) * scale
-    rest = after.copy()
-    np.subtract.at(rest, pairs["context"], met)
-    rest = np.maximum(rest, 0) + BACKOFF_WEIGHT
-    likely = met + rest[pairs["context"]] * single[places_in(words, pairs["word"].view(np.uint64))]
-    return ModelPair(
-        counts.select(F.col("key").alias("word"), *(F.log(whole[i] / (F.col(s) * scale[i] + 1)).alias(s)
-                                                    for i, s in enumerate(SIDES))),
-        np.log(whole), words, -np.log(single), contexts, np.log((after + BACKOFF_WEIGHT) / rest),
-        pairs["key"].view(np.uint64), np.log((after + BACKOFF_WEIGHT)[pairs["context"]] / likely))
+    scale = [1.0, totals[0] / totals[1] if all(totals) else 1.0]
+    whole = [n * x + size + 1 for n, x in zip(totals, scale, strict=True)]
+    often = " OR ".join(f"{s} >= {max(n, 1) * FREQUENT_SHARE}D" for s, n in zip(SIDES, totals, strict=True))
+
+    def own(i: int) -> Column:
+        follows = F.when(F.col("key") != int(END.view(np.int64)), F.col(SIDES[i]) * scale[i]).otherwise(0.0)
+        return F.log1p(follows / BACKOFF_WEIGHT) - F.log1p(F.col(SIDES[i]) * scale[i])
+
+    # At most 2 / FREQUENT_SHARE rows.
+    known = counts.where(often).select("key", *SIDES).toArrow()
+    frequent = known["key"].to_numpy().view(np.uint64)
+    order = np.argsort(frequent)
+    known = known.take(order).append_column("place", pa.array(np.arange(len(order), dtype=np.int32)))
+    known = target.sparkSession.createDataFrame(known).select("place", *(F.col(s).alias(f"known_{s}") for s in SIDES))
+    pairs = (_count(sources, text_column, frequent[order])
+             .join(counts.select(F.col("key").alias("word"), *(F.col(s).alias(f"own_{s}") for s in SIDES)).hint("merge"),
+                   "word", "left").join(F.broadcast(known), "place", "left"))
+    gains = [-F.log1p(F.col(s) * (scale[i] * whole[i] / BACKOFF_WEIGHT)
+                      / (F.coalesce(f"known_{s}", f"own_{s}") * scale[i] + 1)) for i, s in enumerate(SIDES)]
+    losses = [stored(rows.select("key", F.expr(often).alias("often"),
+                                 *(c.alias(s) for c, s in zip(each, SIDES, strict=True))), "word-losses")
+              for rows, each in ((counts, [own(0), own(1)]), (pairs, gains))]
+    losses = losses[0].unionByName(losses[1])
+    held = losses.where("often").toArrow()
+    keys = held["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return ModelPair(losses.drop("often"), np.log(whole), keys[order],
+                     np.stack([held[s].to_numpy() for s in SIDES], axis=1)[order])
 
 
 def score_documents(docs: DataFrame, models: ModelPair, id_column: str = "doc_id",
@@ -164,41 +164,39 @@ def score_documents(docs: DataFrame, models: ModelPair, id_column: str = "doc_id
     scored one by one; other columns are ignored, and no documents give no rows. If a
     source is empty, its model gives every word the same probability.
     """
-    known = {name: value for name, value in vars(models).items() if name != "losses"}
+    unknown, known, key_losses = models.unknown, models.keys, models.key_losses
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             words, offsets = text_words(batch.column("text"))
-            context = word_contexts(words, offsets, known["contexts"])
-            word, pair = places_in(known["words"], words), places_in(known["pairs"], pair_keys(words, context))
-            losses = np.zeros((len(words), 2))
-            here, after, together = word >= 0, context >= 0, (context >= 0) & (pair >= 0)
-            losses[here] = known["word_losses"][word[here]]
-            losses[after] += known["unseen"][context[after]]
-            losses[together] = known["pair_losses"][pair[together]]
-            sums = np.add.reduceat(losses, offsets[:-1])
-            # The other words of each text, each once with its count.
-            text, rare = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[~here], words[~here]
+            pairs, at = word_pairs(words, offsets)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            keys, text = np.append(words, pairs), np.append(text, text[at])
+            place = places_in(known, keys)
+            here = place >= 0
+            sums = [np.diff(offsets) * unknown[i] + np.bincount(text[here], key_losses[place[here], i], batch.num_rows)
+                    for i in range(len(SIDES))]
+            # The other words and pairs of each text, each once with its count.
+            text, rare = text[~here], keys[~here]
             order = np.lexsort((rare, text))
             text, rare = text[order], rare[order]
             first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (rare[1:] != rare[:-1]))[:len(text)])
             n = np.diff(np.append(first, len(text)))
             bounds = np.searchsorted(text[first], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(offsets)), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
+                [batch.column("id"), pa.array(np.diff(offsets)), *map(pa.array, sums),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
-                     [pa.array(rare[first].view(np.int64)), pa.array(n.astype(np.int32))], ["word", "n"]))],
+                     [pa.array(rare[first].view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"]))],
                 ["id", "n_tokens", "target", "background", "rare"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     rows = rows.mapInArrow(read, f"id {kind}, n_tokens bigint, target double, background double, "
-                                 "rare array<struct<word:bigint,n:int>>")
+                                 "rare array<struct<key:bigint,n:int>>")
     # Stored, as the number of a row must not change between its two uses.
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "document-words")
-    more = (rows.select("row", F.inline("rare")).join(models.losses, "word", "left").groupBy("row")
-            .agg(*(F.sum(F.coalesce(s, F.lit(float(models.unknown[i]))) * F.col("n")).alias(f"more_{s}")
-                   for i, s in enumerate(SIDES))))
+    more = (rows.select("row", F.inline("rare")).join(models.losses, "key").groupBy("row")
+            .agg(*(F.sum(F.col(s) * F.col("n")).alias(f"more_{s}") for s in SIDES)))
     mean = {s: (F.col(s) + F.coalesce(f"more_{s}", F.lit(0.0))) / F.col("n_tokens") for s in SIDES}
     return rows.drop("rare").join(more, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", mean["target"].alias("target_loss"),
