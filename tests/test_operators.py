@@ -148,3 +148,16 @@ def test_a_period_sheet_with_one_year_gives_records(spark):
     table = spark.createDataFrame(cells, "workbook string, sheet string, row int, col int, value string")
     found = crosstabs.unpivot_period_cells(table).collect()
     assert [(r.label, r.financial_year, r.offender_count, r.rate) for r in found] == [("Theft", "2023–24", 12, 3.5)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profile_shuffles_hashes_of_keys(spark):
+    table = spark.createDataFrame([(2020, "Elm", 1), (2020, " Elm", None), (2020, None, -1), (2021, "Elm", 2)],
+                                  "year int, area string, n int")
+    found = qo.profile_periods(table, qo.ProfileSpec("t", "n", None, ("year", "area"), "year", area="area"))
+    assert "hashpartitioning(_a" in _plan(found) and "hashpartitioning(_k_" not in _plan(found)
+    assert {(r.period, r.row_count, r.missing_count, r.negative_count, r.complete_keys, r.blank_area_count)
+            for r in found.collect()} == {(2020, 3, 1, 1, 1, 1), (2021, 1, 0, 0, 1, 0)}
