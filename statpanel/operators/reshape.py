@@ -60,21 +60,26 @@ def pair_values(rows: DataFrame, blocks: DataFrame, cells: DataFrame, key: str,
                 keep_empty: bool) -> DataFrame:
     """For each table row and block member, the count and rate cells read as numbers.
 
-    ``rows`` holds ``workbook, sheet, row`` plus any row attributes. Count and
-    rate positions become two equi-join targets, so the lookup is one join on
-    ``(workbook, sheet, row, col)`` and one grouped pivot, with no range join.
+    ``rows`` holds ``workbook, sheet, row`` plus any row attributes. Cells and rows are
+    shuffled once, by sheet, and every table row gathers its numbers there. What the rows
+    become by block member, many times as much, isn't shuffled, and windows or groups
+    within a sheet can follow on the spot.
     """
-    targets = blocks.select(*SHEET, key, F.explode(F.array(
-        F.struct(F.lit("count").alias("kind"), F.col("count_col").alias("col")),
-        F.struct(F.lit("rate").alias("kind"), F.col("rate_col").alias("col")))).alias("_t"))
-    targets = targets.select(*SHEET, key, "_t.kind", "_t.col")
-    wanted = rows.join(targets, SHEET, "inner")
-    values = cells.select(*SHEET, "row", "col", number_or_null("value").alias("_num"))
-    found = wanted.join(values, [*SHEET, "row", "col"], "left")
     attrs = [c for c in rows.columns if c not in (*SHEET, "row")]
-    out = found.groupBy(*SHEET, "row", *attrs, key).agg(
-        F.max(F.when(F.col("kind") == "count", F.col("_num"))).alias("offender_count"),
-        F.max(F.when(F.col("kind") == "rate", F.col("_num"))).alias("rate"))
+    numbers = cells.select(*SHEET, "row", F.struct("col", number_or_null("value").alias("num")).alias("_cell")).where(
+        "_cell.num IS NOT NULL")
+    both = rows.select(*SHEET, "row", F.struct(*attrs).alias("_attrs")).unionByName(numbers, allowMissingColumns=True)
+    lines = both.repartition(*SHEET).groupBy(*SHEET, "row").agg(
+        F.collect_set("_attrs").alias("_attrs"), F.collect_list("_cell").alias("_cells")).where(F.size("_attrs") > 0)
+    members = blocks.groupBy(*SHEET).agg(F.collect_list(F.struct(key, "count_col", "rate_col")).alias("_members"))
+    found = (lines.join(members, SHEET).select(*SHEET, "row", "_cells", "_members", F.inline("_attrs"))
+             .select(*SHEET, "row", *attrs, "_cells", F.inline("_members")))
+
+    def number(col: str) -> Column:
+        return F.array_max(F.filter("_cells", lambda c: c["col"] == F.col(col))["num"])
+
+    out = found.select(*SHEET, "row", *attrs, key, number("count_col").alias("offender_count"),
+                       number("rate_col").alias("rate"))
     if not keep_empty:
         out = out.filter(F.col("offender_count").isNotNull() | F.col("rate").isNotNull())
     return out

@@ -161,3 +161,18 @@ def test_profile_shuffles_hashes_of_keys(spark):
     assert "hashpartitioning(_a" in _plan(found) and "hashpartitioning(_k_" not in _plan(found)
     assert {(r.period, r.row_count, r.missing_count, r.negative_count, r.complete_keys, r.blank_area_count)
             for r in found.collect()} == {(2020, 3, 1, 1, 1, 1), (2021, 1, 0, 0, 1, 0)}
+
+
+def test_crosstab_numbers_are_gathered_by_sheet(spark):
+    cells = spark.createDataFrame([("w", "s", 6, 0, "Theft"), ("w", "s", 6, 1, "5"), ("w", "s", 6, 3, "0.5"),
+                                   ("w", "s", 7, 0, "Fraud"), ("w", "s", 7, 2, "x")],
+                                  "workbook string, sheet string, row int, col int, value string")
+    rows = cells.where("col = 0").selectExpr("workbook", "sheet", "row", "value AS label")
+    blocks = spark.createDataFrame([("w", "s", "a", 1, 3), ("w", "s", "b", 2, 4)],
+                                   "workbook string, sheet string, year string, count_col int, rate_col int")
+    found = rs.pair_values(rows, blocks, cells, "year", keep_empty=True)
+    assert "hashpartitioning(workbook" in _plan(found) and ", row#" not in "".join(
+        line for line in _plan(found).splitlines() if "Exchange" in line)
+    assert {tuple(r)[2:] for r in found.collect()} == {
+        (6, "Theft", "a", 5.0, 0.5), (6, "Theft", "b", None, None),
+        (7, "Fraud", "a", None, None), (7, "Fraud", "b", None, None)}
