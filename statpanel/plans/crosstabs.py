@@ -280,11 +280,11 @@ def tidy_cells(cells: DataFrame, nation: str = NATION) -> DataFrame:
     """
     titles = (cells.filter((F.col("row") == 0) & (F.col("col") == 0))
                    .select("workbook", "sheet", F.col("value").alias("_title")))
-    sections = rs.section_of(cells, SEX_SECTIONS, HEADER_ROW).select("workbook", "sheet", "row", "section")
-    periods = unpivot_period_cells(cells).select(
-        "workbook", "sheet", "row", strip_footnotes("label").alias("principal_offence"),
-        "financial_year", F.lit(nation).alias("jurisdiction"), "offender_count", "rate")
-    periods = periods.withColumn("offence_level", code_level("principal_offence"))
+    age = F.when(F.lower(F.coalesce(F.col("_title"), F.lit(""))).contains("youth"), YOUTH_AGES).otherwise(ALL_AGES)
+    rows = rs.section_of(cells, SEX_SECTIONS, HEADER_ROW).join(titles, rs.SHEET, "left").select(
+        *rs.SHEET, "row", strip_footnotes("label").alias("principal_offence"),
+        F.coalesce("section", F.lit("Persons")).alias("sex"), age.alias("age_group"))
+    rows = rows.withColumn("offence_level", code_level("principal_offence")).where("offence_level IS NOT NULL")
     # The year of a jurisdiction sheet: the latest header of its workbook, else the latest
     # year that a title names.
     in_title = cells.filter(F.col("row") < HEADER_ROW).select(
@@ -293,20 +293,16 @@ def tidy_cells(cells: DataFrame, nation: str = NATION) -> DataFrame:
     named = financial_year_headers(cells).select("workbook", F.lit(True).alias("_header"), "financial_year", "year_end")
     latest_fy = (named.unionByName(in_title).filter(F.col("year_end").isNotNull()).groupBy("workbook")
                  .agg(F.max_by("financial_year", F.struct("_header", "year_end")).alias("financial_year")))
-    by_area = unpivot_area_cells(cells).join(latest_fy, "workbook", "left").select(
-        "workbook", "sheet", "row", "principal_offence", "financial_year", "jurisdiction", "offender_count", "rate",
-        "offence_level")
-    rows = periods.unionByName(by_area).filter(F.col("offence_level").isNotNull())
-    rows = rows.filter(F.col("offender_count").isNotNull() | F.col("rate").isNotNull())
-    rows = rows.join(sections, ["workbook", "sheet", "row"], "left").join(titles, ["workbook", "sheet"], "left")
-    rows = rows.withColumn("sex", F.coalesce(F.col("section"), F.lit("Persons")))
-    rows = rs.cut_at_first_total(rows, F.col("principal_offence"), ["workbook", "sheet", "sex", "jurisdiction",
-                                                                    "financial_year"])
-    age = F.when(F.lower(F.coalesce(F.col("_title"), F.lit(""))).contains("youth"), YOUTH_AGES).otherwise(ALL_AGES)
-    year_end = fiscal_year_end("financial_year")
-    return rows.select(
+    periods = rs.pair_values(rows, period_blocks(cells), cells, "financial_year", keep_empty=False).withColumn(
+        "jurisdiction", F.lit(nation))
+    by_area = rs.pair_values(rows.join(latest_fy, "workbook", "left"), area_blocks(cells), cells, "jurisdiction",
+                             keep_empty=False)
+    # Cut before the union, where each sheet still lies in one place.
+    periods, by_area = (rs.cut_at_first_total(part, F.col("principal_offence"), [
+        *rs.SHEET, "sex", "jurisdiction", "financial_year"]) for part in (periods, by_area))
+    return periods.unionByName(by_area).select(
         F.col("workbook").alias("source_workbook"), F.col("sheet").alias("source_table"), "financial_year",
-        year_end.alias("year_end"), "jurisdiction", "sex", age.alias("age_group"), "principal_offence",
+        fiscal_year_end("financial_year").alias("year_end"), "jurisdiction", "sex", "age_group", "principal_offence",
         "offence_level", "offender_count", F.col("rate").alias("rate_per_100000_age_10_plus"))
 
 
