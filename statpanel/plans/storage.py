@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.numbers import whole_number
 from statpanel.functions.text import any_total, youth_flag
+from statpanel.operators.quality import score_quality
 from statpanel.plans import areas, crosstabs, marts, offences, offenders, national, quality, statewide, warehouse
 from statpanel.plans import sqltext as q
 from statpanel.plans.base import AREA_KEY, current_area_totals, table
@@ -306,6 +307,9 @@ def summary_view_vintages(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The named results published as extracts."""
+    ensure_checkpoint_dir(spark)
+    # One row per table, kept: the scores come from the same pass over the tables.
+    profile = quality.profile_tables(spark, root).checkpoint()
     return {
         "Annual totals": offences.annual_totals(spark, root),
         "Annual change": offences.annual_change(spark, root),
@@ -322,8 +326,8 @@ def extract_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "Youth adult totals": offenders.youth_adult_totals(spark, root),
         "National trend": national.national_trend(spark, root),
         "Jurisdiction vs nation": national.jurisdiction_vs_nation(spark, root),
-        "Profile tables": quality.profile_tables(spark, root),
-        "Score quality": quality.score_quality(spark, root),
+        "Profile tables": profile,
+        "Score quality": score_quality(profile),
     }
 
 

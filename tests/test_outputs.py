@@ -204,3 +204,9 @@ def test_quantiles_equal_numpy(spark):
         for name, values in (("a", a), ("b", b)):
             assert np.allclose([found[name][f"p{p}"] for p in (25, 50, 75)], np.quantile(values, [0.25, 0.5, 0.75]))
         assert found["c"].n == 0 and found["c"].p50 is None
+
+
+def test_extracts_profile_the_tables_once(spark, root):
+    frames = storage.extract_frames(spark, root)
+    assert "parquet" not in frames["Score quality"]._jdf.queryExecution().executedPlan().toString().lower()
+    assert frames["Score quality"].count() == 1 and frames["Profile tables"].count() == 5
