@@ -210,3 +210,16 @@ def test_extracts_profile_the_tables_once(spark, root):
     frames = storage.extract_frames(spark, root)
     assert "parquet" not in frames["Score quality"]._jdf.queryExecution().executedPlan().toString().lower()
     assert frames["Score quality"].count() == 1 and frames["Profile tables"].count() == 5
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    from statpanel.sources import sinks
+
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), sinks.write_parquet
+    monkeypatch.setattr(sinks, "write_parquet", lambda *a, **k: (seen.append(int(spark.conf.get(name))), write(*a, **k)))
+    rows = spark.range(1000).selectExpr("id", "id % 40 AS part")
+    sinks.write_tables(spark, {"rows": rows}, str(tmp_path), {"rows": ["part"]})
+    assert seen == [sinks.OPEN_PARTITIONS] and spark.conf.get(name) == before
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    assert sorted(map(tuple, stored.select("id", "part").collect())) == [(i, i % 40) for i in range(1000)]
