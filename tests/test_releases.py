@@ -78,3 +78,15 @@ def test_the_gate_keeps_one_row_of_each_key(spark):
     assert found == [("duplicate_key", " ELM", 9, 1), ("duplicate_key", "Elm", 5, 2), ("missing_period", "Elm", -1, 1),
                      ("negative_count", "Elm", -2, 1), ("negative_rate", "Oak", 1, 1), ("published", "None", 1, 1),
                      ("published", "elm", 9, 1)]
+
+
+def test_rows_alone_with_their_key_stay_where_they_are(spark):
+    from pyspark.sql import functions as F
+
+    from statpanel.plans.gate import part_by_repeats
+
+    rows = spark.range(2000).selectExpr("IF(id < 1990, id, id - 1990) AS k", "id AS v").repartition(4)
+    alone, others = part_by_repeats(rows, [F.col("k")])
+    held = {r.k for r in others.collect()}
+    assert set(range(10)) <= held and len(held) < 20
+    assert sorted(r.v for r in alone.unionByName(others).collect()) == list(range(2000))
