@@ -3,7 +3,7 @@
 Words are encoded by guessing and checking. A greedy longest match proposes the tokens
 of every new word. The proposal is the true encoding exactly when no merge crosses the
 border of two neighbouring tokens, which one vectorised check decides for all pairs at
-once. Only the words that fail are merged step by step.
+once. Only the words that fail are merged step by step, many of them together.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_WORDS = 200_000
 LONG_WORD = 100
+WORDS_TOGETHER = 2048
 NEVER = 2**31 - 1
 
 
@@ -77,6 +78,10 @@ class Codec:
         order = np.argsort(keys)
         self.merge_keys = keys[order]
         self.merge_steps = np.array([*self.merges.values()], np.int32)[order]
+        self.whole_of = np.array(self.wholes, np.int32)
+        # Tokens of bytes and steps of pairs of bytes; 256 stands for the end of a word.
+        self.byte_tokens = np.array([*self.byte_id, -1], np.int32)
+        self.byte_steps = self.step_of(self.byte_tokens[:, None], self.byte_tokens[None, :])
 
         self.matcher = ahocorasick.Automaton()
         for token, i in ids.items():
@@ -84,12 +89,13 @@ class Codec:
                 self.matcher.add_word(token, i)
         self.matcher.make_automaton()
         self.lengths = np.array([len(t) for t in self.token_bytes])
-        self.translate = str.maketrans({chr(b): letter for b, letter in self.letters.items()})
+        self.translate = str.maketrans({chr(b): letter for b, letter in self.letters.items()} | {"\xff": "\n"})
         self.words = regex.compile(WORD_PATTERN)
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
-        self.memo: dict[str, tuple[int, str]] = {}
+        self.special_text = {name: str(i) for name, i in self.special.items()}
+        self.memo: dict[str, str] = dict(self.special_text)
 
     def step_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The step that merges each pair of tokens, or ``NEVER``."""
@@ -121,24 +127,45 @@ class Codec:
                         np.where(undo_a, b, self.left[b])[going], at[going])
         return fine
 
-    def merge_exactly(self, word: bytes) -> list[int]:
-        """Apply the merges one by one, earliest step first, then leftmost."""
-        if len(word) > LONG_WORD:
-            return self.merge_long(word)
-        tokens, step_of = [self.byte_id[b] for b in word], self.merges.get
-        steps = [step_of(pair, NEVER) for pair in pairwise(tokens)]
-        while steps and (step := min(steps)) < NEVER:
-            i = steps.index(step)
-            tokens[i:i + 2] = [self.wholes[step]]
-            del steps[i]
-            if i:
-                steps[i - 1] = step_of((tokens[i - 1], tokens[i]), NEVER)
-            if i < len(steps):
-                steps[i] = step_of((tokens[i], tokens[i + 1]), NEVER)
-        return tokens
+    def merge_exactly(self, words: list[bytes]) -> list[list[int]]:
+        """Apply the merges to each word one by one, earliest step first, then leftmost.
+
+        Words of similar length are merged together, one row of an array for each. A
+        round merges one pair of every row, so rows stay equally wide until they are done.
+        """
+        out: list[list[int]] = [[]] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order and len(words[order[-1]]) > LONG_WORD:
+            i = order.pop()
+            out[i] = self.merge_long(words[i])
+        for start in range(0, len(order), WORDS_TOGETHER):
+            rows = np.array(order[start:start + WORDS_TOGETHER])
+            lengths = np.array([len(words[i]) for i in rows])
+            letters = np.full((len(rows), lengths.max() + 1), 256)
+            letters[np.arange(letters.shape[1]) < lengths[:, None]] = np.frombuffer(
+                b"".join([words[i] for i in rows]), np.uint8)
+            tokens, steps = self.byte_tokens[letters], self.byte_steps[letters[:, :-1], letters[:, 1:]]
+            while len(rows):
+                at = steps.argmin(axis=1)
+                step = steps[np.arange(len(rows)), at]
+                done = step == NEVER
+                for i, found, n in zip(rows[done].tolist(), tokens[done].tolist(), lengths[done].tolist()):
+                    out[i] = found[:n]
+                rows, lengths, tokens, steps, at, step = (
+                    x[~done] for x in (rows, lengths - 1, tokens, steps, at, step))
+                n, width = steps.shape
+                # The pair becomes one token, which has new neighbours.
+                tokens = tokens[np.arange(width + 1) != at[:, None] + 1].reshape(n, width)
+                steps = steps[np.arange(width) != at[:, None]].reshape(n, width - 1)
+                row, whole = np.arange(n), self.whole_of[step]
+                tokens[row, at] = whole
+                steps[row, at] = self.step_of(whole, tokens[row, at + 1])
+                row, whole, at = row[at > 0], whole[at > 0], at[at > 0]
+                steps[row, at - 1] = self.step_of(tokens[row, at - 1], whole)
+        return out
 
     def merge_long(self, word: bytes) -> list[int]:
-        """The same with a queue, whose cost grows little faster than the word."""
+        """The same for one word with a queue, whose cost grows little faster than the word."""
         tokens: list[int] = [self.byte_id[b] for b in word]
         n, step_of = len(tokens), self.merges.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -163,11 +190,12 @@ class Codec:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The tokens of each distinct, non-empty word."""
         raw = [w.encode() for w in words]
-        spelled = [r.decode("latin-1").translate(self.translate) for r in raw]
-        # A line break is no letter of the vocabulary, so no match runs across words.
-        found = np.fromiter(chain.from_iterable(self.matcher.iter_long("\n".join(spelled))), np.int64)
+        # UTF-8 has no byte 255. It parts the words as a line break, which is no letter of the
+        # vocabulary, so no match runs across words.
+        spelled = b"\xff".join(raw).decode("latin-1").translate(self.translate)
+        found = np.fromiter(chain.from_iterable(self.matcher.iter_long(spelled)), np.int64)
         last, ids = found[::2], found[1::2]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         stops = np.cumsum(lengths + 1)
         firsts = np.searchsorted(last, np.concatenate([[0], stops[:-1]]))
         bounds = np.append(firsts, len(ids))
@@ -179,8 +207,8 @@ class Codec:
         good[owner[pair[~self.compatible(ids[pair].astype(np.int32),
                                          ids[pair + 1].astype(np.int32))]]] = False
         listed, bounds = ids.tolist(), bounds.tolist()
-        return [listed[bounds[i]:bounds[i + 1]] if ok else self.merge_exactly(raw[i])
-                for i, ok in enumerate(good.tolist())]
+        merged = iter(self.merge_exactly([raw[i] for i in np.flatnonzero(~good)]))
+        return [listed[bounds[i]:bounds[i + 1]] if ok else next(merged) for i, ok in enumerate(good.tolist())]
 
     def encode_texts(self, texts: list[str]) -> list[tuple[int, str]]:
         """Each text's number of tokens and its token ids in decimal, joined by commas."""
@@ -194,20 +222,16 @@ class Codec:
             else:
                 words = self.words.findall(text)
             cut.append(words)
-        memo = self.memo
+        memo, used = self.memo, set(chain.from_iterable(cut))
         if len(memo) > MEMO_WORDS:
-            memo.clear()
-        if not memo:
-            memo.update({name: (1, str(i)) for name, i in names.items()})
-        new = list({w for words in cut for w in words if w not in memo})
+            # Frequent words are most likely among these too, so they aren't encoded again.
+            memo = self.memo = {w: memo[w] for w in used & memo.keys()} | self.special_text
+        new = list(used.difference(memo))
         text_of = self.as_text
         for word, ids in zip(new, self.encode_words(new) if new else [], strict=True):
-            memo[word] = len(ids), ",".join([text_of[i] for i in ids])
-        out = []
-        for words in cut:
-            coded = [memo[w] for w in words]
-            out.append((sum([n for n, _ in coded]), ",".join([s for _, s in coded])))
-        return out
+            memo[word] = ",".join([text_of[i] for i in ids])
+        coded = [",".join(map(memo.__getitem__, words)) for words in cut]
+        return [(ids.count(",") + 1 if ids else 0, ids) for ids in coded]
 
     def decode(self, ids: str) -> str:
         """The text of comma-joined token ids; broken UTF-8 becomes the replacement mark."""
